@@ -41,6 +41,11 @@ class BatchLog:
 
     def ensure(self) -> "BatchLog":
         """Create an empty log if none exists, so it can always be read."""
+        try:
+            self.spark.read.schema(self.stored_schema).parquet(self.root)
+            return self
+        except AnalysisException:
+            pass
         (
             self.spark.createDataFrame([], self.stored_schema)
             .write.mode("append")

@@ -72,7 +72,9 @@ class EventTable:
         ``stamps`` gives the columns set at write time (batch id, load time). Returns
         the number of rows written.
         """
-        fresh = first_wins(candidates, self.stored_before(run, batch))
+        needed = set(self.schema.fieldNames()) | {"kafka_timestamp"}
+        slim = candidates.select(*[c for c in candidates.columns if c in needed])
+        fresh = first_wins(slim, self.stored_before(run, batch))
         first_id = self._next_id(run, batch)
         rows = fresh.withColumn("id", F.lit(first_id) + F.monotonically_increasing_id())
         for name, value in stamps.items():

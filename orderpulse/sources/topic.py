@@ -18,9 +18,23 @@ from orderpulse.schemas import DEFAULT_TOPIC, ENVELOPE_SCHEMA
 _GLOB_CHARS = set("*?[]{}")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a bounded input over at least ``min_partitions`` tasks (default: the
+    session's parallelism) when its scan yields fewer, e.g. one large row group.
+
+    Decoding JSON is the costly step of every job, so it should run on every core. A
+    scan that already has enough partitions, as any large topic dump does, is left
+    alone and costs no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
     """Bounded read of a Parquet dump of the topic (file, directory or glob)."""
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+    return spread(spark.read.schema(ENVELOPE_SCHEMA).parquet(path))
 
 
 def watch_path(path: str) -> str:
@@ -63,6 +77,8 @@ def stream_kafka(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC,
     """The live topic as a stream. Needs the Spark Kafka connector on the classpath."""
     reader = spark.readStream.format("kafka").options(**kafka_options(servers, topic))
     reader = reader.option("startingOffsets", starting_offsets)
+    # Split large topic partitions (one key can make a partition hot) over more tasks.
+    reader = reader.option("minPartitions", str(spark.sparkContext.defaultParallelism))
     if max_offsets_per_trigger is not None:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load().select(*ENVELOPE_SCHEMA.fieldNames())

@@ -35,7 +35,7 @@ from orderpulse.sinks.tables import (
     SalesTable,
     upsert_window_batch,
 )
-from orderpulse.sources.topic import from_committed
+from orderpulse.sources.topic import from_committed, spread
 
 
 def _trigger(writer, trigger: dict | None, default_interval: str):
@@ -78,10 +78,12 @@ def start_minute_sales(envelopes: DataFrame, table: SalesTable, checkpoint: str,
     return _trigger(writer, trigger, SALES_TRIGGER).start()
 
 
-def ingest_validated_batch(batch_df: DataFrame, batch_id: int, run: int,
+def ingest_validated_batch(envelopes: DataFrame, batch_id: int, run: int,
                            table: EventTable, rejects: RejectsTable) -> int:
-    """Write one batch of filtered events: rejects aside, the rest inserted if absent."""
-    batch = batch_df.persist()
+    """Decode and filter one batch of messages, set constraint failures aside and
+    insert the rest if absent."""
+    decoded = decode_envelopes(spread(envelopes), keep_payload=True)
+    batch = decoded.where(ingest_filter_condition()).persist()
     try:
         if batch.isEmpty():
             return 0
@@ -104,28 +106,28 @@ def start_validated_ingest(envelopes: DataFrame, table: EventTable, rejects: Rej
     """Store each parsed, filtered event once, with position and batch id."""
     spark = envelopes.sparkSession
     run = RunMarker(spark, checkpoint).get_or_assign([table.rows, rejects.log])
-    filtered = decode_envelopes(envelopes, keep_payload=True).where(ingest_filter_condition())
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
         ingest_validated_batch(batch_df, batch_id, run, table, rejects)
 
     sink = write if on_batch is None else (lambda df, bid: on_batch(df, bid, write))
     writer = (
-        filtered.writeStream.outputMode("append")
+        envelopes.writeStream.outputMode("append")
         .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, trigger, INGEST_TRIGGER).start()
 
 
-def ingest_raw_batch(batch_df: DataFrame, batch_id: int, run: int, table: EventTable,
+def ingest_raw_batch(envelopes: DataFrame, batch_id: int, run: int, table: EventTable,
                      rejects: RejectsTable, offsets: GroupOffsets, group: str) -> int:
-    """Write one batch of consumer-group ingest, then commit the group's offsets.
+    """Decode one batch of messages, store the valid ones once, set the rest aside,
+    then commit the group's offsets.
 
     The commit comes after the table write, so a failed write leaves the offsets where
     they were and the messages are read again.
     """
-    batch = batch_df.persist()
+    batch = decode_envelopes(spread(envelopes), keep_payload=True).persist()
     try:
         if batch.isEmpty():
             return 0
@@ -151,7 +153,7 @@ def start_raw_ingest(envelopes: DataFrame, table: EventTable, rejects: RejectsTa
     spark = envelopes.sparkSession
     run = RunMarker(spark, checkpoint).get_or_assign([table.rows, rejects.log, offsets.log])
     committed = {} if ignore_committed else offsets.committed(group)
-    read = decode_envelopes(from_committed(envelopes, committed), keep_payload=True)
+    read = from_committed(envelopes, committed)
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
         ingest_raw_batch(batch_df, batch_id, run, table, rejects, offsets, group)
