@@ -13,7 +13,7 @@ over the slices, and a join back on the slice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderpulse.schemas import WATERMARK_DELAY_SECONDS, WINDOW_WIDTH
@@ -53,28 +53,31 @@ def micro_batch(width_seconds: int):
     )
 
 
-def watermark_drops(decoded: DataFrame, paid: DataFrame, width_seconds: int,
+def _reaches_watermark(paid_condition: Column) -> Column:
+    return paid_condition & F.col("event_time").isNotNull()
+
+
+def watermark_drops(decoded: DataFrame, paid_condition: Column, width_seconds: int,
                     delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
     """Qualifying paid events the sales stream drops as late, batch by batch.
 
-    ``decoded`` is every message read (any message makes a micro-batch); ``paid`` the
-    rows that pass the sales filter. Output: the dropped rows with their window, the
-    micro-batch they arrived in and the watermark that dropped them.
+    ``decoded`` is every message read (any message makes a micro-batch);
+    ``paid_condition`` selects the rows that reach the watermark (the sales filter).
+    Output: the dropped rows with their window, the micro-batch they arrived in and
+    the watermark that dropped them.
     """
     batch = micro_batch(width_seconds)
     delay_us = delay_seconds * 1_000_000
-    slices = decoded.select(batch.alias("micro_batch")).distinct()
-    slice_max = (
-        paid.where(F.col("event_time").isNotNull())
-        .groupBy(batch.alias("micro_batch"))
-        .agg(F.max("event_time").alias("_max_event_time"))
+    qualifies = _reaches_watermark(paid_condition)
+    # One row per slice of broker time that holds any message, with the latest
+    # qualifying event time in it: bounded by the time span, not the data volume.
+    slices = decoded.groupBy(batch.alias("micro_batch")).agg(
+        F.max(F.when(qualifies, F.col("event_time"))).alias("_max_event_time")
     )
-    # One row per slice of broker time: bounded by the time span, not the data volume.
     order = Window.orderBy("micro_batch")
     running = Window.orderBy("micro_batch").rowsBetween(Window.unboundedPreceding, 0)
     marks = (
-        slices.join(slice_max, "micro_batch", "left")
-        .withColumn("_seen_max", F.max("_max_event_time").over(running))
+        slices.withColumn("_seen_max", F.max("_max_event_time").over(running))
         .withColumn("_late_from", F.lag("_seen_max", 2).over(order))
         .select(
             "micro_batch",
@@ -83,7 +86,8 @@ def watermark_drops(decoded: DataFrame, paid: DataFrame, width_seconds: int,
         )
         .where(F.col("watermark").isNotNull())
     )
-    windowed = paid.where(F.col("event_time").isNotNull()).select(
+    paid = decoded.where(qualifies)
+    windowed = paid.select(
         "*",
         batch.alias("micro_batch"),
         F.window(F.col("event_time"), WINDOW_WIDTH).alias("_w"),

@@ -123,8 +123,9 @@ def constraint_audit(per_position: DataFrame) -> DataFrame:
     """Violations per constraint rule over distinct positions.
 
     ``per_position`` is decoded with one row per position and its read count in
-    ``reads``. Every count is a global aggregate; the repeat rules need one grouping by
-    event id, whose group sizes are summed instead of joined back.
+    ``reads``. One pass: rule counts are summed per event id (the grouping that the
+    repeat rule needs, combined map-side, so a hot or null id costs nothing extra) and
+    then over all ids.
     """
     rules: list[tuple[str, Column]] = [(f"{c}_null", F.col(c).isNull()) for c in REQUIRED_FIELDS]
     rules += [
@@ -134,17 +135,15 @@ def constraint_audit(per_position: DataFrame) -> DataFrame:
         ("line_total_negative", F.col("line_total") < 0),
         ("position_repeated", F.col("reads") > 1),
     ]
-    counts = per_position.agg(
-        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules]
+    per_event = per_position.groupBy(F.lower(F.col("event_id")).alias("_eid")).agg(
+        F.count(F.lit(1)).alias("_positions"),
+        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules],
     )
-    stack = ", ".join(f"'{name}', `{name}`" for name, _ in rules)
-    by_rule = counts.selectExpr(f"stack({len(rules)}, {stack}) as (rule, violations)")
-    repeated_ids = (
-        per_position.where(F.col("event_id").isNotNull())
-        .groupBy(F.lower(F.col("event_id")).alias("_eid"))
-        .agg(F.count(F.lit(1)).alias("_positions"))
-        .agg(F.coalesce(F.sum(F.when(F.col("_positions") > 1, F.col("_positions"))), F.lit(0))
-             .cast("long").alias("violations"))
-        .select(F.lit("event_id_repeated").alias("rule"), "violations")
+    repeated = F.when(F.col("_eid").isNotNull() & (F.col("_positions") > 1), F.col("_positions"))
+    totals = per_event.agg(
+        *[F.sum(name).alias(name) for name, _ in rules],
+        F.sum(repeated).alias("event_id_repeated"),
     )
-    return by_rule.unionByName(repeated_ids)
+    names = [name for name, _ in rules[:-1]] + ["event_id_repeated", "position_repeated"]
+    stack = ", ".join(f"'{name}', coalesce(cast(`{name}` as bigint), 0L)" for name in names)
+    return totals.selectExpr(f"stack({len(names)}, {stack}) as (rule, violations)")

@@ -101,8 +101,9 @@ def watermark_dropped_events(spark: SparkSession, data_dir: str,
                              trigger_seconds: int = SALES_TRIGGER_SECONDS) -> DataFrame:
     """Paid events the live sales stream drops as too late, with micro-batches modelled
     as ``trigger_seconds`` slices of broker time."""
-    rows = decoded(spark, data_dir)
-    return lateness.watermark_drops(rows, quality.paid_sales_events(rows), trigger_seconds)
+    return lateness.watermark_drops(
+        decoded(spark, data_dir), quality.sales_filter_condition(), trigger_seconds
+    )
 
 
 def validated_reject_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +123,6 @@ def insertable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = DataFolder(data_dir)
     valid = quality.with_raw_reject_reason(
         decode_envelopes(folder.envelopes(spark), keep_payload=True)
-    ).where(F.col("reject_reason").isNull())
+    ).where(F.col("reject_reason").isNull()).select(*DECODED_COLUMNS)
     added = dedup.first_wins(valid, folder.table(spark, "received_order_events"))
     return added.select(*EVENT_FIELDS, *POSITION_COLUMNS)

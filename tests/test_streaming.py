@@ -64,7 +64,7 @@ def test_late_rows_follow_the_previous_batch_watermark(spark, scratch):
     # The batch model of the same micro-batches drops exactly the row the stream dropped.
     envelopes = spark.createDataFrame([r for _, r in rows], ENVELOPE_SCHEMA)
     decoded = decode_envelopes(envelopes)
-    drops = watermark_drops(decoded, quality.paid_sales_events(decoded), width_seconds=10).collect()
+    drops = watermark_drops(decoded, quality.sales_filter_condition(), width_seconds=10).collect()
     assert [(r["order_id"], r["watermark"]) for r in drops] == [(5, datetime(2026, 1, 1, 10, 1, 30))]
 
 
