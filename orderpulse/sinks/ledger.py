@@ -40,12 +40,9 @@ class BatchLog:
         ])
 
     def ensure(self) -> "BatchLog":
-        """Create an empty log if none exists, so it can always be read."""
-        try:
-            self.spark.read.schema(self.stored_schema).parquet(self.root)
-            return self
-        except AnalysisException:
-            pass
+        """Create the log's folder if it does not exist, so it can always be read.
+
+        Appending no rows leaves existing batches untouched."""
         (
             self.spark.createDataFrame([], self.stored_schema)
             .write.mode("append")
