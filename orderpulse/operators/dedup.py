@@ -15,7 +15,9 @@ suppress a later, good copy of the same event.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.functions.events import arrival_order, event_key
@@ -76,17 +78,44 @@ def reads_per_position(envelopes: DataFrame) -> DataFrame:
     return envelopes.groupBy(*envelopes.columns).agg(F.count(F.lit(1)).alias("reads"))
 
 
-def first_wins(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+def offset_ranges(candidates: DataFrame) -> Column:
+    """Predicate on stored rows: inside the offset range the candidates span in their
+    topic partition. Only such rows can collide with a candidate on position.
+
+    One (topic, partition) range per topic partition is computed, so the predicate is
+    bounded by the partition count; pushed into the scan, it keeps a micro-batch's
+    position check from shuffling the whole stored table.
+    """
+    ranges = (
+        candidates.groupBy("kafka_topic", "kafka_partition")
+        .agg(F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi"))
+        .collect()
+    )
+    clauses = [
+        (F.col("kafka_topic") == F.lit(r["kafka_topic"]))
+        & (F.col("kafka_partition") == F.lit(r["kafka_partition"]))
+        & F.col("kafka_offset").between(F.lit(r["lo"]), F.lit(r["hi"]))
+        for r in ranges
+        if r["kafka_topic"] is not None and r["kafka_partition"] is not None
+    ]
+    return reduce(lambda a, b: a | b, clauses) if clauses else F.lit(False)
+
+
+def first_wins(candidates: DataFrame, stored: DataFrame,
+               stored_positions: DataFrame | None = None) -> DataFrame:
     """Rows that first-wins insertion adds to ``stored`` from ``candidates``.
 
     ``candidates`` are decoded rows with ``event_id``, the three position columns and
     ``kafka_timestamp``; ``stored`` needs ``event_id`` and the position columns only, so
-    just those are read from the table. Output rows keep the candidates' columns, with
-    the event id in lower case; none collides with ``stored`` or with another on either
-    key.
+    just those are read from the table. ``stored_positions`` may narrow the stored rows
+    used for the position check (see :func:`offset_ranges`). Output rows keep the
+    candidates' columns, with the event id in lower case; none collides with ``stored``
+    or with another on either key.
     """
     columns = candidates.columns
-    stored_positions = stored.select(*POSITION_COLUMNS)
+    stored_positions = (stored if stored_positions is None else stored_positions).select(
+        *POSITION_COLUMNS
+    )
     stored_ids = stored.select(event_key(F.col("event_id")).alias(EVENT_KEY))
     fresh = (
         candidates.withColumn(EVENT_KEY, event_key(F.col("event_id")))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderpulse.operators.dedup import first_wins
+from orderpulse.operators.dedup import first_wins, offset_ranges
 from orderpulse.operators.sales import flatten_window
 from orderpulse.schemas import (
     OFFSETS_SCHEMA,
@@ -74,7 +74,8 @@ class EventTable:
         """
         needed = set(self.schema.fieldNames()) | {"kafka_timestamp"}
         slim = candidates.select(*[c for c in candidates.columns if c in needed])
-        fresh = first_wins(slim, self.stored_before(run, batch))
+        stored = self.stored_before(run, batch)
+        fresh = first_wins(slim, stored, stored.where(offset_ranges(slim)))
         first_id = self._next_id(run, batch)
         rows = fresh.withColumn("id", F.lit(first_id) + F.monotonically_increasing_id())
         for name, value in stamps.items():
