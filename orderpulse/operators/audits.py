@@ -104,6 +104,44 @@ def ingest_reconciliation(raw: DataFrame, validated: DataFrame) -> DataFrame:
     )
 
 
+def partition_load(envelopes: DataFrame) -> DataFrame:
+    """Load per topic partition: messages, distinct positions, distinct keys, keyless
+    messages, and the busiest key's messages and share (ties go to the greatest key).
+
+    Counting per (partition, key) first is a map-side combined aggregate, so a key that
+    carries a large share of the topic collapses to one row per task before the shuffle.
+    """
+    per_key = envelopes.groupBy("topic", "partition", "key").agg(
+        F.count(F.lit(1)).alias("_messages")
+    )
+    keys = per_key.groupBy("topic", "partition").agg(
+        F.sum("_messages").cast("long").alias("messages"),
+        F.count("key").alias("distinct_keys"),
+        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("_messages"))), F.lit(0))
+        .cast("long").alias("keyless_messages"),
+        F.max_by(
+            F.col("key"),
+            F.when(F.col("key").isNotNull(), F.struct(F.col("_messages"), F.col("key"))),
+        ).alias("_top_key"),
+        F.max(F.when(F.col("key").isNotNull(), F.col("_messages"))).alias("top_key_messages"),
+    )
+    positions = (
+        envelopes.select("topic", "partition", "offset").distinct()
+        .groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("positions"))
+    )
+    return keys.join(positions, ["topic", "partition"]).select(
+        "topic",
+        "partition",
+        "messages",
+        "positions",
+        "distinct_keys",
+        "keyless_messages",
+        F.make_valid_utf8(F.col("_top_key").cast("string")).alias("top_key"),
+        F.coalesce(F.col("top_key_messages"), F.lit(0)).cast("long").alias("top_key_messages"),
+        (F.coalesce(F.col("top_key_messages"), F.lit(0)) / F.col("messages")).alias("top_key_share"),
+    )
+
+
 def table_row_counts(raw: DataFrame, validated: DataFrame) -> DataFrame:
     """Rows of the raw and the validated event table."""
     def count_of(df: DataFrame, name: str) -> DataFrame:

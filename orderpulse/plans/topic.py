@@ -9,6 +9,7 @@ from orderpulse.functions.encode import encode_events
 from orderpulse.operators import dedup, lateness, quality
 from orderpulse.operators.audits import consumer_lag as lag_of
 from orderpulse.operators.audits import line_total_mismatches
+from orderpulse.operators.audits import partition_load as load_of
 from orderpulse.operators.decode import decode_envelopes
 from orderpulse.plans.data import DataFolder
 from orderpulse.schemas import DECODED_COLUMNS, EVENT_FIELDS, POSITION_COLUMNS, REJECTS_COLUMNS
@@ -126,3 +127,8 @@ def insertable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("reject_reason").isNull()).select(*DECODED_COLUMNS)
     added = dedup.first_wins(valid, folder.table(spark, "received_order_events"))
     return added.select(*EVENT_FIELDS, *POSITION_COLUMNS)
+
+
+def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, positions and key skew per topic partition."""
+    return load_of(DataFolder(data_dir).envelopes(spark))

@@ -134,3 +134,18 @@ def test_ingest_outcomes_add_up(spark, odd_dir):
     assert sum(outcomes.values()) == len(read)
     invalid = sum(1 for e in read if brute_force.reject_reason(e["value"]) is not None)
     assert outcomes["invalid"] == invalid
+
+
+def test_raw_ingest_rejects_cover_the_rows_read(spark, odd_dir):
+    committed = ingest.committed_offsets(spark.read.parquet(f"{odd_dir}/consumer_offsets.parquet"))
+    expected = {}
+    for e in spark.read.parquet(f"{odd_dir}/order_envelopes.parquet").collect():
+        if e["offset"] < committed.get((e["topic"], e["partition"]), -1):
+            continue
+        reason = brute_force.reject_reason(e["value"])
+        if reason is not None:
+            expected[(e["topic"], e["partition"], e["offset"])] = reason
+    rows = ingest.raw_ingest_rejects(spark, odd_dir).collect()
+    got = {(r["kafka_topic"], r["kafka_partition"], r["kafka_offset"]): r["reject_reason"] for r in rows}
+    assert len(rows) == len(got)
+    assert got == expected

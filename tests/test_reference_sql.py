@@ -23,6 +23,7 @@ JOBS = {
     "late_arrival_audit": topic.late_arrival_audit,
     "validated_reject_events": topic.validated_reject_events,
     "consumer_lag": topic.consumer_lag,
+    "partition_load": topic.partition_load,
     "ingest_outcomes": ingest.ingest_outcomes,
     "minute_sales_batch": sales.minute_sales_batch,
     "mart_reconciliation": sales.mart_reconciliation,
