@@ -16,7 +16,7 @@ from orderpulse.schemas import DECODED_COLUMNS, EVENT_FIELDS, POSITION_COLUMNS,
 from orderpulse.sources.topic import offset_range
 
 # Width of the broker-time slices that model the sales stream's micro-batches: the
-# reference trigger interval of the live stream.
+# live stream's trigger interval.
 SALES_TRIGGER_SECONDS = 10
 
 
