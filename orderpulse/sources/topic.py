@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from functools import reduce
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +27,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     scan that already has enough partitions, as any large topic dump does, is left
     alone and costs no shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        return df  # a Spark Connect session exposes no partition count; keep the scan
+    if partitions >= target:
         return df
     return df.repartition(target)
 

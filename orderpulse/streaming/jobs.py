@@ -42,14 +42,23 @@ def _trigger(writer, trigger: dict | None, default_interval: str):
     return writer.trigger(**(trigger or {"processingTime": default_interval}))
 
 
+def _counted(envelopes: DataFrame) -> DataFrame:
+    """Messages read per micro-batch, reported in the query's progress under
+    ``observedMetrics['messages']``."""
+    return envelopes.observe("messages", F.count(F.lit(1)).alias("read"))
+
+
 def minute_sales_aggregates(envelopes: DataFrame, distinct: str = "approx") -> DataFrame:
     """Running per-minute totals of valid paid events, with a 2-minute watermark.
 
     Only rows that pass the sales filter reach the watermark, so only they advance it.
     A row whose window ended at or before the previous batch's watermark is dropped.
     """
-    paid = decode_payloads(envelopes).where(sales_filter_condition())
-    paid = paid.where(F.col("event_time").isNotNull()).withWatermark("event_time", WATERMARK_DELAY)
+    paid = decode_payloads(_counted(envelopes)).where(sales_filter_condition())
+    paid = paid.where(F.col("event_time").isNotNull()).observe(
+        "qualifying", F.count(F.lit(1)).alias("rows")
+    )
+    paid = paid.withWatermark("event_time", WATERMARK_DELAY)
     mode = "exact_state" if distinct == "exact" else distinct
     return window_sales(paid, mode)
 
@@ -112,7 +121,7 @@ def start_validated_ingest(envelopes: DataFrame, table: EventTable, rejects: Rej
 
     sink = write if on_batch is None else (lambda df, bid: on_batch(df, bid, write))
     writer = (
-        envelopes.writeStream.outputMode("append")
+        _counted(envelopes).writeStream.outputMode("append")
         .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
     )
@@ -160,7 +169,7 @@ def start_raw_ingest(envelopes: DataFrame, table: EventTable, rejects: RejectsTa
 
     sink = write if on_batch is None else (lambda df, bid: on_batch(df, bid, write))
     writer = (
-        read.writeStream.outputMode("append")
+        _counted(read).writeStream.outputMode("append")
         .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
     )

@@ -53,6 +53,10 @@ def test_late_rows_follow_the_previous_batch_watermark(spark, scratch):
         table, f"{scratch}/checkpoint", distinct="exact", trigger=AVAILABLE_NOW,
     )
     await_all([query])
+    progress = [p for p in query.recentProgress if p.numInputRows]
+    assert [p.observedMetrics["messages"]["read"] for p in progress] == [len(b) for b in TRACE]
+    assert [p.observedMetrics["qualifying"]["rows"] for p in progress] == [3, 1, 1, 2]
+    assert sum(p.stateOperators[0].numRowsDroppedByWatermark for p in progress) == 1
     got = {r["window_start"]: (r["orders_count"], r["items_count"], r["revenue"], r["spark_batch_id"])
            for r in table.read().collect()}
     assert got == {
