@@ -52,7 +52,11 @@ SELECT
     CASE json_type(obj, '$.city') WHEN 'NULL' THEN NULL WHEN 'VARCHAR' THEN json_extract_string(obj, '$.city')
         ELSE CAST(json_extract(obj, '$.city') AS VARCHAR) END AS city,
     CASE json_type(obj, '$.event_time')
-        WHEN 'VARCHAR' THEN try_cast(json_extract_string(obj, '$.event_time') AS TIMESTAMPTZ)
+        WHEN 'VARCHAR' THEN CASE
+            WHEN regexp_matches(json_extract_string(obj, '$.event_time'), '(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$')
+                THEN try_cast(json_extract_string(obj, '$.event_time') AS TIMESTAMPTZ)
+            ELSE try_cast(json_extract_string(obj, '$.event_time') AS TIMESTAMP) AT TIME ZONE 'UTC'
+        END
         WHEN 'BIGINT' THEN to_timestamp(try_cast(json_extract_string(obj, '$.event_time') AS BIGINT))
         WHEN 'UBIGINT' THEN to_timestamp(try_cast(json_extract_string(obj, '$.event_time') AS BIGINT))
     END AS event_time,

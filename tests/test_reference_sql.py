@@ -49,7 +49,7 @@ def _norm(value):
 @pytest.fixture(scope="module")
 def duck(odd_dir):
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET TimeZone = 'America/New_York'")
     for table in TABLES:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{odd_dir}/{table}.parquet')")
     yield con

@@ -8,7 +8,7 @@ from edge_records import edge_envelopes
 from orderpulse.operators import quality
 from orderpulse.operators.decode import decode_envelopes
 from orderpulse.operators.sales import minute_sales, upsert
-from orderpulse.plans import sales
+from orderpulse.plans import sales, topic
 from orderpulse.schemas import SALES_TABLE_COLUMNS
 
 
@@ -102,3 +102,14 @@ def test_latest_windows(spark, sf_small):
     newest = sorted(marts, key=lambda r: r["window_start"], reverse=True)[:10]
     got = sales.latest_windows(spark, sf_small).collect()
     assert [r["window_start"] for r in got] == [r["window_start"] for r in newest]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd_dir):
+    utc = sorted(map(tuple, sales.minute_sales_batch(spark, odd_dir).collect()))
+    decoded_utc = sorted(map(tuple, topic.late_arrival_audit(spark, odd_dir).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert sorted(map(tuple, sales.minute_sales_batch(spark, odd_dir).collect())) == utc
+        assert sorted(map(tuple, topic.late_arrival_audit(spark, odd_dir).collect())) == decoded_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
