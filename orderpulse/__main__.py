@@ -16,6 +16,7 @@ from orderpulse.schemas import DEFAULT_GROUP, DEFAULT_TOPIC
 from orderpulse.sinks.kafka import publish_stream
 from orderpulse.sinks.tables import (
     GroupOffsets,
+    OutcomeLog,
     RejectsTable,
     SalesTable,
     raw_event_table,
@@ -68,8 +69,9 @@ def main(argv: list[str] | None = None) -> None:
         table = raw_event_table(spark, f"{args.tables}/raw_order_events", args.base)
         rejects = RejectsTable(spark, f"{args.tables}/raw_rejects")
         offsets = GroupOffsets(spark, f"{args.tables}/group_offsets", args.offsets_base)
+        outcomes = OutcomeLog(spark, f"{args.tables}/raw_outcomes")
         query = start_raw_ingest(source, table, rejects, offsets, args.checkpoint,
-                                 group=args.group, trigger=trigger)
+                                 group=args.group, trigger=trigger, outcomes=outcomes)
     query.awaitTermination()
 
 

@@ -164,6 +164,28 @@ class RejectsTable:
         return self.log.read().drop(RUN, "batch").distinct()
 
 
+_OUTCOME_SCHEMA = T.StructType([
+    T.StructField("outcome", T.StringType()),
+    T.StructField("rows", T.LongType()),
+])
+
+
+class OutcomeLog:
+    """Messages per ingest outcome, written with each batch: inserted,
+    duplicate_skipped or invalid. A replayed batch rewrites its own counts."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.log = BatchLog(spark, root, _OUTCOME_SCHEMA).ensure()
+
+    def write(self, counts: dict[str, int], run: int, batch: int) -> None:
+        rows = self.spark.createDataFrame(sorted(counts.items()), _OUTCOME_SCHEMA)
+        self.log.write(rows, run, batch)
+
+    def totals(self) -> DataFrame:
+        return self.log.read().groupBy("outcome").agg(F.sum("rows").cast("long").alias("rows"))
+
+
 class GroupOffsets:
     """Committed progress of consumer groups: the next offset to read per partition."""
 

@@ -31,6 +31,7 @@ from orderpulse.sinks.ledger import RunMarker
 from orderpulse.sinks.tables import (
     EventTable,
     GroupOffsets,
+    OutcomeLog,
     RejectsTable,
     SalesTable,
     upsert_window_batch,
@@ -129,7 +130,8 @@ def start_validated_ingest(envelopes: DataFrame, table: EventTable, rejects: Rej
 
 
 def ingest_raw_batch(envelopes: DataFrame, batch_id: int, run: int, table: EventTable,
-                     rejects: RejectsTable, offsets: GroupOffsets, group: str) -> int:
+                     rejects: RejectsTable, offsets: GroupOffsets, group: str,
+                     outcomes: OutcomeLog | None = None) -> int:
     """Decode one batch of messages, store the valid ones once, set the rest aside,
     then commit the group's offsets.
 
@@ -146,6 +148,20 @@ def ingest_raw_batch(envelopes: DataFrame, batch_id: int, run: int, table: Event
         inserted = table.insert_if_absent(
             valid, run, batch_id, {"received_at": F.current_timestamp()}
         )
+        if outcomes is not None:
+            tally = classified.agg(
+                F.count(F.lit(1)).alias("read"),
+                F.count_if(F.col("reject_reason").isNotNull()).alias("invalid"),
+            ).first()
+            outcomes.write(
+                {
+                    "inserted": inserted,
+                    "duplicate_skipped": tally["read"] - tally["invalid"] - inserted,
+                    "invalid": tally["invalid"],
+                },
+                run,
+                batch_id,
+            )
         offsets.commit(group, batch, run, batch_id)
         return inserted
     finally:
@@ -155,7 +171,7 @@ def ingest_raw_batch(envelopes: DataFrame, batch_id: int, run: int, table: Event
 def start_raw_ingest(envelopes: DataFrame, table: EventTable, rejects: RejectsTable,
                      offsets: GroupOffsets, checkpoint: str, group: str = DEFAULT_GROUP,
                      trigger: dict | None = None, ignore_committed: bool = False,
-                     on_batch=None) -> StreamingQuery:
+                     on_batch=None, outcomes: OutcomeLog | None = None) -> StreamingQuery:
     """Consumer-group ingest: resume from the group's committed offsets (earliest where
     none, or everywhere with ``ignore_committed``), store valid events once, set
     invalid messages aside and commit progress after each write."""
@@ -165,7 +181,7 @@ def start_raw_ingest(envelopes: DataFrame, table: EventTable, rejects: RejectsTa
     read = from_committed(envelopes, committed)
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        ingest_raw_batch(batch_df, batch_id, run, table, rejects, offsets, group)
+        ingest_raw_batch(batch_df, batch_id, run, table, rejects, offsets, group, outcomes)
 
     sink = write if on_batch is None else (lambda df, bid: on_batch(df, bid, write))
     writer = (

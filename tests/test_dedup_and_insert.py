@@ -149,3 +149,9 @@ def test_raw_ingest_rejects_cover_the_rows_read(spark, odd_dir):
     got = {(r["kafka_topic"], r["kafka_partition"], r["kafka_offset"]): r["reject_reason"] for r in rows}
     assert len(rows) == len(got)
     assert got == expected
+
+
+def test_stream_outcome_log_equals_outcome_counts(spark, odd_dir):
+    logged = {r["outcome"]: r["rows"] for r in ingest.raw_ingest_outcome_log(spark, odd_dir).collect()}
+    counted = {r["outcome"]: r["rows"] for r in ingest.ingest_outcomes(spark, odd_dir).collect()}
+    assert logged == counted
