@@ -30,17 +30,24 @@ def line_total_mismatches(valid: DataFrame) -> DataFrame:
     )
 
 
+# Committed-offset rows (one per group and topic partition) broadcast to the topic scan
+# when there are at most this many; beyond, the join shuffles.
+BROADCAST_OFFSETS_LIMIT = 100_000
+
+
 def consumer_lag(offsets: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Per committed partition: end of the topic, offset lag and messages pending.
 
-    ``offsets`` has one row per group and partition, so it is bounded by the number of
-    topic partitions and is broadcast to filter the topic map-side.
+    ``offsets`` has one row per group and topic partition; when that is small (checked)
+    it is broadcast so the topic is filtered map-side.
     """
     ends = envelopes.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
     committed = offsets.select("group_id", "topic", "partition", "committed_offset")
+    if committed.count() <= BROADCAST_OFFSETS_LIMIT:
+        committed = F.broadcast(committed)
     pending = (
         envelopes.select("topic", "partition", "offset")
-        .join(F.broadcast(committed), ["topic", "partition"])
+        .join(committed, ["topic", "partition"])
         .where(F.col("offset") >= F.col("committed_offset"))
         .select("group_id", "topic", "partition", "offset")
         .distinct()

@@ -6,8 +6,8 @@ and skipping any that collide on either key is equivalent to the set-based plan
 provided that rows sharing a position are copies (a log guarantees that):
 
 1. drop candidates whose position is already stored (anti-join);
-2. drop candidates whose event id is already stored (anti-join);
-3. keep the first arrival per event id (aggregate with map-side combining).
+2. keep the first arrival per event id (aggregate with map-side combining);
+3. drop event ids that are already stored (anti-join); steps 2 and 3 commute.
 
 In any other order, a row that sequential insertion would skip for its position could
 suppress a later, good copy of the same event.
@@ -117,12 +117,15 @@ def first_wins(candidates: DataFrame, stored: DataFrame,
         *POSITION_COLUMNS
     )
     stored_ids = stored.select(event_key(F.col("event_id")).alias(EVENT_KEY))
-    fresh = (
-        candidates.withColumn(EVENT_KEY, event_key(F.col("event_id")))
-        .join(stored_positions, POSITION_COLUMNS, "left_anti")
-        .join(stored_ids, EVENT_KEY, "left_anti")
+    unblocked = candidates.withColumn(EVENT_KEY, event_key(F.col("event_id"))).join(
+        stored_positions, POSITION_COLUMNS, "left_anti"
     )
-    first = fresh.groupBy(EVENT_KEY).agg(
-        F.min_by(F.struct(*columns), arrival_order()).alias("_row")
+    # Taking the first arrival before the id check gives the same rows (a stored id
+    # removes its whole group either way), but combines a hot id map-side and leaves
+    # one row per id for the second join.
+    first = (
+        unblocked.groupBy(EVENT_KEY)
+        .agg(F.min_by(F.struct(*columns), arrival_order()).alias("_row"))
+        .join(stored_ids, EVENT_KEY, "left_anti")
     )
     return first.select("_row.*").withColumn("event_id", event_key(F.col("event_id")))
