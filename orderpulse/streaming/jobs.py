@@ -43,6 +43,28 @@ def _trigger(writer, trigger: dict | None, default_interval: str):
     return writer.trigger(**(trigger or {"processingTime": default_interval}))
 
 
+class InvalidMessages(ValueError):
+    """Raised with ``on_invalid="fail"`` when a batch holds a message that cannot be
+    stored; the batch is not committed, so the stream stops at that batch."""
+
+
+def _set_aside(rejects: RejectsTable, classified: DataFrame, run: int, batch_id: int,
+               on_invalid: str) -> None:
+    """Write the batch's rejects, or stop on the first one with ``on_invalid="fail"``."""
+    rows = reject_rows(classified)
+    if on_invalid == "fail":
+        first = rows.orderBy("kafka_topic", "kafka_partition", "kafka_offset").first()
+        if first is not None:
+            raise InvalidMessages(
+                f"{first['reject_reason']} at {first['kafka_topic']}/{first['kafka_partition']}"
+                f"/{first['kafka_offset']}"
+            )
+        return
+    if on_invalid != "reject":
+        raise ValueError(f"on_invalid must be 'reject' or 'fail', not {on_invalid!r}")
+    rejects.write(rows, run, batch_id)
+
+
 def _counted(envelopes: DataFrame) -> DataFrame:
     """Messages read per micro-batch, reported in the query's progress under
     ``observedMetrics['messages']``."""
@@ -89,16 +111,17 @@ def start_minute_sales(envelopes: DataFrame, table: SalesTable, checkpoint: str,
 
 
 def ingest_validated_batch(envelopes: DataFrame, batch_id: int, run: int,
-                           table: EventTable, rejects: RejectsTable) -> int:
-    """Decode and filter one batch of messages, set constraint failures aside and
-    insert the rest if absent."""
+                           table: EventTable, rejects: RejectsTable,
+                           on_invalid: str = "reject") -> int:
+    """Decode and filter one batch of messages, set constraint failures aside (or stop
+    on them with ``on_invalid="fail"``) and insert the rest if absent."""
     decoded = decode_envelopes(spread(envelopes), keep_payload=True)
     batch = decoded.where(ingest_filter_condition()).persist()
     try:
         if batch.isEmpty():
             return 0
         classified = batch.withColumn("reject_reason", validated_reject_reason())
-        rejects.write(reject_rows(classified), run, batch_id)
+        _set_aside(rejects, classified, run, batch_id, on_invalid)
         accepted = classified.where(F.col("reject_reason").isNull())
         return table.insert_if_absent(
             accepted,
@@ -112,13 +135,13 @@ def ingest_validated_batch(envelopes: DataFrame, batch_id: int, run: int,
 
 def start_validated_ingest(envelopes: DataFrame, table: EventTable, rejects: RejectsTable,
                            checkpoint: str, trigger: dict | None = None,
-                           on_batch=None) -> StreamingQuery:
+                           on_batch=None, on_invalid: str = "reject") -> StreamingQuery:
     """Store each parsed, filtered event once, with position and batch id."""
     spark = envelopes.sparkSession
     run = RunMarker(spark, checkpoint).get_or_assign([table.rows, rejects.log])
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        ingest_validated_batch(batch_df, batch_id, run, table, rejects)
+        ingest_validated_batch(batch_df, batch_id, run, table, rejects, on_invalid)
 
     sink = write if on_batch is None else (lambda df, bid: on_batch(df, bid, write))
     writer = (
@@ -131,7 +154,7 @@ def start_validated_ingest(envelopes: DataFrame, table: EventTable, rejects: Rej
 
 def ingest_raw_batch(envelopes: DataFrame, batch_id: int, run: int, table: EventTable,
                      rejects: RejectsTable, offsets: GroupOffsets, group: str,
-                     outcomes: OutcomeLog | None = None) -> int:
+                     outcomes: OutcomeLog | None = None, on_invalid: str = "reject") -> int:
     """Decode one batch of messages, store the valid ones once, set the rest aside,
     then commit the group's offsets.
 
@@ -143,7 +166,7 @@ def ingest_raw_batch(envelopes: DataFrame, batch_id: int, run: int, table: Event
         if batch.isEmpty():
             return 0
         classified = with_raw_reject_reason(batch)
-        rejects.write(reject_rows(classified), run, batch_id)
+        _set_aside(rejects, classified, run, batch_id, on_invalid)
         valid = classified.where(F.col("reject_reason").isNull())
         inserted = table.insert_if_absent(
             valid, run, batch_id, {"received_at": F.current_timestamp()}
@@ -171,7 +194,8 @@ def ingest_raw_batch(envelopes: DataFrame, batch_id: int, run: int, table: Event
 def start_raw_ingest(envelopes: DataFrame, table: EventTable, rejects: RejectsTable,
                      offsets: GroupOffsets, checkpoint: str, group: str = DEFAULT_GROUP,
                      trigger: dict | None = None, ignore_committed: bool = False,
-                     on_batch=None, outcomes: OutcomeLog | None = None) -> StreamingQuery:
+                     on_batch=None, outcomes: OutcomeLog | None = None,
+                     on_invalid: str = "reject") -> StreamingQuery:
     """Consumer-group ingest: resume from the group's committed offsets (earliest where
     none, or everywhere with ``ignore_committed``), store valid events once, set
     invalid messages aside and commit progress after each write."""
@@ -181,7 +205,8 @@ def start_raw_ingest(envelopes: DataFrame, table: EventTable, rejects: RejectsTa
     read = from_committed(envelopes, committed)
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        ingest_raw_batch(batch_df, batch_id, run, table, rejects, offsets, group, outcomes)
+        ingest_raw_batch(batch_df, batch_id, run, table, rejects, offsets, group, outcomes,
+                         on_invalid)
 
     sink = write if on_batch is None else (lambda df, bid: on_batch(df, bid, write))
     writer = (

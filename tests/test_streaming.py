@@ -107,3 +107,20 @@ def test_fan_out_sizes_match_each_reader(spark, sf_small):
     assert sizes["raw_order_events"] == ingest.raw_ingest_stream(spark, sf_small).count()
     assert sizes["spark_order_events"] == ingest.validated_ingest_stream(spark, sf_small).count()
     assert sizes["minute_sales_agg"] == sales.minute_sales_stream_exact(spark, sf_small).count()
+
+
+def test_on_invalid_fail_stops_before_writing(spark, scratch):
+    import pytest
+    from edge_records import edge_envelopes
+
+    from orderpulse.sinks.tables import RejectsTable, validated_event_table
+    from orderpulse.streaming.jobs import InvalidMessages, ingest_validated_batch
+
+    table = validated_event_table(spark, f"{scratch}/events")
+    rejects = RejectsTable(spark, f"{scratch}/rejects")
+    with pytest.raises(InvalidMessages, match="null_or_mistyped at order-events/0/10"):
+        ingest_validated_batch(edge_envelopes(spark), 0, 0, table, rejects, on_invalid="fail")
+    assert table.read().count() == 0
+    written = ingest_validated_batch(edge_envelopes(spark), 0, 0, table, rejects)
+    assert written == 8
+    assert {r["kafka_offset"] for r in rejects.read().collect()} == {10, 11, 13}
