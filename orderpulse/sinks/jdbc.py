@@ -66,8 +66,28 @@ class Database:
     def options(self) -> dict[str, str]:
         return {"url": self.url, "driver": self.driver, **self.properties}
 
-    def read_table(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.format("jdbc").options(**self.options()).option("dbtable", table).load()
+    def read_table(self, spark: SparkSession, table: str, partition_column: str | None = None,
+                   partitions: int | None = None) -> DataFrame:
+        """Read a table; with ``partition_column`` (a numeric column) it is read by
+        ``partitions`` parallel range queries between the column's bounds."""
+        reader = spark.read.format("jdbc").options(**self.options()).option("dbtable", table)
+        if partition_column is None:
+            return reader.load()
+        bounds = (
+            spark.read.format("jdbc").options(**self.options())
+            .option("query", f"SELECT MIN({_q(partition_column)}) AS lo, "
+                             f"MAX({_q(partition_column)}) AS hi FROM {table}")
+            .load().first()
+        )
+        if bounds is None or bounds[0] is None:
+            return reader.load()
+        return (
+            reader.option("partitionColumn", _q(partition_column))
+            .option("lowerBound", str(bounds[0]))
+            .option("upperBound", str(bounds[1] + 1))
+            .option("numPartitions", str(partitions or spark.sparkContext.defaultParallelism))
+            .load()
+        )
 
     def has_table(self, spark: SparkSession, table: str) -> bool:
         probe = (
@@ -173,7 +193,8 @@ class JdbcEventTable:
         db.create_table(spark, table, schema, [["event_id"], POSITION_COLUMNS], identity="id")
 
     def read(self) -> DataFrame:
-        return self.db.read_table(self.spark, self.table)
+        """The stored events, read in parallel ranges of ``id``."""
+        return self.db.read_table(self.spark, self.table, partition_column="id")
 
     def _insert_sql(self, columns: list[str]) -> str:
         cols = ", ".join(map(_q, columns))

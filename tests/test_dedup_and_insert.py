@@ -155,3 +155,66 @@ def test_stream_outcome_log_equals_outcome_counts(spark, odd_dir):
     logged = {r["outcome"]: r["rows"] for r in ingest.raw_ingest_outcome_log(spark, odd_dir).collect()}
     counted = {r["outcome"]: r["rows"] for r in ingest.ingest_outcomes(spark, odd_dir).collect()}
     assert logged == counted
+
+
+def _decoded_rows(spark, data_dir, keep):
+    rows = []
+    for e in spark.read.parquet(f"{data_dir}/order_envelopes.parquet").collect():
+        f = brute_force.decode_value(e["value"])
+        row = {**f, "kafka_topic": e["topic"], "kafka_partition": e["partition"],
+               "kafka_offset": e["offset"], "kafka_timestamp": e["timestamp"]}
+        if keep(e, row):
+            rows.append(row)
+    return rows
+
+
+def _signature(r):
+    return (r["event_id"], r["kafka_partition"], r["kafka_offset"], r["quantity"], r["line_total"],
+            r["status"], r["city"], r["event_time"])
+
+
+def test_raw_ingest_stream_equals_sequential_insertion(spark, odd_dir):
+    stored = spark.read.parquet(f"{odd_dir}/received_order_events.parquet").collect()
+    committed = ingest.committed_offsets(spark.read.parquet(f"{odd_dir}/consumer_offsets.parquet"))
+    read = _decoded_rows(
+        spark, odd_dir,
+        lambda e, r: e["offset"] >= committed.get((e["topic"], e["partition"]), -1)
+        and brute_force.reject_reason(e["value"]) is None,
+    )
+    expected = brute_force.first_wins(
+        read,
+        {r["event_id"].lower() for r in stored},
+        {(r["kafka_topic"], r["kafka_partition"], r["kafka_offset"]) for r in stored},
+    )
+    table = ingest.raw_ingest_stream(spark, odd_dir).collect()
+    old_ids = {r["id"] for r in stored}
+    new = [r.asDict() for r in table if r["id"] not in old_ids]
+    assert sorted(map(_signature, new)) == sorted(map(_signature, expected))
+    assert len(table) == len(stored) + len(expected)
+    assert len({r["id"] for r in table}) == len(table)
+    kept = {r["id"]: r for r in table}
+    assert all(kept[r["id"]] == r for r in stored)
+
+
+def test_validated_ingest_stream_equals_sequential_insertion(spark, odd_dir):
+    stored = spark.read.parquet(f"{odd_dir}/loaded_order_events.parquet").collect()
+
+    def accepted(e, r):
+        passes = (r["event_id"] is not None and r["quantity"] is not None and r["quantity"] > 0
+                  and r["unit_price"] is not None and r["unit_price"] >= 0
+                  and r["line_total"] is not None and r["line_total"] >= 0)
+        complete = all(r[c] is not None for c in ["order_id", "customer_id", "product_id", "status",
+                                                  "event_time"])
+        return passes and complete and bool(brute_force.UUID.match(r["event_id"]))
+
+    expected = brute_force.first_wins(
+        _decoded_rows(spark, odd_dir, accepted),
+        {r["event_id"].lower() for r in stored},
+        {(r["kafka_topic"], r["kafka_partition"], r["kafka_offset"]) for r in stored},
+    )
+    table = ingest.validated_ingest_stream(spark, odd_dir).collect()
+    old_ids = {r["id"] for r in stored}
+    new = [r.asDict() for r in table if r["id"] not in old_ids]
+    assert sorted(map(_signature, new)) == sorted(map(_signature, expected))
+    assert all(r["kafka_timestamp"] is not None and r["spark_batch_id"] == 0 for r in new)
+    assert len({r["id"] for r in table}) == len(table)

@@ -47,3 +47,17 @@ def test_event_insert_if_absent_is_replay_safe(spark, odd_dir):
     assert stored.select(F.lower("event_id")).distinct().count() == inserted
     assert stored.select("kafka_topic", "kafka_partition", "kafka_offset").distinct().count() == inserted
     assert stored.where(F.col("city").isNull()).count() >= 0
+
+
+def test_event_table_is_read_in_parallel_ranges(spark, odd_dir):
+    db = _db("ranges")
+    table = jdbc_raw_table(spark, db)
+    envelopes = DataFolder(odd_dir).envelopes(spark).where(F.col("offset") < 200)
+    valid = quality.with_raw_reject_reason(decode_envelopes(envelopes, keep_payload=True)).where(
+        F.col("reject_reason").isNull()
+    )
+    inserted = table.insert_if_absent(valid, 0, 0, {"received_at": F.current_timestamp()})
+    stored = table.read()
+    assert stored.rdd.getNumPartitions() > 1
+    assert stored.count() == inserted
+    assert stored.select("id").distinct().count() == inserted
