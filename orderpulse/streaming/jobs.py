@@ -8,7 +8,10 @@ checkpoint commit is replayed and overwrites its own partition with the same row
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,6 +42,29 @@ from orderpulse.sinks.tables import (
 from orderpulse.sources.topic import from_committed, spread
 
 
+# State partitions of the sales aggregation. Its state holds one row per open window
+# (a few with a 2-minute watermark, one per minute of the span when a backlog is read
+# in one batch), so a few partitions serve any input volume; the count is fixed in the
+# checkpoint when the query first starts.
+SALES_STATE_PARTITIONS = 8
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start a query with ``partitions`` shuffle partitions, leaving the session's
+    setting as it was afterwards."""
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _trigger(writer, trigger: dict | None, default_interval: str):
     return writer.trigger(**(trigger or {"processingTime": default_interval}))
 
@@ -88,11 +114,14 @@ def minute_sales_aggregates(envelopes: DataFrame, distinct: str = "approx") -> D
 
 def start_minute_sales(envelopes: DataFrame, table: SalesTable, checkpoint: str,
                        distinct: str = "approx", trigger: dict | None = None,
-                       on_batch=None) -> StreamingQuery:
+                       on_batch=None,
+                       state_partitions: int | None = SALES_STATE_PARTITIONS) -> StreamingQuery:
     """Keep the sales table current: update-mode window totals, upserted per batch.
 
     ``on_batch(batch_df, batch_id, write)`` may wrap the write, for example to observe
-    or interrupt it; by default the batch is written directly.
+    or interrupt it; by default the batch is written directly. ``state_partitions``
+    sets the aggregation's partitions for a new checkpoint (``None`` keeps the
+    session's setting).
     """
     spark = envelopes.sparkSession
     run = RunMarker(spark, checkpoint).get_or_assign([table.changes])
@@ -107,7 +136,8 @@ def start_minute_sales(envelopes: DataFrame, table: SalesTable, checkpoint: str,
         .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, trigger, SALES_TRIGGER).start()
+    with _shuffle_partitions(spark, state_partitions):
+        return _trigger(writer, trigger, SALES_TRIGGER).start()
 
 
 def ingest_validated_batch(envelopes: DataFrame, batch_id: int, run: int,

@@ -48,15 +48,20 @@ def test_late_rows_follow_the_previous_batch_watermark(spark, scratch):
         part = [r for b, r in rows if b == batch]
         spark.createDataFrame(part, ENVELOPE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/topic/b{batch}")
     table = SalesTable(spark, f"{scratch}/sales")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
     query = start_minute_sales(
         stream_topic_dump(spark, f"{scratch}/topic/*/*.parquet", max_files_per_trigger=1),
         table, f"{scratch}/checkpoint", distinct="exact", trigger=AVAILABLE_NOW,
+        state_partitions=3,
     )
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5"
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
     await_all([query])
     progress = [p for p in query.recentProgress if p.numInputRows]
     assert [p.observedMetrics["messages"]["read"] for p in progress] == [len(b) for b in TRACE]
     assert [p.observedMetrics["qualifying"]["rows"] for p in progress] == [3, 1, 1, 2]
     assert sum(p.stateOperators[0].numRowsDroppedByWatermark for p in progress) == 1
+    assert all(p.stateOperators[0].numShufflePartitions == 3 for p in progress)
     got = {r["window_start"]: (r["orders_count"], r["items_count"], r["revenue"], r["spark_batch_id"])
            for r in table.read().collect()}
     assert got == {
