@@ -25,6 +25,13 @@ from orderpulse.schemas import (
 from orderpulse.sinks.ledger import RUN, BatchLog, latest_per_key, with_base
 
 _ID_SCHEMA = T.StructType([T.StructField("max_id", T.LongType())])
+# Rows per written file: a batch of n rows is written as ceil(n / ROWS_PER_FILE) files,
+# so small micro-batches make one file and large backfills still write in parallel.
+ROWS_PER_FILE = 1_000_000
+
+
+def _files_for(rows: int) -> int:
+    return max(1, -(-rows // ROWS_PER_FILE))
 
 
 class EventTable:
@@ -86,7 +93,7 @@ class EventTable:
         try:
             summary = rows.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("max_id")).first()
             if summary["n"]:
-                self.rows.write(rows, run, batch)
+                self.rows.write(rows.coalesce(_files_for(summary["n"])), run, batch)
                 self.ids.write(
                     self.spark.createDataFrame([(summary["max_id"],)], _ID_SCHEMA), run, batch
                 )
@@ -145,7 +152,7 @@ def upsert_window_batch(table: SalesTable, batch_df: DataFrame, run: int, batch:
     try:
         n = figures.count()
         if n:
-            table.upsert(figures, run, batch)
+            table.upsert(figures.coalesce(_files_for(n)), run, batch)
         return n
     finally:
         figures.unpersist()
