@@ -119,3 +119,27 @@ def test_single_parse_per_payload(spark, odd_dir):
     plan = physical_plan(topic.valid_ingest_events(spark, odd_dir))
     assert plan.count("from_json") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+BATCH_JOBS = [
+    topic.decode_topic, topic.valid_ingest_events, topic.paid_sales_events, topic.dedup_by_event_id,
+    topic.dedup_by_position, topic.insertable_rows, topic.reject_events, topic.reject_reason_counts,
+    topic.constraint_audit, topic.repeated_event_ids, topic.repeated_positions,
+    topic.line_total_mismatch_audit, topic.late_arrival_audit, topic.watermark_dropped_events,
+    topic.validated_reject_events, topic.consumer_lag, topic.partition_load,
+]
+
+
+def test_batch_plans_have_no_pair_joins_or_python(spark, odd_dir):
+    from orderpulse.plans import ingest, reports, sales
+
+    jobs = BATCH_JOBS + [
+        ingest.ingest_outcomes, sales.minute_sales_batch, sales.minute_sales_approx,
+        sales.approx_orders_error, sales.mart_reconciliation, sales.latest_windows,
+        reports.table_row_counts, reports.batch_row_counts, reports.raw_validated_reconciliation,
+    ]
+    for job in jobs:
+        plan = physical_plan(job(spark, odd_dir))
+        for forbidden in ("NestedLoopJoin", "CartesianProduct", "PythonUDF", "BatchEvalPython",
+                          "ArrowEvalPython"):
+            assert forbidden not in plan, (job.__name__, forbidden)

@@ -113,3 +113,26 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, odd_dir):
         assert sorted(map(tuple, topic.late_arrival_audit(spark, odd_dir).collect())) == decoded_utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_parquet_sales_upsert_is_replay_safe(spark, scratch):
+    from orderpulse.sinks.tables import SalesTable
+
+    schema = "window_start timestamp, window_end timestamp, orders_count bigint, items_count bigint, revenue decimal(18,2)"
+    w = [datetime(2026, 1, 1, 10, m) for m in range(4)]
+    table = SalesTable(spark, f"{scratch}/sales")
+    first = spark.createDataFrame([(w[0], w[1], 2, 4, Decimal("40.00")), (w[1], w[2], 1, 2, Decimal("20.00"))], schema)
+    second = spark.createDataFrame([(w[0], w[1], 3, 6, Decimal("60.00")), (w[2], w[3], 1, 2, Decimal("20.00"))], schema)
+    table.upsert(first, 0, 0)
+    table.upsert(second, 0, 1)
+    once = sorted(tuple(r)[:6] for r in table.read().collect())
+    table.upsert(second, 0, 1)
+    assert sorted(tuple(r)[:6] for r in table.read().collect()) == once
+    assert once == [
+        (w[0], w[1], 3, 6, Decimal("60.00"), 1),
+        (w[1], w[2], 1, 2, Decimal("20.00"), 0),
+        (w[2], w[3], 1, 2, Decimal("20.00"), 1),
+    ]
+    fresh_run = SalesTable(spark, f"{scratch}/sales")
+    fresh_run.upsert(first, 1, 0)
+    assert {r["window_start"]: r["revenue"] for r in fresh_run.read().collect()}[w[0]] == Decimal("40.00")
