@@ -129,3 +129,51 @@ def first_wins(candidates: DataFrame, stored: DataFrame,
         .join(stored_ids, EVENT_KEY, "left_anti")
     )
     return first.select("_row.*").withColumn("event_id", event_key(F.col("event_id")))
+
+
+def outcome_counts(classified: DataFrame, stored: DataFrame) -> DataFrame:
+    """Messages per ingest outcome (``inserted``, ``duplicate_skipped``, ``invalid``)
+    for messages read one at a time in arrival order, in one pass over them.
+
+    ``classified`` holds decoded messages with ``reject_reason`` (NULL when storable);
+    ``stored`` the table's event ids and positions. An event id gains one insertion
+    when it is not stored and at least one of its storable messages sits at a position
+    that is not stored; every other storable message is a duplicate. Counting per event
+    id needs no first-arrival pick, so the messages are decoded, shuffled by position
+    and by event id once each, and never joined back.
+    """
+    stored_positions = stored.select(*POSITION_COLUMNS).distinct().withColumn(
+        "_position_stored", F.lit(True)
+    )
+    stored_ids = (
+        stored.select(event_key(F.col("event_id")).alias(EVENT_KEY)).distinct()
+        .withColumn("_id_stored", F.lit(True))
+    )
+    storable = F.col("reject_reason").isNull()
+    per_event = (
+        classified.select(
+            *POSITION_COLUMNS,
+            F.when(storable, event_key(F.col("event_id"))).alias(EVENT_KEY),
+            storable.alias("_storable"),
+        )
+        .join(stored_positions, POSITION_COLUMNS, "left")
+        .groupBy(EVENT_KEY)
+        .agg(
+            F.count(F.lit(1)).alias("_messages"),
+            F.count_if(~F.col("_storable")).alias("_invalid"),
+            F.max(F.col("_storable") & F.col("_position_stored").isNull()).alias("_open"),
+        )
+        .join(stored_ids, EVENT_KEY, "left")
+    )
+    inserts = F.when(
+        F.col(EVENT_KEY).isNotNull() & F.col("_open") & F.col("_id_stored").isNull(), 1
+    ).otherwise(0)
+    totals = per_event.agg(
+        F.sum("_invalid").alias("invalid"),
+        F.sum(F.col("_messages") - F.col("_invalid")).alias("storable"),
+        F.sum(inserts).alias("inserted"),
+    )
+    return totals.selectExpr(
+        "stack(3, 'inserted', inserted, 'duplicate_skipped', storable - inserted, "
+        "'invalid', invalid) as (outcome, rows)"
+    ).select("outcome", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))

@@ -3,6 +3,7 @@ from datetime import datetime, timedelta
 import brute_force
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from orderpulse.operators import dedup
 from orderpulse.plans import ingest, topic
@@ -66,6 +67,13 @@ def test_first_wins_equals_sequential_insertion(spark, messages, stored):
     )
     want = sorted((r["event_id"], r["kafka_partition"], r["kafka_offset"]) for r in expected)
     assert _added(spark, candidates, stored_rows) == want
+    classified = _rows(spark, candidates, CANDIDATE_SCHEMA).withColumn(
+        "reject_reason", F.lit(None).cast("string")
+    )
+    counts = {r["outcome"]: r["rows"] for r in
+              dedup.outcome_counts(classified, _rows(spark, stored_rows, STORED_SCHEMA)).collect()}
+    assert counts == {"inserted": len(want), "duplicate_skipped": len(candidates) - len(want),
+                      "invalid": 0}
 
 
 def test_insert_if_absent_rows_match_sequential_insertion(spark, odd_dir):
