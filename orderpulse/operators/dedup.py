@@ -101,22 +101,47 @@ def offset_ranges(candidates: DataFrame) -> Column:
     return reduce(lambda a, b: a | b, clauses) if clauses else F.lit(False)
 
 
+def stored_keys_near(candidates: DataFrame, stored: DataFrame,
+                     position_filter: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """The stored positions and event ids that match any candidate, found without
+    shuffling the stored table.
+
+    The candidates' own keys are broadcast and the stored keys are semi-joined to them
+    while scanned, so only matches leave the scan; ``position_filter`` (for example
+    :func:`offset_ranges`) prunes the position scan first. Use when the candidates are
+    a bounded batch (checked by the caller); the stored side may be any size.
+    """
+    positions = candidates.select(*POSITION_COLUMNS).distinct()
+    ids = candidates.select(event_key(F.col("event_id")).alias(EVENT_KEY)).distinct()
+    position_side = stored if position_filter is None else stored.where(position_filter)
+    stored_positions = position_side.select(*POSITION_COLUMNS).join(
+        F.broadcast(positions), POSITION_COLUMNS, "left_semi"
+    )
+    stored_ids = stored.select(event_key(F.col("event_id")).alias(EVENT_KEY)).join(
+        F.broadcast(ids), EVENT_KEY, "left_semi"
+    )
+    return stored_positions, stored_ids
+
+
 def first_wins(candidates: DataFrame, stored: DataFrame,
-               stored_positions: DataFrame | None = None) -> DataFrame:
+               stored_positions: DataFrame | None = None,
+               stored_ids: DataFrame | None = None) -> DataFrame:
     """Rows that first-wins insertion adds to ``stored`` from ``candidates``.
 
     ``candidates`` are decoded rows with ``event_id``, the three position columns and
     ``kafka_timestamp``; ``stored`` needs ``event_id`` and the position columns only, so
     just those are read from the table. ``stored_positions`` may narrow the stored rows
-    used for the position check (see :func:`offset_ranges`). Output rows keep the
-    candidates' columns, with the event id in lower case; none collides with ``stored``
-    or with another on either key.
+    used for the position check (see :func:`offset_ranges`), and ``stored_ids`` (one
+    ``_eid`` column) those for the id check (see :func:`stored_keys_near`). Output rows
+    keep the candidates' columns, with the event id in lower case; none collides with
+    ``stored`` or with another on either key.
     """
     columns = candidates.columns
     stored_positions = (stored if stored_positions is None else stored_positions).select(
         *POSITION_COLUMNS
     )
-    stored_ids = stored.select(event_key(F.col("event_id")).alias(EVENT_KEY))
+    if stored_ids is None:
+        stored_ids = stored.select(event_key(F.col("event_id")).alias(EVENT_KEY))
     unblocked = candidates.withColumn(EVENT_KEY, event_key(F.col("event_id"))).join(
         stored_positions, POSITION_COLUMNS, "left_anti"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderpulse.operators.dedup import first_wins, offset_ranges
+from orderpulse.operators.dedup import first_wins, offset_ranges, stored_keys_near
 from orderpulse.operators.sales import flatten_window
 from orderpulse.schemas import (
     OFFSETS_SCHEMA,
@@ -25,6 +25,9 @@ from orderpulse.schemas import (
 from orderpulse.sinks.ledger import RUN, BatchLog, latest_per_key, with_base
 
 _ID_SCHEMA = T.StructType([T.StructField("max_id", T.LongType())])
+# Largest batch whose keys are broadcast to probe the stored table without shuffling
+# it; larger batches (a big backfill) use shuffled anti-joins instead.
+BROADCAST_BATCH_KEYS = 2_000_000
 # Rows per written file: a batch of n rows is written as ceil(n / ROWS_PER_FILE) files,
 # so small micro-batches make one file and large backfills still write in parallel.
 ROWS_PER_FILE = 1_000_000
@@ -81,8 +84,12 @@ class EventTable:
         """
         needed = set(self.schema.fieldNames()) | {"kafka_timestamp"}
         slim = candidates.select(*[c for c in candidates.columns if c in needed])
-        stored = self.stored_before(run, batch)
-        fresh = first_wins(slim, stored, stored.where(offset_ranges(slim)))
+        stored = self.stored_before(run, batch).where(F.col("event_id").isNotNull())
+        if slim.count() <= BROADCAST_BATCH_KEYS:
+            near_positions, near_ids = stored_keys_near(slim, stored, offset_ranges(slim))
+            fresh = first_wins(slim, stored, near_positions, near_ids)
+        else:
+            fresh = first_wins(slim, stored, stored.where(offset_ranges(slim)))
         first_id = self._next_id(run, batch)
         rows = fresh.withColumn("id", F.lit(first_id) + F.monotonically_increasing_id())
         for name, value in stamps.items():

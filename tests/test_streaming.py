@@ -129,3 +129,13 @@ def test_on_invalid_fail_stops_before_writing(spark, scratch):
     written = ingest_validated_batch(edge_envelopes(spark), 0, 0, table, rejects)
     assert written == 8
     assert {r["kafka_offset"] for r in rejects.read().collect()} == {10, 11, 13}
+
+
+def test_large_batch_fallback_gives_the_same_table(spark, odd_dir, monkeypatch):
+    import orderpulse.sinks.tables as tables
+
+    cols = ["event_id", "kafka_partition", "kafka_offset", "line_total"]
+    probed = sorted(map(tuple, ingest.validated_backfill(spark, odd_dir).select(*cols).collect()))
+    monkeypatch.setattr(tables, "BROADCAST_BATCH_KEYS", 0)
+    shuffled = sorted(map(tuple, ingest.validated_backfill(spark, odd_dir).select(*cols).collect()))
+    assert shuffled == probed
