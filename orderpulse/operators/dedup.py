@@ -78,25 +78,35 @@ def reads_per_position(envelopes: DataFrame) -> DataFrame:
     return envelopes.groupBy(*envelopes.columns).agg(F.count(F.lit(1)).alias("reads"))
 
 
-def offset_ranges(candidates: DataFrame) -> Column:
+def key_ranges(candidates: DataFrame) -> list:
+    """Per topic partition of the candidates: lowest and highest offset and row count.
+    One row per topic partition, so the list is bounded by the partition count."""
+    return (
+        candidates.groupBy("kafka_topic", "kafka_partition")
+        .agg(
+            F.min("kafka_offset").alias("lo"),
+            F.max("kafka_offset").alias("hi"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+        .collect()
+    )
+
+
+def offset_ranges(candidates: DataFrame, ranges: list | None = None) -> Column:
     """Predicate on stored rows: inside the offset range the candidates span in their
     topic partition. Only such rows can collide with a candidate on position.
 
-    One (topic, partition) range per topic partition is computed, so the predicate is
-    bounded by the partition count; pushed into the scan, it keeps a micro-batch's
-    position check from shuffling the whole stored table.
+    Pushed into the scan, it keeps a micro-batch's position check from reading the
+    whole stored table. ``ranges`` may pass a :func:`key_ranges` result already at hand.
     """
-    ranges = (
-        candidates.groupBy("kafka_topic", "kafka_partition")
-        .agg(F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi"))
-        .collect()
-    )
+    ranges = key_ranges(candidates) if ranges is None else ranges
     clauses = [
         (F.col("kafka_topic") == F.lit(r["kafka_topic"]))
         & (F.col("kafka_partition") == F.lit(r["kafka_partition"]))
         & F.col("kafka_offset").between(F.lit(r["lo"]), F.lit(r["hi"]))
         for r in ranges
         if r["kafka_topic"] is not None and r["kafka_partition"] is not None
+        and r["lo"] is not None
     ]
     return reduce(lambda a, b: a | b, clauses) if clauses else F.lit(False)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderpulse.operators.dedup import first_wins, offset_ranges, stored_keys_near
+from orderpulse.operators.dedup import first_wins, key_ranges, offset_ranges, stored_keys_near
 from orderpulse.operators.sales import flatten_window
 from orderpulse.schemas import (
     OFFSETS_SCHEMA,
@@ -85,11 +85,13 @@ class EventTable:
         needed = set(self.schema.fieldNames()) | {"kafka_timestamp"}
         slim = candidates.select(*[c for c in candidates.columns if c in needed])
         stored = self.stored_before(run, batch).where(F.col("event_id").isNotNull())
-        if slim.count() <= BROADCAST_BATCH_KEYS:
-            near_positions, near_ids = stored_keys_near(slim, stored, offset_ranges(slim))
+        ranges = key_ranges(slim)
+        near = offset_ranges(slim, ranges)
+        if sum(r["rows"] for r in ranges) <= BROADCAST_BATCH_KEYS:
+            near_positions, near_ids = stored_keys_near(slim, stored, near)
             fresh = first_wins(slim, stored, near_positions, near_ids)
         else:
-            fresh = first_wins(slim, stored, stored.where(offset_ranges(slim)))
+            fresh = first_wins(slim, stored, stored.where(near))
         first_id = self._next_id(run, batch)
         rows = fresh.withColumn("id", F.lit(first_id) + F.monotonically_increasing_id())
         for name, value in stamps.items():
