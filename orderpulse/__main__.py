@@ -42,6 +42,10 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--exact", action="store_true", help="exact distinct order counts")
     parser.add_argument("--rate", type=int, default=1, help="feed: events per second")
     parser.add_argument("--once", action="store_true", help="process available input, then stop")
+    parser.add_argument("--max-offsets-per-trigger", type=int,
+                        help="Kafka: most messages per micro-batch")
+    parser.add_argument("--max-files-per-trigger", type=int,
+                        help="topic dump: most files per micro-batch")
     return parser
 
 
@@ -55,8 +59,10 @@ def main(argv: list[str] | None = None) -> None:
                                args.topic)
         query.awaitTermination()
         return
-    source = (stream_topic_dump(spark, args.topic_dump) if args.topic_dump
-              else stream_kafka(spark, args.kafka, args.topic))
+    source = (stream_topic_dump(spark, args.topic_dump, args.max_files_per_trigger)
+              if args.topic_dump
+              else stream_kafka(spark, args.kafka, args.topic,
+                                max_offsets_per_trigger=args.max_offsets_per_trigger))
     if args.job == "minute-sales":
         table = SalesTable(spark, f"{args.tables}/minute_sales_agg", args.base)
         query = start_minute_sales(source, table, args.checkpoint,

@@ -51,15 +51,19 @@ def watch_path(path: str) -> str:
 
 
 def stream_topic_dump(spark: SparkSession, path: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      max_bytes_per_trigger: int | None = None) -> DataFrame:
     """The topic dump as a stream from its earliest file, in file order.
 
-    Each file is read once; a checkpoint remembers which. With
-    ``max_files_per_trigger`` every micro-batch takes at most that many new files.
+    Each file is read once; a checkpoint remembers which. ``max_files_per_trigger`` and
+    ``max_bytes_per_trigger`` bound how much a micro-batch takes, so a large backlog is
+    worked off in batches of bounded size.
     """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(watch_path(path))
 
 

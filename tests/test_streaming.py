@@ -139,3 +139,16 @@ def test_large_batch_fallback_gives_the_same_table(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(tables, "BROADCAST_BATCH_KEYS", 0)
     shuffled = sorted(map(tuple, ingest.validated_backfill(spark, odd_dir).select(*cols).collect()))
     assert shuffled == probed
+
+
+def test_bytes_per_trigger_splits_a_backlog(spark, scratch):
+    rows = [r for _, r in _trace_rows()]
+    for i in range(3):
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/topic/f{i}")
+    table = SalesTable(spark, f"{scratch}/sales")
+    query = start_minute_sales(
+        stream_topic_dump(spark, f"{scratch}/topic/*/*.parquet", max_bytes_per_trigger=1),
+        table, f"{scratch}/checkpoint", trigger=AVAILABLE_NOW,
+    )
+    await_all([query])
+    assert len([p for p in query.recentProgress if p.numInputRows]) == 3
