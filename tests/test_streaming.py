@@ -152,3 +152,18 @@ def test_bytes_per_trigger_splits_a_backlog(spark, scratch):
     )
     await_all([query])
     assert len([p for p in query.recentProgress if p.numInputRows]) == 3
+
+
+def test_approximate_stream_on_odd_rows(spark, odd_dir):
+    marts = {r["window_start"]: r for r in spark.read.parquet(f"{odd_dir}/minute_sales_marts.parquet").collect()}
+    exact = {r["window_start"]: r for r in sales.minute_sales_batch(spark, odd_dir).collect()}
+    stream = {r["window_start"]: r for r in sales.minute_sales_stream(spark, odd_dir).collect()}
+    assert set(stream) == set(marts) | set(exact)
+    for start, r in stream.items():
+        if start in exact:
+            e = exact[start]
+            assert (r["items_count"], r["revenue"]) == (e["items_count"], e["revenue"])
+            assert abs(r["orders_count"] - e["orders_count"]) <= max(2, 0.2 * e["orders_count"])
+            assert r["spark_batch_id"] == 0
+        else:
+            assert r == marts[start]
