@@ -1,4 +1,6 @@
 import json
+
+import pytest
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -167,3 +169,43 @@ def test_approximate_stream_on_odd_rows(spark, odd_dir):
             assert r["spark_batch_id"] == 0
         else:
             assert r == marts[start]
+
+
+def test_raw_ingest_survives_a_storage_error(spark, odd_dir, scratch):
+    from pyspark.errors import StreamingQueryException
+
+    from orderpulse.plans.data import DataFolder
+    from orderpulse.sinks.tables import GroupOffsets, RejectsTable, raw_event_table
+    from orderpulse.streaming.jobs import start_raw_ingest
+    from orderpulse.streaming.runner import replay_in_slices
+
+    folder = DataFolder(odd_dir)
+    table = raw_event_table(spark, f"{scratch}/raw", folder.raw_path)
+    rejects = RejectsTable(spark, f"{scratch}/rejects")
+    offsets = GroupOffsets(spark, f"{scratch}/offsets", folder.offsets_path)
+    checkpoint = f"{scratch}/checkpoint"
+    seen = []
+
+    def failing_storage(batch_df, batch_id, write):
+        seen.append(batch_id)
+        raise OSError("storage unavailable")  # made up for the test: the write never happens
+
+    def start(stream, index):
+        if index == 1:
+            failed = start_raw_ingest(stream, table, rejects, offsets, checkpoint,
+                                      trigger=AVAILABLE_NOW, on_batch=failing_storage)
+            with pytest.raises(StreamingQueryException):
+                failed.awaitTermination()
+            stream = stream_topic_dump(spark, f"{scratch}/topic/*/*.parquet")
+        return start_raw_ingest(stream, table, rejects, offsets, checkpoint, trigger=AVAILABLE_NOW)
+
+    replay_in_slices(spark, folder.envelopes(spark), f"{scratch}/topic", 7200, start)
+    assert seen == [1]
+    cols = ["event_id", "kafka_partition", "kafka_offset", "line_total"]
+    resumed = sorted(map(tuple, table.read().select(*cols).collect()))
+    single = sorted(map(tuple, ingest.raw_ingest_stream(spark, odd_dir).select(*cols).collect()))
+    assert resumed == single
+    envelopes = spark.read.parquet(f"{odd_dir}/order_envelopes.parquet")
+    ends = {(r[0], r[1]): r[2] + 1 for r in envelopes.groupBy("topic", "partition").agg(F.max("offset")).collect()}
+    committed = offsets.committed("order-events-postgres-consumer")
+    assert committed == ends
