@@ -76,16 +76,17 @@ class EventTable:
         return max(self._base_max_id, -1 if logged is None else int(logged)) + 1
 
     def insert_if_absent(self, candidates: DataFrame, run: int, batch: int,
-                         stamps: dict[str, Column]) -> int:
+                         stamps: dict[str, Column], ranges: list | None = None) -> int:
         """Add the rows of ``candidates`` that first-wins insertion accepts.
 
-        ``stamps`` gives the columns set at write time (batch id, load time). Returns
-        the number of rows written.
+        ``stamps`` gives the columns set at write time (batch id, load time); ``ranges``
+        may pass the candidates' per-partition offset ranges and row counts when the
+        caller has them. Returns the number of rows written.
         """
         needed = set(self.schema.fieldNames()) | {"kafka_timestamp"}
         slim = candidates.select(*[c for c in candidates.columns if c in needed])
         stored = self.stored_before(run, batch).where(F.col("event_id").isNotNull())
-        ranges = key_ranges(slim)
+        ranges = key_ranges(slim) if ranges is None else ranges
         near = offset_ranges(slim, ranges)
         if sum(r["rows"] for r in ranges) <= BROADCAST_BATCH_KEYS:
             near_positions, near_ids = stored_keys_near(slim, stored, near)

@@ -74,9 +74,32 @@ class InvalidMessages(ValueError):
     stored; the batch is not committed, so the stream stops at that batch."""
 
 
+def _profile(classified: DataFrame) -> list:
+    """One row per topic partition of a classified batch: messages, storable rows and
+    the offset range of the storable rows. Bounded by the partition count; it tells
+    whether the batch is empty or holds rejects, and feeds the position probe, in one
+    small job."""
+    storable = F.col("reject_reason").isNull()
+    offset = F.when(storable, F.col("kafka_offset"))
+    return (
+        classified.groupBy("kafka_topic", "kafka_partition")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if(storable).alias("rows"),
+            F.min(offset).alias("lo"),
+            F.max(offset).alias("hi"),
+        )
+        .collect()
+    )
+
+
 def _set_aside(rejects: RejectsTable, classified: DataFrame, run: int, batch_id: int,
-               on_invalid: str) -> None:
+               on_invalid: str, profile: list) -> None:
     """Write the batch's rejects, or stop on the first one with ``on_invalid="fail"``."""
+    if on_invalid not in ("reject", "fail"):
+        raise ValueError(f"on_invalid must be 'reject' or 'fail', not {on_invalid!r}")
+    if all(r["messages"] == r["rows"] for r in profile):
+        return
     rows = reject_rows(classified)
     if on_invalid == "fail":
         first = rows.orderBy("kafka_topic", "kafka_partition", "kafka_offset").first()
@@ -86,8 +109,6 @@ def _set_aside(rejects: RejectsTable, classified: DataFrame, run: int, batch_id:
                 f"/{first['kafka_offset']}"
             )
         return
-    if on_invalid != "reject":
-        raise ValueError(f"on_invalid must be 'reject' or 'fail', not {on_invalid!r}")
     rejects.write(rows, run, batch_id)
 
 
@@ -148,16 +169,18 @@ def ingest_validated_batch(envelopes: DataFrame, batch_id: int, run: int,
     decoded = decode_envelopes(spread(envelopes), keep_payload=True)
     batch = decoded.where(ingest_filter_condition()).persist()
     try:
-        if batch.isEmpty():
-            return 0
         classified = batch.withColumn("reject_reason", validated_reject_reason())
-        _set_aside(rejects, classified, run, batch_id, on_invalid)
+        profile = _profile(classified)
+        if not profile:
+            return 0
+        _set_aside(rejects, classified, run, batch_id, on_invalid, profile)
         accepted = classified.where(F.col("reject_reason").isNull())
         return table.insert_if_absent(
             accepted,
             run,
             batch_id,
             {"spark_batch_id": F.lit(batch_id).cast("long"), "loaded_at": F.current_timestamp()},
+            ranges=profile,
         )
     finally:
         batch.unpersist()
@@ -193,24 +216,23 @@ def ingest_raw_batch(envelopes: DataFrame, batch_id: int, run: int, table: Event
     """
     batch = decode_envelopes(spread(envelopes), keep_payload=True).persist()
     try:
-        if batch.isEmpty():
-            return 0
         classified = with_raw_reject_reason(batch)
-        _set_aside(rejects, classified, run, batch_id, on_invalid)
+        profile = _profile(classified)
+        if not profile:
+            return 0
+        _set_aside(rejects, classified, run, batch_id, on_invalid, profile)
         valid = classified.where(F.col("reject_reason").isNull())
         inserted = table.insert_if_absent(
-            valid, run, batch_id, {"received_at": F.current_timestamp()}
+            valid, run, batch_id, {"received_at": F.current_timestamp()}, ranges=profile
         )
         if outcomes is not None:
-            tally = classified.agg(
-                F.count(F.lit(1)).alias("read"),
-                F.count_if(F.col("reject_reason").isNotNull()).alias("invalid"),
-            ).first()
+            read = sum(r["messages"] for r in profile)
+            storable = sum(r["rows"] for r in profile)
             outcomes.write(
                 {
                     "inserted": inserted,
-                    "duplicate_skipped": tally["read"] - tally["invalid"] - inserted,
-                    "invalid": tally["invalid"],
+                    "duplicate_skipped": storable - inserted,
+                    "invalid": read - storable,
                 },
                 run,
                 batch_id,
