@@ -38,6 +38,8 @@ def minute_sales_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_orders_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact against approximate distinct orders per window, with absolute and relative
+    error."""
     return orders_error(paid_from_topic(spark, data_dir))
 
 
@@ -51,6 +53,7 @@ def stored_paid_events(loaded: DataFrame) -> DataFrame:
 
 
 def recomputed_from_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute sales recomputed from the stored validated events."""
     loaded = DataFolder(data_dir).table(spark, "loaded_order_events")
     return minute_sales(stored_paid_events(loaded), "exact")
 
@@ -65,11 +68,14 @@ def mart_rebuild_from_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sales table against figures recomputed from stored events, window by
+    window."""
     marts = DataFolder(data_dir).table(spark, "minute_sales_marts")
     return reconcile(marts, recomputed_from_stored(spark, data_dir))
 
 
 def latest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten newest rows of the stored sales table."""
     return newest(DataFolder(data_dir).table(spark, "minute_sales_marts"))
 
 
@@ -87,10 +93,13 @@ def run_minute_sales(spark: SparkSession, data_dir: str, distinct: str = "approx
 
 
 def minute_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales table after the stream runs over the topic, with approximate distinct
+    orders."""
     return run_minute_sales(spark, data_dir, "approx")
 
 
 def minute_sales_stream_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales table after the stream runs over the topic, with exact distinct orders."""
     return run_minute_sales(spark, data_dir, "exact")
 
 

@@ -38,6 +38,8 @@ def classified_per_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message as a typed event row with position, broker time and key; repeats kept.
+    Every message as a typed event row with position, broker time and key; repeats kept."""
     return decoded(spark, data_dir).select(*DECODED_COLUMNS)
 
 
@@ -53,48 +55,64 @@ def offset_slice(spark: SparkSession, data_dir: str, start: dict[int, int] | Non
 
 
 def valid_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded messages the validated reader keeps: an event id, positive quantity, non-
+    negative price and total."""
     return quality.valid_ingest_events(decoded(spark, data_dir))
 
 
 def paid_sales_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded messages the sales reader counts: exact status paid, an event id, positive
+    quantity, non-negative total."""
     return quality.paid_sales_events(decoded(spark, data_dir))
 
 
 def dedup_by_event_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first arrival of each event id (case-insensitive), with no time limit."""
     return dedup.first_per_event_id(decoded(spark, data_dir)).select(*DECODED_COLUMNS)
 
 
 def dedup_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One decoded row per source position, absorbing redelivered copies."""
     return decoded_per_position(spark, data_dir)
 
 
 def reject_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine: each position raw ingest cannot store, with its payload text and first
+    failing reason."""
     return quality.reject_rows(classified_per_position(spark, data_dir))
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing positions per reject reason."""
     return quality.reason_counts(reject_events(spark, data_dir))
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions violating each rule of the event tables, one row per rule."""
     per_position = dedup.reads_per_position(DataFolder(data_dir).envelopes(spark))
     return quality.constraint_audit(decode_envelopes(per_position, carry=("reads",)))
 
 
 def repeated_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event ids delivered at two or more positions, such as producer retries."""
     return dedup.repeated_event_ids(decoded(spark, data_dir))
 
 
 def repeated_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions read more than once, such as after a consumer restart."""
     return dedup.repeated_positions(DataFolder(data_dir).envelopes(spark))
 
 
 def line_total_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated events whose total differs from quantity times price, which no reader
+    checks."""
     valid = quality.valid_ingest_events(decoded_per_position(spark, data_dir))
     return line_total_mismatches(valid)
 
 
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that reached the topic more than the watermark delay after their event time.
+    Events that reached the topic more than the watermark delay after their event time."""
     return lateness.late_arrivals(decoded_per_position(spark, data_dir))
 
 
@@ -108,6 +126,8 @@ def watermark_dropped_events(spark: SparkSession, data_dir: str,
 
 
 def validated_reject_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows passing the validated filter that would break the validated table constraints.
+    Rows passing the validated filter that would break the validated table constraints."""
     envelopes = dedup.distinct_positions(DataFolder(data_dir).envelopes(spark))
     passed = quality.valid_ingest_events(decode_envelopes(envelopes, keep_payload=True))
     classified = passed.withColumn("reject_reason", quality.validated_reject_reason())
@@ -115,6 +135,7 @@ def validated_reject_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each committed group offset trails the end of its partition."""
     folder = DataFolder(data_dir)
     return lag_of(folder.table(spark, "consumer_offsets"), folder.envelopes(spark))
 
