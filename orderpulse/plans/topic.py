@@ -55,8 +55,8 @@ def offset_slice(spark: SparkSession, data_dir: str, start: dict[int, int] | Non
 
 
 def valid_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded messages the validated reader keeps: an event id, positive quantity, non-
-    negative price and total."""
+    """Decoded messages the validated reader keeps: an event id, positive quantity,
+    non-negative price and total."""
     return quality.valid_ingest_events(decoded(spark, data_dir))
 
 
