@@ -9,6 +9,7 @@ from orderpulse.plans.reference import reference_sql
 
 JOBS = {
     "decode_envelopes": topic.decode_topic,
+    "offset_range_backfill": topic.offset_slice,
     "valid_ingest_events": topic.valid_ingest_events,
     "paid_sales_events": topic.paid_sales_events,
     "dedup_by_event_id": topic.dedup_by_event_id,
@@ -68,3 +69,17 @@ def test_job_matches_reference_sql(spark, duck, odd_dir, name):
     assert got.columns == [d[0] for d in expected.description]
     rows = collections.Counter(tuple(_norm(v) for v in r) for r in expected.fetchall())
     assert collections.Counter(tuple(_norm(v) for v in r) for r in got.collect()) == rows
+
+
+def test_offset_slice_bounds(spark, odd_dir):
+    got = topic.offset_slice(spark, odd_dir, {0: 10, 3: 5}, {0: 20, 1: 0}).collect()
+    envelopes = spark.read.parquet(f"{odd_dir}/order_envelopes.parquet").collect()
+    start, end = {0: 10, 3: 5}, {0: 20, 1: 0}
+    expected = [
+        e for e in envelopes
+        if e["topic"] == "order-events"
+        and e["offset"] >= start.get(e["partition"], -1)
+        and e["offset"] < end.get(e["partition"], 2**62)
+    ]
+    assert collections.Counter(map(tuple, got)) == collections.Counter(map(tuple, expected))
+    assert all(r["partition"] != 1 for r in got)
