@@ -209,3 +209,16 @@ def test_raw_ingest_survives_a_storage_error(spark, odd_dir, scratch):
     ends = {(r[0], r[1]): r[2] + 1 for r in envelopes.groupBy("topic", "partition").agg(F.max("offset")).collect()}
     committed = offsets.committed("order-events-postgres-consumer")
     assert committed == ends
+
+
+def test_two_backfills_equal_one_over_their_union(spark, odd_dir, scratch):
+    envelopes = spark.read.parquet(f"{odd_dir}/order_envelopes.parquet")
+    cut_time = envelopes.selectExpr("percentile_approx(timestamp, 0.5)").first()[0]
+    # Per partition, the first offset at or after the cut: ranges split in time.
+    cuts = {r[0]: r[1] for r in envelopes.where(F.col("timestamp") >= F.lit(cut_time))
+            .groupBy("partition").agg(F.min("offset")).collect()}
+    cols = ["event_id", "kafka_partition", "kafka_offset", "line_total"]
+    ingest.validated_backfill(spark, odd_dir, None, cuts, work=f"{scratch}/two")
+    both = ingest.validated_backfill(spark, odd_dir, cuts, None, work=f"{scratch}/two")
+    union = ingest.validated_backfill(spark, odd_dir, None, None, work=f"{scratch}/one")
+    assert sorted(map(tuple, both.select(*cols).collect())) == sorted(map(tuple, union.select(*cols).collect()))
