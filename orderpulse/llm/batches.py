@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from orderpulse.llm.words import slices
+from orderpulse.session import new_work_dir
 
 #: Gets a slice of rows, returns the values of the added columns in their order.
 SliceFunction = Callable[[pa.RecordBatch], list]
@@ -58,3 +59,10 @@ def lists(values, sizes) -> pa.ListArray:
     import numpy as np
 
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values))
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the shared work folder: computed once, and safe when executors are lost."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
