@@ -64,5 +64,5 @@ def lists(values, sizes) -> pa.ListArray:
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a table in the shared work folder: computed once, and safe when executors are lost."""
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
