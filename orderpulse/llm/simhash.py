@@ -28,12 +28,10 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 SEED = 42
 
-LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-
 
 def shingle_hashes(text: bytes, size: int) -> list[int]:
     """XXH64 of every run of ``size`` words, in lower case and joined by one space."""
-    words = text.translate(LOWER).split()
+    words = text.lower().split()
     if not words:
         return []
     joined = b" ".join(words)

@@ -19,6 +19,12 @@ SLICE_BYTES = 1 << 21
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+#: ASCII bytes that are neither letters nor digits.
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
+#: Maps the bytes A to Z to a to z, and every other byte to itself.
+LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
 #: Odd 64-bit multipliers: of bytes within a word, and of words within a window.
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xC2B2AE3D27D4EB4F
@@ -61,11 +67,12 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def split(column: pa.Array) -> Words:
+def split(column: pa.Array, gaps: np.ndarray = SPACE) -> Words:
+    """The words between ``gaps``, a flag per byte value; white space by default."""
     data, texts = utf8(column)
     if not len(data):
         return Words(data, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(texts), np.int64))
-    inside = ~SPACE[data]
+    inside = ~gaps[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
