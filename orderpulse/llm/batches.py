@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -54,13 +55,21 @@ def emit_rows(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema:
     return df.mapInArrow(run, fields)
 
 
-def lists(values, sizes) -> pa.ListArray:
+def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     """An Arrow list column: consecutive runs of ``values``, of the given sizes."""
-    import numpy as np
-
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values))
 
 
+def arrays(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The lists of a collected column as numpy arrays."""
+    found = []
+    for chunk in column.chunks:
+        edges = np.concatenate([[0], np.cumsum(np.asarray(chunk.value_lengths()))])
+        values = chunk.flatten().to_numpy()
+        found += [values[a:b] for a, b in zip(edges[:-1], edges[1:])]
+    return found
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a table in the shared work folder: computed once, and safe when executors are lost."""
     path = new_work_dir(df.sparkSession, name)

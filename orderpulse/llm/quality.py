@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.llm import words as W
-from orderpulse.llm.batches import add_columns
+from orderpulse.llm.batches import add_columns, arrays, lists
 
 FEATURE_BITS = 16
-#: Documents that the scorer is fitted on at most; votes are counted over all documents.
-SAMPLE_DOCUMENTS = 8000
+#: Documents that the scorer is fitted on, about and at most twice, and the longest of them in bytes; votes are counted over all documents.
+SAMPLE_DOCUMENTS = 6000
+SAMPLE_BYTES = 100_000
 KEEP_FROM = 0.5
 
 #: Labellers by name: the share they look at, poor at or above the first limit, good at or below the second.
@@ -144,8 +145,8 @@ def train_linear(texts: list[np.ndarray], target: np.ndarray, passes: int = 15)
 def score_quality(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS, drop_text: bool = False) -> DataFrame:
     """Adds ``votes_good`` (the label model's probability), ``quality`` (the scorer's) and ``keep``.
 
-    All documents' votes are counted; at most ``sample`` of them, chosen by hash of the text,
-    train the scorer. A null or empty text gets the scorer's bias, the quality of a text
+    All documents' votes are counted; about ``sample`` of them,
+    chosen at random, train the scorer. A null or empty text gets the scorer's bias, the quality of a text
     without features. Other columns are kept.
     """
     names = [f"vote_{n}" for n in LABELLERS]
@@ -155,13 +156,15 @@ def score_quality(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS, drop_text: bo
     patterns = np.array([r[:-1] for r in seen], int).reshape(-1, len(names))
     model = estimate(patterns, np.array([r[-1] for r in seen], float))
 
-    rows = docs.select("text").where(F.length("text") > 0).orderBy(F.xxhash64("text")).limit(sample).toArrow()
-    texts, target = [], [np.zeros(0)]
-    for chunk in rows.column("text").chunks:
-        found, bounds = features(chunk)
-        texts += [found[a:b].ravel() for a, b in zip(bounds[:-1], bounds[1:])]
-        target.append(model.posterior(votes(chunk)))
-    weights = docs.sparkSession.sparkContext.broadcast(train_linear(texts, np.concatenate(target)))
+    def learn_from(part: pa.RecordBatch) -> list:
+        found, bounds = features(part.column("text"))
+        return [lists(found.ravel(), 3 * np.diff(bounds)), model.posterior(votes(part.column("text")))]
+
+    share = min(1.0, sample / max(1, sum(r[-1] for r in seen)))
+    chosen = docs.select("text").where((F.octet_length("text") <= SAMPLE_BYTES) & (F.rand(1) < share))
+    rows = add_columns(chosen, learn_from, "features array<int>, good double", drop=("text",)).limit(2 * sample).toArrow()
+    texts, target = arrays(rows.column("features")), rows.column("good").to_numpy()
+    weights = docs.sparkSession.sparkContext.broadcast(train_linear(texts, target))
 
     def run(part: pa.RecordBatch) -> list:
         column, linear = part.column("text"), weights.value

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.llm import words as W
-from orderpulse.llm.batches import add_columns
+from orderpulse.llm.batches import add_columns, arrays, lists
 
 BUCKET_BITS = 16
 STEM_BYTES = 5
@@ -26,7 +26,7 @@ FILTERS = 8
 DIMENSIONS = 16
 
 #: Labelled documents fitted on at most, and the longest of them in bytes.
-SAMPLE_DOCUMENTS = 8000
+SAMPLE_DOCUMENTS = 6000
 SAMPLE_BYTES = 100_000
 #: Training steps of so many documents each, however many there are to learn from.
 STEPS = 300
@@ -197,10 +197,13 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> C
     """
     chosen = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~held_out())
               .select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(sample))
-    rows = (docs.select("doc_id", "text", "lang").where(F.octet_length("text") <= SAMPLE_BYTES)
-            .join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(sample).toArrow())
-    parts = [word_buckets(chunk) for chunk in rows.column("text").chunks]
-    texts = [b[i:j] for b, bounds in parts for i, j in zip(bounds[:-1], bounds[1:])]
+    def run(part: pa.RecordBatch) -> list:
+        buckets, bounds = word_buckets(part.column("text"))
+        return [lists(buckets.ravel(), 2 * np.diff(bounds))]
+
+    used = docs.select("doc_id", "text", "lang").where(F.octet_length("text") <= SAMPLE_BYTES).join(F.broadcast(chosen), "doc_id")
+    rows = add_columns(used, run, "buckets array<int>", drop=("text",)).limit(sample).toArrow().sort_by("doc_id")
+    texts = [b.reshape(-1, 2) for b in arrays(rows.column("buckets"))]
     target = np.array(rows.column("toxic").to_pylist(), np.float32)
     languages = rows.column("lang").to_pylist()
     last = np.arange(len(texts)) % 5 == 4
