@@ -21,15 +21,19 @@ from orderpulse.llm.batches import written
 from orderpulse.llm.vectors import codebook, distances, matrix, sample, usable
 
 NEIGHBOURS = 20
-#: Neighbours of a vector kept in the graph, rounds of descent, and vectors of a first block.
-DEGREE = 16
+#: Neighbours of a vector kept in the graph, members compared around it, and rounds of descent.
+DEGREE = 24
+AROUND = 32
 DESCENTS = 2
-BLOCK = 512
-CENTRES = 256
-#: Best vectors that a search keeps, and those it opens at a time.
-BEAM = 48
-OPENED = 12
-SEARCHES = 4
+#: The first graph: centres, those each vector belongs to, and vectors compared in one block.
+CENTRES = 128
+CELLS = 4
+BLOCK = 2048
+#: Best vectors that a search keeps, and how many of them it opens in each round.
+BEAM = 160
+OPENED = (1, 32, 64, 96, 128)
+#: Vectors whose scores one task computes together.
+SCORED = 512
 
 
 def best(rows: DataFrame, owner: str, score: str, count: int) -> DataFrame:
@@ -49,7 +53,7 @@ def first_graph(points: DataFrame) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                near = np.argsort(distances(matrix(batch.column("point")), centres), 1)[:, :2]
+                near = np.argsort(distances(matrix(batch.column("point")), centres), 1)[:, :CELLS]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near.tolist(), pa.list_(pa.int32()))],
                                                  ["vec_id", "point", "cells"])
 
@@ -79,7 +83,7 @@ def _top(ids: np.ndarray, rows: np.ndarray, least: np.ndarray) -> pd.DataFrame:
 
 def descend(graph: DataFrame, points: DataFrame) -> DataFrame:
     """One round: compare the neighbours of each vector, in both directions, with one another."""
-    both = best(graph.union(graph.select("vec_id", "node", "near")).distinct(), "node", "near", 2 * DEGREE)
+    both = best(graph.union(graph.select("vec_id", "node", "near")).distinct(), "node", "near", AROUND)
     reach = graph.groupBy("node").agg(F.min("near").alias("least"), F.count("*").alias("held"))
     least = F.when(F.col("held") < DEGREE, F.lit(-2.0)).otherwise(F.col("least")).cast("float").alias("least")
     members = points.join(reach, points["vec_id"] == reach["node"]).select("vec_id", "point", least)
@@ -110,21 +114,28 @@ def descend(graph: DataFrame, points: DataFrame) -> DataFrame:
 def search(queries: DataFrame, graph: DataFrame, vectors: DataFrame) -> DataFrame:
     """(query_id, vec_id, score): the best vectors found from each query's own place in ``graph``."""
     asked = queries.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            products = np.einsum("ij,ij->i", matrix(batch.column("query")), matrix(batch.column("embedding")))
-            yield pa.RecordBatch.from_arrays([batch.column("query_id"), batch.column("vec_id"), pa.array(products), pa.array([False] * len(products), pa.bool_())],
-                                             ["query_id", "vec_id", "score", "opened"])
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(-(-vectors.count() // SCORED) or 1)).alias("block")
+    dealt = vectors.select("vec_id", "embedding", block)
+
+    def score(wanted: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        held = held.sort_values("vec_id")
+        ids, found = held["vec_id"].to_numpy(), []
+        rows = np.stack(held["embedding"]).astype(np.float64) if len(held) else np.zeros((0, 1))
+        for query_id, query, asks in zip(wanted["query_id"], wanted["query"], wanted["asks"]):
+            at = np.searchsorted(ids, asks)
+            found.append(pd.DataFrame({"query_id": query_id, "vec_id": asks, "score": rows[at] @ np.asarray(query, np.float64), "opened": False}))
+        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": [], "opened": []})
 
     def scored(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(vectors, "vec_id").join(asked, "query_id").select("query_id", "vec_id", "query", "embedding")
-                .mapInArrow(score, "query_id bigint, vec_id bigint, score double, opened boolean"))
+        """Each query's vector goes once to every block that it asks of, not once per pair."""
+        wanted = pairs.groupBy("query_id", block).agg(F.collect_list("vec_id").alias("asks")).join(asked, "query_id")
+        return wanted.groupBy("block").cogroup(dealt.groupBy("block")).applyInPandas(
+            score, "query_id bigint, vec_id bigint, score double, opened boolean")
 
-    steps = graph.select(F.col("node").alias("from"), F.col("vec_id").alias("to"))
+    steps = written(graph.select("node", "vec_id").union(graph.select("vec_id", "node")).distinct().toDF("from", "to"), "steps")
     beam = written(scored(asked.select("query_id", F.col("query_id").alias("vec_id"))), "beam")
-    for _ in range(SEARCHES):
-        closed = best(beam.where("NOT opened"), "query_id", "score", OPENED).select("query_id", "vec_id")
+    for opened in OPENED:
+        closed = best(beam.where("NOT opened"), "query_id", "score", opened).select("query_id", "vec_id")
         seen = beam.select("query_id", "vec_id")
         fresh = (closed.join(steps, closed["vec_id"] == steps["from"]).select("query_id", F.col("to").alias("vec_id"))
                  .distinct().join(seen, ["query_id", "vec_id"], "left_anti"))

@@ -28,8 +28,8 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 HASH_BASE = 0x9E3779B97F4A7C15
 #: Words and pairs of pieces remembered at most by a Python worker.
-KEPT_WORDS = 500_000
-KEPT_PAIRS = 2_000_000
+KEPT_WORDS = 300_000
+KEPT_PAIRS = 1_000_000
 #: Ids from here on stand for single characters outside the vocabulary, until they become bytes.
 UNKNOWN = 1 << 22
 

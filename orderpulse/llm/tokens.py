@@ -15,7 +15,7 @@ WITH_SPACES = re.compile(f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
 #: White space beyond ASCII can join a run with what WITH_SPACES puts apart.
 OTHER_SPACE = re.compile(f"[^\\S{BLANK}]")
 #: Words remembered at most by a Python worker; beyond it, it starts anew.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 300_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
