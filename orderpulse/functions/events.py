@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderpulse.schemas import EVENT_SCHEMA
 
@@ -19,10 +20,12 @@ JSON_OPTIONS = {
     "timeZone": "UTC",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    # ISO-8601 date and time; fractions and the offset are optional.
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
 }
 
 # 8-4-4-4-12 hexadecimal digits, either case.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 def utf8_text(binary: Column) -> Column:
@@ -40,12 +43,18 @@ def message_key(key: Column) -> Column:
 
 
 def parse_event(payload: Column) -> Column:
-    """Parse a payload into the ten-field event struct.
+    """Parse a payload into the ten-field event struct, as an array of that one struct.
 
     A field is NULL when absent, JSON null or of the wrong JSON type; a payload that is
-    not a JSON object gives all-NULL fields.
+    not a JSON object gives a NULL struct. The payload is read as the first of two array
+    elements: text after the object breaks the array, so it does not go unnoticed.
     """
-    return F.from_json(payload, EVENT_SCHEMA, JSON_OPTIONS)
+    wrapped = F.from_json(_in_array(payload), T.ArrayType(EVENT_SCHEMA), JSON_OPTIONS)
+    return F.transform(F.array(wrapped), lambda x: F.when(F.size(x) == 2, F.get(x, F.lit(0))))
+
+
+def _in_array(payload: Column) -> Column:
+    return F.concat(F.lit("["), payload, F.lit(",null]"))
 
 
 def payload_keys(payload: Column) -> Column:
@@ -55,7 +64,8 @@ def payload_keys(payload: Column) -> Column:
 
 def is_json(payload: Column) -> Column:
     """True for any valid JSON document, object or not."""
-    return F.try_parse_json(payload).isNotNull()
+    parsed = F.from_json(_in_array(payload), T.ArrayType(T.StringType()), JSON_OPTIONS)
+    return F.coalesce(F.size(parsed) == 2, F.lit(False))
 
 
 def is_uuid(text: Column) -> Column:

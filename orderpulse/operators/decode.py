@@ -17,7 +17,7 @@ def _parsed_once(df: DataFrame, payload_col: str, keep: list[str]) -> DataFrame:
     """
     return df.select(
         *keep,
-        F.inline(F.array(parse_event(F.col(payload_col)))),
+        F.inline(parse_event(F.col(payload_col))),
     )
 
 

@@ -73,11 +73,6 @@ def distinct_positions(envelopes: DataFrame) -> DataFrame:
     return envelopes.distinct()
 
 
-def reads_per_position(envelopes: DataFrame) -> DataFrame:
-    """One envelope per position with the number of times it was read."""
-    return envelopes.groupBy(*envelopes.columns).agg(F.count(F.lit(1)).alias("reads"))
-
-
 def key_ranges(candidates: DataFrame) -> list:
     """Per topic partition of the candidates: lowest and highest offset and row count.
     One row per topic partition, so the list is bounded by the partition count."""

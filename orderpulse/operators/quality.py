@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.functions.events import is_json, is_uuid, is_valid_utf8, payload_keys
-from orderpulse.schemas import PAID_STATUS, REJECTS_COLUMNS, REQUIRED_FIELDS
+from orderpulse.schemas import PAID_STATUS, POSITION_COLUMNS, REJECTS_COLUMNS, REQUIRED_FIELDS
 
 
 def _any(conditions: list[Column]) -> Column:
@@ -76,8 +76,8 @@ def raw_reject_reason() -> Column:
             | ~is_valid_utf8(F.col("value")),
             F.lit("unparseable"),
         )
-        .when(keys.isNull() & is_json(F.col("payload")), F.lit("not_object"))
-        .when(keys.isNull(), F.lit("unparseable"))
+        .when(~is_json(F.col("payload")), F.lit("unparseable"))
+        .when(keys.isNull(), F.lit("not_object"))
         .when(missing, F.lit("missing_field"))
         .otherwise(F.lit("null_or_mistyped"))
     )
@@ -119,11 +119,11 @@ def reason_counts(rejects: DataFrame) -> DataFrame:
     return rejects.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("positions"))
 
 
-def constraint_audit(per_position: DataFrame) -> DataFrame:
+def constraint_audit(decoded: DataFrame) -> DataFrame:
     """Violations per constraint rule over distinct positions.
 
-    ``per_position`` is decoded with one row per position and its read count in
-    ``reads``. One pass: rule counts are summed per event id (the grouping that the
+    Only the position, the event id and a flag per rule are grouped, never the payload:
+    first per position, which counts its reads, then per event id (the grouping that the
     repeat rule needs, combined map-side, so a hot or null id costs nothing extra) and
     then over all ids.
     """
@@ -133,17 +133,19 @@ def constraint_audit(per_position: DataFrame) -> DataFrame:
         ("quantity_not_positive", F.col("quantity") <= 0),
         ("unit_price_negative", F.col("unit_price") < 0),
         ("line_total_negative", F.col("line_total") < 0),
-        ("position_repeated", F.col("reads") > 1),
     ]
-    per_event = per_position.groupBy(F.lower(F.col("event_id")).alias("_eid")).agg(
-        F.count(F.lit(1)).alias("_positions"),
-        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules],
+    flagged = decoded.select(*POSITION_COLUMNS, F.lower(F.col("event_id")).alias("_eid"),
+                             *[F.coalesce(cond, F.lit(False)).alias(name) for name, cond in rules])
+    per_position = flagged.groupBy(*flagged.columns).agg((F.count(F.lit(1)) > 1).alias("position_repeated"))
+    names = [name for name, _ in rules] + ["position_repeated"]
+    per_event = per_position.groupBy("_eid").agg(
+        F.count(F.lit(1)).alias("_positions"), *[F.count_if(F.col(name)).alias(name) for name in names]
     )
     repeated = F.when(F.col("_eid").isNotNull() & (F.col("_positions") > 1), F.col("_positions"))
     totals = per_event.agg(
-        *[F.sum(name).alias(name) for name, _ in rules],
+        *[F.sum(name).alias(name) for name in names],
         F.sum(repeated).alias("event_id_repeated"),
     )
-    names = [name for name, _ in rules[:-1]] + ["event_id_repeated", "position_repeated"]
+    names = names[:-1] + ["event_id_repeated", "position_repeated"]
     stack = ", ".join(f"'{name}', coalesce(cast(`{name}` as bigint), 0L)" for name in names)
     return totals.selectExpr(f"stack({len(names)}, {stack}) as (rule, violations)")

@@ -31,15 +31,14 @@ def decoded_per_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_envelopes(envelopes)
 
 
-def classified_per_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per position with its payload text and raw-ingest reject reason."""
-    envelopes = dedup.distinct_positions(DataFolder(data_dir).envelopes(spark))
+def classified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message with its payload text and raw-ingest reject reason; repeats kept."""
+    envelopes = DataFolder(data_dir).envelopes(spark)
     return quality.with_raw_reject_reason(decode_envelopes(envelopes, keep_payload=True))
 
 
 def decode_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message as a typed event row with position, broker time and key; repeats kept.
-    Every message as a typed event row with position, broker time and key; repeats kept."""
+    """Every message as a typed event row with position, broker time and key; repeats kept."""
     return decoded(spark, data_dir).select(*DECODED_COLUMNS)
 
 
@@ -79,7 +78,7 @@ def dedup_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine: each position raw ingest cannot store, with its payload text and first
     failing reason."""
-    return quality.reject_rows(classified_per_position(spark, data_dir))
+    return quality.reject_rows(classified(spark, data_dir))
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +88,7 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions violating each rule of the event tables, one row per rule."""
-    per_position = dedup.reads_per_position(DataFolder(data_dir).envelopes(spark))
-    return quality.constraint_audit(decode_envelopes(per_position, carry=("reads",)))
+    return quality.constraint_audit(decoded(spark, data_dir))
 
 
 def repeated_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,14 +104,12 @@ def repeated_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_total_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated events whose total differs from quantity times price, which no reader
     checks."""
-    valid = quality.valid_ingest_events(decoded_per_position(spark, data_dir))
-    return line_total_mismatches(valid)
+    return line_total_mismatches(quality.valid_ingest_events(decoded(spark, data_dir))).distinct()
 
 
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events that reached the topic more than the watermark delay after their event time.
-    Events that reached the topic more than the watermark delay after their event time."""
-    return lateness.late_arrivals(decoded_per_position(spark, data_dir))
+    """Events that reached the topic more than the watermark delay after their event time."""
+    return lateness.late_arrivals(decoded(spark, data_dir)).distinct()
 
 
 def watermark_dropped_events(spark: SparkSession, data_dir: str,
@@ -126,12 +122,11 @@ def watermark_dropped_events(spark: SparkSession, data_dir: str,
 
 
 def validated_reject_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows passing the validated filter that would break the validated table constraints.
-    Rows passing the validated filter that would break the validated table constraints."""
-    envelopes = dedup.distinct_positions(DataFolder(data_dir).envelopes(spark))
+    """Rows passing the validated filter that would break the validated table constraints."""
+    envelopes = DataFolder(data_dir).envelopes(spark)
     passed = quality.valid_ingest_events(decode_envelopes(envelopes, keep_payload=True))
-    classified = passed.withColumn("reject_reason", quality.validated_reject_reason())
-    return quality.reject_rows(classified).select(*REJECTS_COLUMNS)
+    judged = passed.withColumn("reject_reason", quality.validated_reject_reason())
+    return quality.reject_rows(judged).select(*REJECTS_COLUMNS)
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

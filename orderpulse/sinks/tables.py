@@ -6,6 +6,7 @@ table, so every write is one partition commit and replays overwrite their own ba
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,22 +95,25 @@ class EventTable:
         else:
             fresh = first_wins(slim, stored, stored.where(near))
         first_id = self._next_id(run, batch)
-        rows = fresh.withColumn("id", F.lit(first_id) + F.monotonically_increasing_id())
-        for name, value in stamps.items():
-            rows = rows.withColumn(name, value)
-        rows = rows.select(
-            *[F.col(f.name).cast(f.dataType) for f in self.schema.fields]
-        ).persist()
+        # The upper bits of this number are the partition, the lower ones count its rows.
+        placed = fresh.withColumn("_place", F.monotonically_increasing_id()).persist()
+        part = F.shiftright("_place", 33)
         try:
-            summary = rows.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("max_id")).first()
-            if summary["n"]:
-                self.rows.write(rows.coalesce(_files_for(summary["n"])), run, batch)
-                self.ids.write(
-                    self.spark.createDataFrame([(summary["max_id"],)], _ID_SCHEMA), run, batch
-                )
-            return int(summary["n"])
+            before, count = [], 0
+            for row in placed.groupBy(part.alias("part")).count().orderBy("part").collect():
+                before += [F.lit(row["part"]), F.lit(first_id + count)]
+                count += row["count"]
+            if count:
+                # Ids are taken before they are used, so a stop in between never lets them repeat.
+                self.ids.write(self.spark.createDataFrame([(first_id + count - 1,)], _ID_SCHEMA), run, batch)
+                rows = placed.withColumn("id", F.create_map(*before)[part] + F.col("_place").bitwiseAND((1 << 33) - 1))
+                for name, value in stamps.items():
+                    rows = rows.withColumn(name, value)
+                rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+                self.rows.write(rows.coalesce(_files_for(count)), run, batch)
+            return count
         finally:
-            rows.unpersist()
+            placed.unpersist()
 
 
 def raw_event_table(spark: SparkSession, root: str, base_path: str | None = None) -> EventTable:
@@ -221,6 +225,23 @@ class GroupOffsets:
         rows = self.read().where(F.col("group_id") == group).collect()
         return {(r["topic"], int(r["partition"])): int(r["committed_offset"]) for r in rows}
 
+    def starting(self, group: str, checkpoint: str) -> dict[tuple[str, int], int]:
+        """The offsets that a checkpoint's first start found committed.
+
+        They are stored next to the checkpoint and used on every restart from it: messages
+        that the stream has yet to deliver stay unread even if later ones were committed.
+        """
+        path = checkpoint.rstrip("/") + "_start"
+        schema = "topic string, partition int, committed_offset long"
+        try:
+            rows = self.spark.read.schema(schema).json(path).collect()
+            return {(r["topic"], r["partition"]): r["committed_offset"] for r in rows}
+        except AnalysisException:
+            found = self.committed(group)
+            rows = [(topic, partition, offset) for (topic, partition), offset in found.items()]
+            self.spark.createDataFrame(rows, schema).coalesce(1).write.json(path)
+            return found
+
     def commit(self, group: str, read_rows: DataFrame, run: int, batch: int) -> None:
         """Record, per partition, the offset after the last message read."""
         progress = read_rows.groupBy(
@@ -237,3 +258,33 @@ class GroupOffsets:
             run,
             batch,
         )
+
+
+class HeldProgress:
+    """Keeps a bounded run's progress back until all of its input has been read.
+
+    Files of a topic dump may hold a partition's offsets in any order, so an offset read
+    says nothing about earlier ones until the last file is done. Stands in for
+    :class:`GroupOffsets` where batches commit; one entry per topic partition.
+    """
+
+    def __init__(self, offsets: GroupOffsets):
+        self.offsets = offsets
+        self.read: dict[tuple[str, int], tuple] = {}
+        self.last: tuple | None = None
+
+    def commit(self, group: str, read_rows: DataFrame, run: int, batch: int) -> None:
+        rows = read_rows.groupBy("kafka_topic", "kafka_partition").agg(F.max("kafka_offset").alias("offset")).collect()
+        for r in rows:
+            key = (r["kafka_topic"], r["kafka_partition"])
+            self.read[key] = max(r["offset"], self.read.get(key, r["offset"]))
+        self.last = (group, run, batch)
+
+    def release(self) -> None:
+        """Commit what the finished run has read."""
+        if self.last:
+            group, run, batch = self.last
+            rows = self.offsets.spark.createDataFrame(
+                [(t, p, o) for (t, p), o in self.read.items()], "kafka_topic string, kafka_partition int, kafka_offset long"
+            )
+            self.offsets.commit(group, rows, run, batch)

@@ -34,6 +34,7 @@ from orderpulse.sinks.ledger import RunMarker
 from orderpulse.sinks.tables import (
     EventTable,
     GroupOffsets,
+    HeldProgress,
     OutcomeLog,
     RejectsTable,
     SalesTable,
@@ -206,7 +207,7 @@ def start_validated_ingest(envelopes: DataFrame, table: EventTable, rejects: Rej
 
 
 def ingest_raw_batch(envelopes: DataFrame, batch_id: int, run: int, table: EventTable,
-                     rejects: RejectsTable, offsets: GroupOffsets, group: str,
+                     rejects: RejectsTable, offsets: GroupOffsets | HeldProgress, group: str,
                      outcomes: OutcomeLog | None = None, on_invalid: str = "reject") -> int:
     """Decode one batch of messages, store the valid ones once, set the rest aside,
     then commit the group's offsets.
@@ -247,17 +248,19 @@ def start_raw_ingest(envelopes: DataFrame, table: EventTable, rejects: RejectsTa
                      offsets: GroupOffsets, checkpoint: str, group: str = DEFAULT_GROUP,
                      trigger: dict | None = None, ignore_committed: bool = False,
                      on_batch=None, outcomes: OutcomeLog | None = None,
-                     on_invalid: str = "reject") -> StreamingQuery:
+                     on_invalid: str = "reject",
+                     progress: HeldProgress | None = None) -> StreamingQuery:
     """Consumer-group ingest: resume from the group's committed offsets (earliest where
     none, or everywhere with ``ignore_committed``), store valid events once, set
-    invalid messages aside and commit progress after each write."""
+    invalid messages aside and commit progress after each write, or to ``progress``,
+    which the caller releases when a bounded run has read everything."""
     spark = envelopes.sparkSession
     run = RunMarker(spark, checkpoint).get_or_assign([table.rows, rejects.log, offsets.log])
-    committed = {} if ignore_committed else offsets.committed(group)
+    committed = {} if ignore_committed else offsets.starting(group, checkpoint)
     read = from_committed(envelopes, committed)
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        ingest_raw_batch(batch_df, batch_id, run, table, rejects, offsets, group, outcomes,
+        ingest_raw_batch(batch_df, batch_id, run, table, rejects, progress or offsets, group, outcomes,
                          on_invalid)
 
     sink = write if on_batch is None else (lambda df, bid: on_batch(df, bid, write))

@@ -49,9 +49,8 @@ def replay_in_slices(spark: SparkSession, envelopes: DataFrame, folder: str,
     width_us = width_seconds * 1_000_000
     slices = broker_time_slices(envelopes, width_seconds)
     for i, start in enumerate(slices):
-        in_slice = (F.unix_micros(F.col("timestamp")) >= F.lit(start)) & (
-            F.unix_micros(F.col("timestamp")) < F.lit(start + width_us)
-        )
+        first, after = F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(start + width_us))
+        in_slice = (F.col("timestamp") >= first) & (F.col("timestamp") < after)
         envelopes.where(in_slice).write.parquet(f"{folder}/slice={i:06d}")
         query = start_query(stream_topic_dump(spark, f"{folder}/*/*.parquet"), i)
         if query is not None:

@@ -14,7 +14,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 FIELDS = ["event_id", "order_id", "customer_id", "product_id", "quantity", "unit_price",
           "line_total", "status", "city", "event_time"]
 REQUIRED = [f for f in FIELDS if f != "city"]
-UUID = re.compile(r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$")
+UUID = re.compile(r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}")
 INT_RANGES = {
     "order_id": 2**63,
     "customer_id": 2**63,
@@ -127,7 +127,7 @@ def reject_reason(value: bytes | None) -> str | None:
     fields = decode_value(value)
     if any(fields[f] is None for f in REQUIRED):
         return "null_or_mistyped"
-    if not UUID.match(fields["event_id"]):
+    if not UUID.fullmatch(fields["event_id"]):
         return "bad_uuid"
     if fields["quantity"] <= 0 or fields["unit_price"] < 0 or fields["line_total"] < 0:
         return "check_failed"

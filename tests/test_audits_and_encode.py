@@ -46,7 +46,7 @@ def test_constraint_audit_matches_brute_force(spark, odd_dir):
         for name in brute_force.REQUIRED:
             counts[f"{name}_null"] += f[name] is None
         if f["event_id"] is not None:
-            counts["event_id_not_uuid"] += not brute_force.UUID.match(f["event_id"])
+            counts["event_id_not_uuid"] += not brute_force.UUID.fullmatch(f["event_id"])
             ids[f["event_id"].lower()] = ids.get(f["event_id"].lower(), 0) + 1
         counts["quantity_not_positive"] += f["quantity"] is not None and f["quantity"] <= 0
         counts["unit_price_negative"] += f["unit_price"] is not None and f["unit_price"] < 0

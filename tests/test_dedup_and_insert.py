@@ -213,7 +213,7 @@ def test_validated_ingest_stream_equals_sequential_insertion(spark, odd_dir):
                   and r["line_total"] is not None and r["line_total"] >= 0)
         complete = all(r[c] is not None for c in ["order_id", "customer_id", "product_id", "status",
                                                   "event_time"])
-        return passes and complete and bool(brute_force.UUID.match(r["event_id"]))
+        return passes and complete and bool(brute_force.UUID.fullmatch(r["event_id"]))
 
     expected = brute_force.first_wins(
         _decoded_rows(spark, odd_dir, accepted),
