@@ -39,7 +39,9 @@ def sample(vectors: DataFrame, count: int = SAMPLE_VECTORS) -> np.ndarray:
 
 
 def codebook(rows: np.ndarray, size: int, rounds: int = 10, seed: int = 1) -> np.ndarray:
-    """Centres of k-means over ``rows``; fewer than ``size`` if there are fewer rows."""
+    """Centres of k-means over ``rows``; fewer than ``size`` if there are fewer rows, and one at zero for none."""
+    if not len(rows):
+        return np.zeros((1, rows.shape[1]))
     random = np.random.default_rng(seed)
     centres = rows[random.permutation(len(rows))[:size]].copy()
     for _ in range(rounds):
