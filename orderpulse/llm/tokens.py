@@ -6,6 +6,7 @@ import json
 import os
 import re
 from functools import lru_cache
+from unicodedata import is_normalized
 
 from tokenizers import Tokenizer
 
@@ -14,6 +15,9 @@ BLANK = " \t\n\r\f\v"
 WITH_SPACES = re.compile(f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
 #: White space beyond ASCII can join a run with what WITH_SPACES puts apart.
 OTHER_SPACE = re.compile(f"[^\\S{BLANK}]")
+#: Byte-level vocabularies write each byte as a character: visible ones of Latin-1 as they are, the rest from U+0100 on.
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(
+    b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
 #: Words remembered at most by a Python worker; beyond it, it starts anew.
 KEPT_WORDS = 300_000
 
@@ -50,18 +54,17 @@ class WordIds(dict):
         self.drops_space = (steps == ["NFC", "Replace", "Lowercase"]
                             and [s["type"] for s in before.get("pretokenizers", [])] == ["Split", "ByteLevel"]
                             and before["pretokenizers"][0]["behavior"] == "Removed")
-        self.space = "Ġ" if self.keeps_space else ""
 
     def __missing__(self, word: str) -> bytes:
         stem = word[1:] if self.keeps_space and word[:1] == " " else word
-        if len(stem) > 1 and stem[-1] in ",." and stem[:-1].isalpha():
+        if len(stem) > 1 and stem[-1] in ",." and stem[:-1].lower().isalpha():
             ids = self[word[:-1]] + self[word[-1]]
-        elif not (stem.isascii() and stem.isalpha()):
+        elif not stem.isalpha() or "Σ" in stem or not is_normalized("NFC", stem):
             ids = self.encode_whole(word)
-        elif self.drops_space and not stem.islower():
+        elif self.drops_space and stem != stem.lower():
             ids = self[stem.lower()]
         else:
-            pieces = self.model.tokenize(self.space + stem if stem is not word else stem)
+            pieces = self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_CHARACTERS))
             ids = b"".join([p.id.to_bytes(4, "little") for p in pieces])
         self[word] = ids
         return ids
