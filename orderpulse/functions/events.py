@@ -42,14 +42,14 @@ def message_key(key: Column) -> Column:
     return F.nullif(utf8_text(key), F.lit(""))
 
 
-def parse_event(payload: Column) -> Column:
-    """Parse a payload into the ten-field event struct, as an array of that one struct.
+def parse_event(payload: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
+    """Parse a payload into the event struct, as an array of that one struct.
 
     A field is NULL when absent, JSON null or of the wrong JSON type; a payload that is
     not a JSON object gives a NULL struct. The payload is read as the first of two array
     elements: text after the object breaks the array, so it does not go unnoticed.
     """
-    wrapped = F.from_json(_in_array(payload), T.ArrayType(EVENT_SCHEMA), JSON_OPTIONS)
+    wrapped = F.from_json(_in_array(payload), T.ArrayType(schema), JSON_OPTIONS)
     return F.transform(F.array(wrapped), lambda x: F.when(F.size(x) == 2, F.get(x, F.lit(0))))
 
 

@@ -207,3 +207,25 @@ def outcome_counts(classified: DataFrame, stored: DataFrame) -> DataFrame:
         "stack(3, 'inserted', inserted, 'duplicate_skipped', storable - inserted, "
         "'invalid', invalid) as (outcome, rows)"
     ).select("outcome", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
+
+
+def position_conflicts(storable: DataFrame, stored: DataFrame) -> DataFrame:
+    """Events that can never be stored: rows of other events hold all of their positions.
+
+    ``storable`` are decoded rows that pass every rule of the table ``stored``. One row per
+    position of such an event, with the row that holds it (the lowest id if there are several).
+    """
+    candidates = storable.select(
+        *POSITION_COLUMNS, "kafka_timestamp", event_key(F.col("event_id")).alias("event_id"),
+        "order_id", "status", "line_total", "event_time",
+    )
+    holders = stored.groupBy(*POSITION_COLUMNS).agg(F.min_by(
+        F.struct(event_key(F.col("event_id")).alias("holder_event_id"), F.col("loaded_at").alias("holder_loaded_at")),
+        "id",
+    ).alias("_holder"))
+    stored_ids = stored.select(event_key(F.col("event_id")).alias("event_id"))
+    # Nearly every held position belongs to its own stored event, so few rows pass the id check.
+    held = candidates.join(holders, POSITION_COLUMNS).join(stored_ids, "event_id", "left_anti").distinct()
+    free = candidates.join(stored.select(*POSITION_COLUMNS), POSITION_COLUMNS, "left_anti").select("event_id")
+    lost = held.join(free, "event_id", "left_anti")
+    return lost.select(*candidates.columns, "_holder.*")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderpulse.operators import quality
 from orderpulse.operators.audits import latest_windows as newest
 from orderpulse.operators.decode import decode_payloads
+from orderpulse.operators.sales import hourly_city_sales as city_sales
 from orderpulse.operators.sales import minute_sales, orders_error, reconcile
 from orderpulse.plans.data import DataFolder
 from orderpulse.schemas import PAID_STATUS, SALES_TABLE_COLUMNS
@@ -126,3 +127,8 @@ def minute_sales_changelog(spark: SparkSession, data_dir: str,
         "spark_batch_id", "window_start", "window_end", "orders_count", "items_count",
         "revenue", "loaded_at",
     )
+
+
+def hourly_city_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid orders, items and revenue per hour and city from the stored validated events."""
+    return city_sales(stored_paid_events(DataFolder(data_dir).table(spark, "loaded_order_events")))

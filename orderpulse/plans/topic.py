@@ -148,3 +148,11 @@ def insertable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, positions and key skew per topic partition."""
     return load_of(DataFolder(data_dir).envelopes(spark))
+
+
+def position_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid events that validated ingest can never store, because stored rows of other
+    events, as from an earlier life of the topic, hold their positions."""
+    valid = quality.valid_ingest_events(decoded(spark, data_dir))
+    storable = valid.where(quality.validated_reject_reason().isNull())
+    return dedup.position_conflicts(storable, DataFolder(data_dir).table(spark, "loaded_order_events"))

@@ -27,12 +27,16 @@ BASE_RUN = -1
 
 
 class BatchLog:
-    """The batch-partitioned part of a table, under ``root``."""
+    """The batch-partitioned part of a table, under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    ``divided_by`` names columns that divide its files before run and batch do.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, divided_by: tuple[str, ...] = ()):
         self.spark = spark
         self.root = root
         self.schema = schema
+        self.folders = [*divided_by, RUN, BATCH]
         self.stored_schema = T.StructType([
             *schema.fields,
             T.StructField(RUN, T.LongType()),
@@ -46,7 +50,7 @@ class BatchLog:
         (
             self.spark.createDataFrame([], self.stored_schema)
             .write.mode("append")
-            .partitionBy(RUN, BATCH)
+            .partitionBy(*self.folders)
             .parquet(self.root)
         )
         return self
@@ -59,6 +63,10 @@ class BatchLog:
         """All rows but those of one batch, as the table stood before that batch."""
         return self.read().where(~((F.col(RUN) == run) & (F.col(BATCH) == batch)))
 
+    def read_batch(self, run: int, batch: int) -> DataFrame:
+        """The rows of one batch."""
+        return self.read().where((F.col(RUN) == run) & (F.col(BATCH) == batch))
+
     def write(self, rows: DataFrame, run: int, batch: int) -> None:
         """Replace the partition of (run, batch) with ``rows``; other batches stay.
 
@@ -71,7 +79,7 @@ class BatchLog:
             .withColumn(BATCH, F.lit(batch).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(RUN, BATCH)
+            .partitionBy(*self.folders)
             .parquet(self.root)
         )
 

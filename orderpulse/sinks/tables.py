@@ -280,11 +280,13 @@ class HeldProgress:
             self.read[key] = max(r["offset"], self.read.get(key, r["offset"]))
         self.last = (group, run, batch)
 
-    def release(self) -> None:
-        """Commit what the finished run has read."""
+    def release(self, unread: dict[tuple[str, int], int] | None = None) -> None:
+        """Commit what the finished run has read, but nothing past the lowest ``unread``
+        offset of a partition, where the run stopped early."""
         if self.last:
             group, run, batch = self.last
+            unread = unread or {}
             rows = self.offsets.spark.createDataFrame(
-                [(t, p, o) for (t, p), o in self.read.items()], "kafka_topic string, kafka_partition int, kafka_offset long"
+                [(t, p, min(o, unread.get((t, p), o + 1) - 1)) for (t, p), o in self.read.items()], "kafka_topic string, kafka_partition int, kafka_offset long"
             )
             self.offsets.commit(group, rows, run, batch)

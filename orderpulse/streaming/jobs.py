@@ -30,7 +30,9 @@ from orderpulse.schemas import (
     SALES_TRIGGER,
     WATERMARK_DELAY,
 )
+from orderpulse.sinks.archive import TopicArchive
 from orderpulse.sinks.ledger import RunMarker
+from orderpulse.sinks.orders import OrderTable
 from orderpulse.sinks.tables import (
     EventTable,
     GroupOffsets,
@@ -270,3 +272,40 @@ def start_raw_ingest(envelopes: DataFrame, table: EventTable, rejects: RejectsTa
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, trigger, INGEST_TRIGGER).start()
+
+
+def _start_writer(envelopes: DataFrame, write, checkpoint: str, trigger: dict | None, on_batch) -> StreamingQuery:
+    sink = write if on_batch is None else (lambda df, bid: on_batch(df, bid, write))
+    writer = (
+        _counted(envelopes).writeStream.outputMode("append")
+        .foreachBatch(sink)
+        .option("checkpointLocation", checkpoint)
+    )
+    return _trigger(writer, trigger, INGEST_TRIGGER).start()
+
+
+def start_topic_archive(envelopes: DataFrame, archive: TopicArchive, checkpoint: str,
+                        trigger: dict | None = None, on_batch=None) -> StreamingQuery:
+    """Copy every message into the archive, once per position and unchanged."""
+    run = RunMarker(envelopes.sparkSession, checkpoint).get_or_assign([archive.log])
+
+    def write(batch_df: DataFrame, batch_id: int) -> None:
+        archive.add(batch_df, run, batch_id)
+
+    return _start_writer(envelopes, write, checkpoint, trigger, on_batch)
+
+
+def start_order_status(envelopes: DataFrame, events: EventTable, rejects: RejectsTable, orders: OrderTable,
+                       checkpoint: str, trigger: dict | None = None, on_batch=None) -> StreamingQuery:
+    """Keep one row per order current.
+
+    Each batch goes through validated ingest into ``events`` first, which lets every event
+    through once; the orders of the events it added are then brought up to date.
+    """
+    run = RunMarker(envelopes.sparkSession, checkpoint).get_or_assign([events.rows, rejects.log, orders.changes])
+
+    def write(batch_df: DataFrame, batch_id: int) -> None:
+        if ingest_validated_batch(batch_df, batch_id, run, events, rejects):
+            orders.add_events(events.rows.read_batch(run, batch_id), run, batch_id)
+
+    return _start_writer(envelopes, write, checkpoint, trigger, on_batch)

@@ -27,6 +27,10 @@ JOBS = {
     "partition_load": topic.partition_load,
     "ingest_outcomes": ingest.ingest_outcomes,
     "raw_ingest_rejects": ingest.raw_ingest_rejects,
+    "order_status_stream": ingest.order_status,
+    "topic_archive": ingest.archive_topic,
+    "position_conflicts": topic.position_conflicts,
+    "hourly_city_sales": sales.hourly_city_sales,
     "minute_sales_batch": sales.minute_sales_batch,
     "mart_reconciliation": sales.mart_reconciliation,
     "latest_windows": sales.latest_windows,
