@@ -73,8 +73,9 @@ def components(links: DataFrame) -> DataFrame:
 
     Each round hands every node the smallest label among its neighbours and then the label of
     that label, so long chains shorten quickly. Labels only fall; their sum tells when to stop.
+    A link may be given many times, as when its nodes meet under several keys; it is kept once.
     """
-    both = written(links.select("a", "b").union(links.select("b", "a")), "links")
+    both = written(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
     labels = written(both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("component")), "labels")
     total = None
     while total != (total := labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]):
