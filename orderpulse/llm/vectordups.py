@@ -1,11 +1,11 @@
-"""Near-duplicate vectors by cosine, found through an inverted multi-index.
-
-Two codebooks, one per half of the vectors, span a product grid of cells. Every vector lives
-in its nearest cell and visits further cells in order of distance; how many is measured on a
-sample, whose true links are known, so that the wanted recall is reached. A visitor is
-verified against all residents of a cell by exact cosines. Cells with many residents or
-visitors are worked through in blocks, and a block returns counts and a spanning set of
-links, never all its pairs.
+"""Near-duplicate vectors by cosine, found through cells that bound where a partner can be.
+
+Every vector lives in the cell of its nearest centre. A partner is so close that it can live
+only in cells whose border is within reach, and a vector visits all of these; of two cells,
+the vectors of one visit the other, so that each pair meets once and none is missed. A
+visitor is verified against all residents of a cell by exact cosines. Cells are worked
+through in blocks, and a block returns counts and a spanning set of links, never all its
+pairs.
 """
 
 from __future__ import annotations
@@ -23,48 +23,44 @@ from orderpulse.llm.groups import components, stars
 from orderpulse.llm.vectors import codebook, distances, matrix, sample, unit, usable
 
 MIN_COSINE = 0.95
-#: Share of the sample's links that visits must find.
-RECALL = 1.0
-CENTRES = 32
-#: Cells that a vector visits at least and at most.
-LEAST_CELLS = 8
-MOST_CELLS = 256
-#: Residents or visitors of a cell compared in one block.
-BLOCK = 2048
+#: Cells, and blocks of a table's size, at least; more where a block would hold over so many numbers.
+CELLS = 8
+BLOCK_NUMBERS = 1 << 21
+#: Rows of a block at least, and cosines computed at once.
+LEAST_BLOCK = 1024
+COSINES = 1 << 22
 
 
-def nearest_cells(rows: np.ndarray, books: tuple[np.ndarray, np.ndarray], count: int) -> np.ndarray:
-    """The ``count`` nearest cells of each row, nearest first, by walking both halves' sorted distances together.
+def cells_in_reach(rows: np.ndarray, centres: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each unit vector's own cell, and for every cell whether a vector at a cosine of ``least`` or more can live there.
 
-    The cell at places p and q of the two orders has (p + 1)(q + 1) - 1 cells before it, so
-    only places with a product up to ``count`` can be among the first.
+    Whoever lives in another cell is beyond the plane halfway between the two centres, so the
+    distance to that plane must not exceed that of two vectors at the least cosine.
     """
-    half = rows.shape[1] // 2
-    far = [distances(part, book) for part, book in zip((rows[:, :half], rows[:, half:]), books)]
-    order = [np.argsort(d, 1, kind="stable") for d in far]
-    far = [np.take_along_axis(d, o, 1) for d, o in zip(far, order)]
-    p, q = np.nonzero(np.outer(np.arange(len(books[0])) + 1, np.arange(len(books[1])) + 1) <= count)
-    cells = order[0][:, p] * len(books[1]) + order[1][:, q]
-    best = np.argsort(far[0][:, p] + far[1][:, q], 1, kind="stable")[:, :count]
-    return np.take_along_axis(cells, best, 1)
-
-
-def cells_to_visit(rows: np.ndarray, books: tuple[np.ndarray, np.ndarray], least: float, recall: float) -> int:
-    """The fewest cells by which one vector of each linked pair in the sample finds the other's, up to ``recall``."""
-    most = min(MOST_CELLS, len(books[0]) * len(books[1]))
-    cells, ranks = nearest_cells(rows, books, most), []
-    for start in range(0, len(rows), BLOCK):
-        a, b = np.nonzero(rows[start:start + BLOCK] @ rows.T >= least)
-        a, b = (a + start)[a + start < b], b[a + start < b]
-        for i in range(0, len(a), 50_000):
-            x, y = a[i:i + 50_000], b[i:i + 50_000]
-            place = lambda u, v: np.where((hit := cells[u] == cells[v, :1]).any(1), hit.argmax(1), most - 1)
-            ranks.append(np.minimum(place(x, y), place(y, x)))
-    ranks = np.concatenate([np.zeros(1, int), *ranks])
-    return min(most, max(LEAST_CELLS, int(np.quantile(ranks, recall, method="higher")) + 1))
-
-
-def near_duplicate_vectors(vectors: DataFrame, least: float = MIN_COSINE, recall: float = RECALL) -> DataFrame:
+    far = distances(rows, centres)
+    own = far.argmin(1)
+    apart = np.sqrt(distances(centres, centres))[own]
+    border = np.where(apart > 1e-6, (far - far.min(1)[:, None]) / (2 * np.maximum(apart, 1e-6)), 0)
+    return own, border <= np.sqrt(max(0.0, 2 - 2 * least)) + 1e-6
+
+
+def linked(guests: np.ndarray, hosts: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (guest, host) of unit vectors at a cosine of ``least`` or more; single precision decides where it can."""
+    slack = guests.shape[1] * 2.0 ** -22
+    small, others = guests.astype(np.float32), hosts.astype(np.float32).T
+    step = max(1, COSINES // max(1, len(hosts)))
+    for start in range(0, len(guests), step):
+        near = small[start:start + step] @ others
+        x, y = np.nonzero(near >= np.float32(least - slack))
+        unsure = np.flatnonzero(near[x, y] < least + slack)
+        sure = np.ones(len(x), bool)
+        for i in range(0, len(unsure), 50_000):
+            at = unsure[i:i + 50_000]
+            sure[at] = np.einsum("ij,ij->i", guests[x[at] + start], hosts[y[at]]) >= least
+        yield x[sure] + start, y[sure]
+
+
+def near_duplicate_vectors(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
     """Per row ``n_links`` (others at a cosine of ``least`` or more), ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest ``vec_id`` that links lead to, and ``kept`` marks the row
@@ -74,23 +70,24 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = MIN_COSINE, recall
     """
     rows = vectors.select("vec_id", "embedding").where("vec_id IS NOT NULL")
     distinct = written(usable(rows).groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors")
-    known = unit(sample(distinct))
-    half = known.shape[1] // 2
-    books = codebook(known[:, :half], CENTRES), codebook(known[:, half:], CENTRES)
-    count = cells_to_visit(known, books, least, recall) if len(known) else 1
+    known, count = unit(sample(distinct)), distinct.count()
+    size = max(1, min(max(LEAST_BLOCK, -(-count // CELLS)), BLOCK_NUMBERS // known.shape[1]))
+    centres = codebook(known, max(CELLS, -(-count // size)))
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                cells = nearest_cells(unit(matrix(batch.column("embedding"))), books, count)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells.tolist(), pa.list_(pa.int32()))],
-                                                 ["embedding", "vec_id", "copies", "cells"])
-
-    placed = written(distinct.mapInArrow(visit, "embedding array<float>, vec_id bigint, copies bigint, cells array<int>"), "placed")
-    load = {r["cell"]: r for r in placed.select(F.posexplode("cells").alias("place", "cell")).groupBy("cell")
-            .agg(F.count("*").alias("visitors"), F.sum(F.expr("int(place = 0)")).alias("residents")).collect()}  # at most the grid
+            for start in range(0, batch.num_rows, LEAST_BLOCK):
+                part = batch.slice(start, LEAST_BLOCK)
+                own, near = cells_in_reach(unit(matrix(part.column("embedding"))), centres, least)
+                cells = [np.flatnonzero(row[:home + 1]).tolist() for home, row in zip(own, near)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(own, pa.int32()), pa.array(cells, pa.list_(pa.int32()))],
+                                                 ["embedding", "vec_id", "copies", "home", "cells"])
+
+    placed = written(distinct.mapInArrow(visit, "embedding array<float>, vec_id bigint, copies bigint, home int, cells array<int>"), "placed")
+    load = (placed.select("home", F.explode("cells").alias("cell")).groupBy("cell")
+            .agg(F.count("*").alias("visitors"), F.sum(F.expr("int(home = cell)")).alias("residents")).collect())  # one row per cell
     blocks = placed.sparkSession.createDataFrame(
-        [(c, -(-r["residents"] // BLOCK), -(-r["visitors"] // BLOCK)) for c, r in load.items() if r["residents"]],
+        [(r["cell"], -(-r["residents"] // size), -(-r["visitors"] // size)) for r in load if r["residents"]],
         "cell int, resident_blocks int, visitor_blocks int")
 
     def dealt(side: DataFrame, own: str, other: str, resident: bool) -> DataFrame:
@@ -99,25 +96,31 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = MIN_COSINE, recall
         return (side.join(F.broadcast(blocks), "cell").withColumn("own", block)
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
                 .select("cell", F.col("own" if resident else "other").alias("r"), F.col("other" if resident else "own").alias("v"),
-                        F.lit(resident).alias("resident"), "embedding", "vec_id", "copies", "cells"))
+                        F.lit(resident).alias("resident"), "embedding", "vec_id", "copies", "home"))
 
-    residents = dealt(placed.withColumn("cell", F.col("cells")[0]), "resident_blocks", "visitor_blocks", True)
+    residents = dealt(placed.withColumn("cell", F.col("home")), "resident_blocks", "visitor_blocks", True)
     visitors = dealt(placed.withColumn("cell", F.explode("cells")), "visitor_blocks", "resident_blocks", False)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         stays = group["resident"].to_numpy()
         every = unit(np.stack(group["embedding"]).astype(np.float64))
-        ids, copies, cells = group["vec_id"].to_numpy(), group["copies"].to_numpy(), np.stack(group["cells"])
+        ids, copies = group["vec_id"].to_numpy(), group["copies"].to_numpy()
+        away = group["home"].to_numpy() != group["cell"].to_numpy()
         guests, hosts = np.flatnonzero(~stays), np.flatnonzero(stays)
-        x, y = np.nonzero(every[guests] @ every[hosts].T >= least)
-        x, y = guests[x], hosts[y]
-        x, y = x[ids[x] != ids[y]], y[ids[x] != ids[y]]
-        unseen = ~(cells[y] == cells[x, :1]).any(1)  # the resident does not visit the visitor's own cell
-        links = np.bincount(x, copies[y], len(ids)) + np.bincount(y[unseen], copies[x[unseen]], len(ids))
-        a, b = stars(ids[x], ids[y])
-        some = np.flatnonzero(links)
-        return pd.DataFrame({"a": np.concatenate([ids[some], a]), "b": np.concatenate([ids[some], b]),
-                             "n": np.concatenate([links[some], np.zeros(len(a))]).astype(np.int64)})
+        links, label = np.zeros(len(ids)), np.arange(len(ids))
+        for x, y in linked(every[guests], every[hosts], least):
+            x, y = guests[x], hosts[y]
+            once = away[x] | (ids[x] < ids[y])  # residents of one cell visit each other
+            x, y = x[once], y[once]
+            links += np.bincount(x, copies[y], len(ids)) + np.bincount(y, copies[x], len(ids))
+            a, b = label[x], label[y]
+            top, leaf = stars(a[a != b], b[a != b])
+            joined = np.arange(len(ids))
+            joined[leaf] = top
+            label = joined[label]
+        some, leaf = np.flatnonzero(links), np.flatnonzero(label != np.arange(len(ids)))
+        return pd.DataFrame({"a": np.concatenate([ids[some], ids[label[leaf]]]), "b": np.concatenate([ids[some], ids[leaf]]),
+                             "n": np.concatenate([links[some], np.zeros(len(leaf))]).astype(np.int64)})
 
     found = written(residents.union(visitors).groupBy("cell", "r", "v").applyInPandas(compare, "a bigint, b bigint, n bigint"), "found")
     groups = components(found.where("a <> b"))

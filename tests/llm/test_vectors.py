@@ -42,6 +42,20 @@ def test_near_duplicate_vectors(vectors, rows):
     assert vectordups.near_duplicate_vectors(vectors.where("false")).count() == 0
 
 
+def test_few_links_in_a_large_table(spark):
+    """Rare pairs at barely the least cosine are found, however far apart their places are."""
+    random = np.random.default_rng(8)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    some = unit(random.normal(size=(30_000, 32)))
+    aside = random.normal(size=(200, 32))
+    aside = unit(aside - (aside * some[:200]).sum(1)[:, None] * some[:200])
+    found = np.concatenate([some, 0.951 * some[:200] + np.sqrt(1 - 0.951 ** 2) * aside]).astype(np.float32)
+    table = spark.createDataFrame(list(enumerate(found.tolist())), "vec_id long, embedding array<float>")
+    got = vectordups.near_duplicate_vectors(table).where("n_links > 0").collect()
+    want = {i: (1, i % 30_000) for i in [*range(200), *range(30_000, 30_200)]}
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == want
+
+
 def test_nearest_vectors(vectors, rows):
     ids, matrix = usable(rows)
     found = {}
