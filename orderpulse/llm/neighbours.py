@@ -2,9 +2,10 @@
 
 The graph starts from neighbours within small blocks of similar vectors. Each descent round
 joins every vector's neighbours, and the vectors whose neighbour it is, and compares them
-with one another: neighbours of neighbours are likely neighbours. Queries are vectors of the
-table, so their search starts at their own place in the graph and greedily opens the best
-vectors seen, until nothing better turns up.
+with one another: neighbours of neighbours are likely neighbours. Descent ends when hardly
+any edge of the graph changes. Queries are vectors of the table, so their search starts at
+their own place in the graph and greedily opens the best vectors seen, until all of these
+have been opened.
 """
 
 from __future__ import annotations
@@ -18,20 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.llm.batches import written
-from orderpulse.llm.vectors import codebook, distances, matrix, sample, usable
+from orderpulse.llm.vectors import SAMPLE_VECTORS, codebook, matrix, nearest_centres, sample, usable
 
 NEIGHBOURS = 20
-#: Neighbours of a vector kept in the graph, members compared around it, and rounds of descent.
+#: Neighbours of a vector kept in the graph, and members compared around it.
 DEGREE = 24
 AROUND = 32
-DESCENTS = 2
-#: The first graph: centres, those each vector belongs to, and vectors compared in one block.
+#: Descent ends with a round that changes at most this share of the edges.
+SETTLED = 0.001
+#: The first graph: centres at least, those each vector belongs to, and vectors compared in one block.
 CENTRES = 128
 CELLS = 4
 BLOCK = 2048
-#: Best vectors that a search keeps, and how many of them it opens in each round.
+#: Best vectors that a search keeps, and how many of them it opens at most in each round.
 BEAM = 160
-OPENED = (1, 32, 64, 96, 128)
+OPENED = 64
 #: Vectors whose scores one task computes together.
 SCORED = 512
 
@@ -46,14 +48,16 @@ def first_graph(points: DataFrame) -> DataFrame:
     """(node, vec_id, near): neighbours within blocks of vectors that share a nearest centre.
 
     ``point`` holds unit-length coordinates, so that the nearest have the largest products.
+    There are so many centres that the vectors of a usual one fill half a block.
     """
-    known = matrix(points.orderBy(F.xxhash64("vec_id")).limit(10_000).select("point").toArrow().column("point"))
-    centres = codebook(known, CENTRES)
+    count = max(CENTRES, -(-points.count() * CELLS * 2 // BLOCK))
+    known = sample(points.select("vec_id", F.col("point").alias("embedding")), max(SAMPLE_VECTORS, 4 * count))
+    centres = codebook(known, count)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                near = np.argsort(distances(matrix(batch.column("point")), centres), 1)[:, :CELLS]
+                near = nearest_centres(matrix(batch.column("point")), centres, CELLS)
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near.tolist(), pa.list_(pa.int32()))],
                                                  ["vec_id", "point", "cells"])
 
@@ -121,9 +125,10 @@ def search(queries: DataFrame, graph: DataFrame, vectors: DataFrame) -> DataFram
         held = held.sort_values("vec_id")
         ids, found = held["vec_id"].to_numpy(), []
         rows = np.stack(held["embedding"]).astype(np.float64) if len(held) else np.zeros((0, 1))
+        # Row by row, a pair's score never depends on what else is scored; only so does the search surely end.
         for query_id, query, asks in zip(wanted["query_id"], wanted["query"], wanted["asks"]):
             at = np.searchsorted(ids, asks)
-            found.append(pd.DataFrame({"query_id": query_id, "vec_id": asks, "score": rows[at] @ np.asarray(query, np.float64), "opened": False}))
+            found.append(pd.DataFrame({"query_id": query_id, "vec_id": asks, "score": (rows[at] * np.asarray(query, np.float64)).sum(1), "opened": False}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": [], "opened": []})
 
     def scored(pairs: DataFrame) -> DataFrame:
@@ -134,8 +139,8 @@ def search(queries: DataFrame, graph: DataFrame, vectors: DataFrame) -> DataFram
 
     steps = written(graph.select("node", "vec_id").union(graph.select("vec_id", "node")).distinct().toDF("from", "to"), "steps")
     beam = written(scored(asked.select("query_id", F.col("query_id").alias("vec_id"))), "beam")
-    for opened in OPENED:
-        closed = best(beam.where("NOT opened"), "query_id", "score", opened).select("query_id", "vec_id")
+    while not beam.where("NOT opened").isEmpty():
+        closed = best(beam.where("NOT opened"), "query_id", "score", OPENED).select("query_id", "vec_id")
         seen = beam.select("query_id", "vec_id")
         fresh = (closed.join(steps, closed["vec_id"] == steps["from"]).select("query_id", F.col("to").alias("vec_id"))
                  .distinct().join(seen, ["query_id", "vec_id"], "left_anti"))
@@ -164,9 +169,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) ->
     points = written(distinct.select("vec_id", F.concat(
         F.transform("embedding", lambda x: (x / longest).cast("float")),
         F.array(F.sqrt(F.greatest(F.lit(0.0), 1 - F.pow(length / longest, 2))).cast("float"))).alias("point")), "points")
-    graph = first_graph(points)
-    for _ in range(DESCENTS):
-        graph = descend(graph, points)
+    graph, settled = first_graph(points), False
+    while not settled:
+        before, graph = graph, descend(graph, points)
+        settled = graph.join(before, ["node", "vec_id"], "left_anti").count() <= SETTLED * graph.count()
 
     heads = firsts.where("copy = 1").select("embedding", F.col("vec_id").alias("head"))
     asking = rows.join(queries.select("vec_id").distinct(), "vec_id").join(heads, "embedding").select(F.col("vec_id").alias("query_id"), "head")

@@ -45,7 +45,7 @@ def codebook(rows: np.ndarray, size: int, rounds: int = 10, seed: int = 1) -> np
     random = np.random.default_rng(seed)
     centres = rows[random.permutation(len(rows))[:size]].copy()
     for _ in range(rounds):
-        nearest = distances(rows, centres).argmin(1)
+        nearest = nearest_centres(rows, centres, 1)[:, 0]
         order = np.argsort(nearest, kind="stable")
         filled, starts = np.unique(nearest[order], return_index=True)
         if len(filled):
@@ -53,6 +53,13 @@ def codebook(rows: np.ndarray, size: int, rounds: int = 10, seed: int = 1) -> np
     return centres
 
 
+def nearest_centres(rows: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` nearest centres of every row, nearest first; distances of a few rows are held at a time."""
+    found = [np.argsort(distances(rows[i:i + 1024], centres), 1, kind="stable")[:, :count] if count > 1 else
+             distances(rows[i:i + 1024], centres).argmin(1)[:, None] for i in range(0, len(rows), 1024)]
+    return np.concatenate([np.zeros((0, min(count, len(centres))), np.int64), *found])
+
+
 def distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances of every row from every centre."""
     return np.maximum(0, (rows ** 2).sum(1)[:, None] - 2 * rows @ centres.T + (centres ** 2).sum(1))

@@ -72,3 +72,11 @@ def test_nearest_vectors(vectors, rows):
     assert set(found) == set(ids[ids % 5 == 0].tolist())
     assert np.mean(shared) >= 0.9
     assert neighbours.nearest(vectors.where("false"), vectors, 10).count() == 0
+
+
+def test_search_follows_a_long_way(spark):
+    """The best vector is six steps from the query, and each step brings a better one."""
+    vectors = spark.createDataFrame([(i, [1.0 + i, 1.0]) for i in range(7)], "vec_id long, embedding array<float>")
+    graph = spark.createDataFrame([(i, i + 1) for i in range(6)], "node long, vec_id long")
+    found = neighbours.search(vectors.where("vec_id = 0"), graph, vectors).collect()
+    assert {r["vec_id"]: r["score"] for r in found} == {i: 2.0 + i for i in range(7)}
