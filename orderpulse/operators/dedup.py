@@ -128,27 +128,19 @@ def stored_keys_near(candidates: DataFrame, stored: DataFrame,
     return stored_positions, stored_ids
 
 
-def first_wins(candidates: DataFrame, stored: DataFrame,
-               stored_positions: DataFrame | None = None,
-               stored_ids: DataFrame | None = None) -> DataFrame:
-    """Rows that first-wins insertion adds to ``stored`` from ``candidates``.
+def first_wins(candidates: DataFrame, stored_positions: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """Rows that first-wins insertion adds to a table from ``candidates``.
 
     ``candidates`` are decoded rows with ``event_id``, the three position columns and
-    ``kafka_timestamp``; ``stored`` needs ``event_id`` and the position columns only, so
-    just those are read from the table. ``stored_positions`` may narrow the stored rows
-    used for the position check (see :func:`offset_ranges`), and ``stored_ids`` (one
-    ``_eid`` column) those for the id check (see :func:`stored_keys_near`). Output rows
-    keep the candidates' columns, with the event id in lower case; none collides with
-    ``stored`` or with another on either key.
+    ``kafka_timestamp``. ``stored_positions`` holds the table's position columns and
+    ``stored_ids`` its lower-case event ids (``_eid``); keys that no candidate has may be left
+    out (see :func:`offset_ranges` and :func:`stored_keys_near`). Output rows keep the
+    candidates' columns, with the event id in lower case; none collides with a stored row or
+    with another on either key.
     """
     columns = candidates.columns
-    stored_positions = (stored if stored_positions is None else stored_positions).select(
-        *POSITION_COLUMNS
-    )
-    if stored_ids is None:
-        stored_ids = stored.select(event_key(F.col("event_id")).alias(EVENT_KEY))
     unblocked = candidates.withColumn(EVENT_KEY, event_key(F.col("event_id"))).join(
-        stored_positions, POSITION_COLUMNS, "left_anti"
+        stored_positions.select(*POSITION_COLUMNS), POSITION_COLUMNS, "left_anti"
     )
     # Taking the first arrival before the id check gives the same rows (a stored id
     # removes its whole group either way), but combines a hot id map-side and leaves
@@ -161,6 +153,11 @@ def first_wins(candidates: DataFrame, stored: DataFrame,
     return first.select("_row.*").withColumn("event_id", event_key(F.col("event_id")))
 
 
+def insertable_rows(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """:func:`first_wins` against the rows of a whole table, of which only the keys are read."""
+    return first_wins(candidates, stored, stored.select(event_key(F.col("event_id")).alias(EVENT_KEY)))
+
+
 def outcome_counts(classified: DataFrame, stored: DataFrame) -> DataFrame:
     """Messages per ingest outcome (``inserted``, ``duplicate_skipped``, ``invalid``)
     for messages read one at a time in arrival order, in one pass over them.

@@ -141,7 +141,7 @@ def insertable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = quality.with_raw_reject_reason(
         decode_envelopes(folder.envelopes(spark), keep_payload=True)
     ).where(F.col("reject_reason").isNull()).select(*DECODED_COLUMNS)
-    added = dedup.first_wins(valid, folder.table(spark, "received_order_events"))
+    added = dedup.insertable_rows(valid, folder.table(spark, "received_order_events"))
     return added.select(*EVENT_FIELDS, *POSITION_COLUMNS)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderpulse.operators.dedup import first_wins
+from orderpulse.operators.dedup import insertable_rows
 from orderpulse.schemas import (
     POSITION_COLUMNS,
     RAW_TABLE_SCHEMA,
@@ -213,7 +213,7 @@ class JdbcEventTable:
         stored = self.read().select("event_id", *POSITION_COLUMNS)
         needed = set(self.schema.fieldNames()) | {"kafka_timestamp"}
         slim = candidates.select(*[c for c in candidates.columns if c in needed])
-        rows = first_wins(slim, stored)
+        rows = insertable_rows(slim, stored)
         for name, value in stamps.items():
             rows = rows.withColumn(name, value)
         columns = [f.name for f in self.schema.fields if f.name != "id"]

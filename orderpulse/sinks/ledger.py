@@ -128,11 +128,15 @@ def with_base(spark: SparkSession, base_path: str | None, log: BatchLog) -> Data
     return base.unionByName(logged)
 
 
-def latest_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
-    """The last written row per key in (run, batch) order."""
-    values = [c for c in rows.columns if c not in (RUN, BATCH)]
+def latest_versions(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The last written row per key in (run, batch) order, with its run and batch."""
     return (
         rows.groupBy(*key)
-        .agg(F.max_by(F.struct(*values), F.struct(F.col(RUN), F.col(BATCH))).alias("_row"))
+        .agg(F.max_by(F.struct(*rows.columns), F.struct(F.col(RUN), F.col(BATCH))).alias("_row"))
         .select("_row.*")
     )
+
+
+def latest_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The last written row per key in (run, batch) order."""
+    return latest_versions(rows, key).drop(RUN, BATCH)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderpulse.schemas import PAID_STATUS, POSITION_COLUMNS, VALIDATED_TABLE_SCHEMA
-from orderpulse.sinks.ledger import BatchLog, latest_per_key
+from orderpulse.sinks.ledger import latest_per_key, latest_versions
+from orderpulse.sinks.merged import MergedLog
 
 # The latest event of an order: compared by event time, then by arrival.
 LATEST_SCHEMA = T.StructType([
@@ -49,7 +50,7 @@ class OrderTable:
     """Current state per order: the latest version that any batch wrote."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.changes = BatchLog(spark, root, ORDER_SCHEMA).ensure()
+        self.changes = MergedLog(spark, root, ORDER_SCHEMA, shrink=lambda rows: latest_versions(rows, ["order_id"])).ensure()
 
     def add_events(self, events: DataFrame, run: int, batch: int) -> None:
         """Bring the orders of new ``events`` up to date; a replayed batch rewrites its own versions."""

@@ -1,7 +1,8 @@
 """The stored tables: event tables, the sales table, rejects and group offsets.
 
-Each is a :class:`~orderpulse.sinks.ledger.BatchLog` over an optional read-only base
-table, so every write is one partition commit and replays overwrite their own batch.
+Each is a :class:`~orderpulse.sinks.merged.MergedLog` over an optional read-only base
+table, so every write is one partition commit, replays overwrite their own batch, and
+older batches are merged as the table grows.
 """
 
 from __future__ import annotations
@@ -11,10 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderpulse.operators.dedup import first_wins, key_ranges, offset_ranges, stored_keys_near
+from orderpulse.functions.events import event_key
+from orderpulse.operators.dedup import EVENT_KEY, first_wins, key_ranges, offset_ranges, stored_keys_near
 from orderpulse.operators.sales import flatten_window
 from orderpulse.schemas import (
     OFFSETS_SCHEMA,
+    POSITION_COLUMNS,
     RAW_TABLE_SCHEMA,
     REJECTS_SCHEMA,
     SALES_FIGURES,
@@ -23,8 +26,10 @@ from orderpulse.schemas import (
     VALIDATED_TABLE_SCHEMA,
     WINDOW_KEY,
 )
-from orderpulse.sinks.ledger import RUN, BatchLog, latest_per_key, with_base
+from orderpulse.sinks.ledger import RUN, latest_per_key, latest_versions, with_base
+from orderpulse.sinks.merged import KEY, PLACE, MergedLog
 
+OFFSETS_KEY = ["group_id", "topic", "partition"]
 _ID_SCHEMA = T.StructType([T.StructField("max_id", T.LongType())])
 # Largest batch whose keys are broadcast to probe the stored table without shuffling
 # it; larger batches (a big backfill) use shuffled anti-joins instead.
@@ -34,6 +39,24 @@ BROADCAST_BATCH_KEYS = 2_000_000
 ROWS_PER_FILE = 1_000_000
 
 
+# Offsets of so many neighbouring messages have their keys in one place.
+OFFSET_BLOCK = 4096
+
+
+def _id_key() -> list[Column]:
+    return [event_key(F.col("event_id")).alias(KEY), F.hash(event_key(F.col("event_id"))).alias(PLACE)]
+
+
+def _position_key() -> list[Column]:
+    block = F.floor(F.col("kafka_offset") / OFFSET_BLOCK)
+    return [F.concat_ws("/", *POSITION_COLUMNS).alias(KEY), F.hash("kafka_topic", "kafka_partition", block).alias(PLACE)]
+
+
+def taken_keys(rows: DataFrame) -> DataFrame:
+    """The event ids and the source positions that stored rows hold, as keys of one list."""
+    return rows.select(*_id_key()).unionByName(rows.select(*_position_key())).where(F.col(KEY).isNotNull())
+
+
 def _files_for(rows: int) -> int:
     return max(1, -(-rows // ROWS_PER_FILE))
 
@@ -42,9 +65,10 @@ class EventTable:
     """An append-only event table, unique by event id and by source position.
 
     New rows only enter through :meth:`insert_if_absent`, which skips any row that
-    collides with a stored row or an earlier row on either key. Surrogate ids come from
-    a small id log (the highest id of each batch), so allocating them never scans the
-    table.
+    collides with a stored row or an earlier row on either key. A batch reads the keys of
+    recent batches and, of all older rows, only the key files that its own keys fall into.
+    Surrogate ids come from a small id log (the highest id of each batch), so allocating
+    them never scans the table.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
@@ -52,20 +76,35 @@ class EventTable:
         self.spark = spark
         self.schema = schema
         self.base_path = base_path
-        self.rows = BatchLog(spark, f"{root}/rows", schema).ensure()
-        self.ids = BatchLog(spark, f"{root}/ids", _ID_SCHEMA).ensure()
+        self.rows = MergedLog(spark, f"{root}/rows", schema, order=POSITION_COLUMNS, keys=taken_keys, before=self._base).ensure()
+        self.ids = MergedLog(spark, f"{root}/ids", _ID_SCHEMA, shrink=lambda ids: ids.orderBy(F.desc("max_id")).limit(1)).ensure()
         self._base_max_id: int | None = None
 
     def read(self) -> DataFrame:
         return with_base(self.spark, self.base_path, self.rows).drop(RUN, "batch")
 
+    def _base(self) -> DataFrame | None:
+        if self.base_path is None:
+            return None
+        return self.spark.read.parquet(self.base_path).select(*self.schema.fieldNames())
+
     def stored_before(self, run: int, batch: int) -> DataFrame:
         """The table as it stood before batch (run, batch) was written."""
         logged = self.rows.read_excluding(run, batch).drop(RUN, "batch")
-        if self.base_path is None:
-            return logged
-        base = self.spark.read.parquet(self.base_path).select(*self.schema.fieldNames())
-        return base.unionByName(logged)
+        base = self._base()
+        return logged if base is None else base.unionByName(logged)
+
+    def _keys_near(self, slim: DataFrame, run: int, batch: int, near: Column) -> tuple[DataFrame, DataFrame]:
+        """The stored positions and event ids that collide with a batch of bounded size."""
+        recent = self.rows.open_excluding(run, batch).drop(RUN, "batch")
+        base = None if self.rows.segments else self._base()  # segments list the keys of the base
+        recent = (recent if base is None else base.unionByName(recent)).where(F.col("event_id").isNotNull())
+        positions, ids = stored_keys_near(slim, recent, near)
+        if self.rows.segments:
+            wanted = slim.select(*POSITION_COLUMNS, *_position_key()).distinct()
+            positions = positions.unionByName(self.rows.merged_keys(wanted).select(*POSITION_COLUMNS))
+            ids = ids.unionByName(self.rows.merged_keys(slim.select(*_id_key()).distinct()).select(F.col(KEY).alias(EVENT_KEY)))
+        return positions, ids
 
     def _next_id(self, run: int, batch: int) -> int:
         if self._base_max_id is None:
@@ -86,14 +125,14 @@ class EventTable:
         """
         needed = set(self.schema.fieldNames()) | {"kafka_timestamp"}
         slim = candidates.select(*[c for c in candidates.columns if c in needed])
-        stored = self.stored_before(run, batch).where(F.col("event_id").isNotNull())
+        self.rows.merge_before(run, batch)
         ranges = key_ranges(slim) if ranges is None else ranges
         near = offset_ranges(slim, ranges)
         if sum(r["rows"] for r in ranges) <= BROADCAST_BATCH_KEYS:
-            near_positions, near_ids = stored_keys_near(slim, stored, near)
-            fresh = first_wins(slim, stored, near_positions, near_ids)
+            fresh = first_wins(slim, *self._keys_near(slim, run, batch, near))
         else:
-            fresh = first_wins(slim, stored, stored.where(near))
+            stored = self.stored_before(run, batch).where(F.col("event_id").isNotNull())
+            fresh = first_wins(slim, stored.where(near), stored.select(event_key(F.col("event_id")).alias(EVENT_KEY)))
         first_id = self._next_id(run, batch)
         # The upper bits of this number are the partition, the lower ones count its rows.
         placed = fresh.withColumn("_place", F.monotonically_increasing_id()).persist()
@@ -136,7 +175,7 @@ class SalesTable:
     def __init__(self, spark: SparkSession, root: str, base_path: str | None = None):
         self.spark = spark
         self.base_path = base_path
-        self.changes = BatchLog(spark, f"{root}/changes", SALES_TABLE_SCHEMA).ensure()
+        self.changes = MergedLog(spark, f"{root}/changes", SALES_TABLE_SCHEMA).ensure()
 
     def read(self) -> DataFrame:
         rows = with_base(self.spark, self.base_path, self.changes)
@@ -176,7 +215,7 @@ class RejectsTable:
     """Messages set aside, with position, payload text and the first failed rule."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.log = BatchLog(spark, root, REJECTS_SCHEMA).ensure()
+        self.log = MergedLog(spark, root, REJECTS_SCHEMA).ensure()
 
     def write(self, rejects: DataFrame, run: int, batch: int) -> None:
         self.log.write(rejects, run, batch)
@@ -197,7 +236,7 @@ class OutcomeLog:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.log = BatchLog(spark, root, _OUTCOME_SCHEMA).ensure()
+        self.log = MergedLog(spark, root, _OUTCOME_SCHEMA).ensure()
 
     def write(self, counts: dict[str, int], run: int, batch: int) -> None:
         rows = self.spark.createDataFrame(sorted(counts.items()), _OUTCOME_SCHEMA)
@@ -213,11 +252,11 @@ class GroupOffsets:
     def __init__(self, spark: SparkSession, root: str, base_path: str | None = None):
         self.spark = spark
         self.base_path = base_path
-        self.log = BatchLog(spark, root, OFFSETS_SCHEMA).ensure()
+        self.log = MergedLog(spark, root, OFFSETS_SCHEMA, shrink=lambda rows: latest_versions(rows, OFFSETS_KEY)).ensure()
 
     def read(self) -> DataFrame:
         rows = with_base(self.spark, self.base_path, self.log)
-        return latest_per_key(rows, ["group_id", "topic", "partition"])
+        return latest_per_key(rows, OFFSETS_KEY)
 
     def committed(self, group: str) -> dict[tuple[str, int], int]:
         """Committed offsets of one group. The result has one entry per topic

@@ -21,7 +21,7 @@ def _rows(spark, rows, schema):
 
 
 def _added(spark, candidates, stored):
-    got = dedup.first_wins(
+    got = dedup.insertable_rows(
         _rows(spark, candidates, CANDIDATE_SCHEMA), _rows(spark, stored, STORED_SCHEMA)
     ).collect()
     return sorted((r["event_id"], r["kafka_partition"], r["kafka_offset"]) for r in got)
