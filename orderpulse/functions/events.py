@@ -20,8 +20,8 @@ JSON_OPTIONS = {
     "timeZone": "UTC",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    # ISO-8601 date and time; fractions and the offset are optional.
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
+    # ISO-8601 date and time; seconds, fractions and the offset (+03:00, +0300, +03 or Z) are optional.
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS][XXX][XX][X]",
 }
 
 # 8-4-4-4-12 hexadecimal digits, either case.
@@ -50,13 +50,19 @@ def parse_event(payload: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
     elements: text after the object breaks the array, so it does not go unnoticed.
     """
     wrapped = F.from_json(_in_array(payload), T.ArrayType(schema), JSON_OPTIONS)
-    return F.transform(F.array(wrapped), lambda x: F.when(F.size(x) == 2, F.get(x, F.lit(0))))
+    return F.transform(F.array(wrapped), lambda x: F.when((F.size(x) == 2) & _closes_nothing(payload), F.get(x, F.lit(0))))
 
 
 def _in_array(payload: Column) -> Column:
     return F.concat(F.lit("["), payload, F.lit(",null]"))
 
 
+def _closes_nothing(payload: Column) -> Column:
+    """False for text that ends the array around it early. Only text with a ``]`` can, and is read again in an object."""
+    after = F.get_json_object(F.concat(F.lit('{"x":'), payload, F.lit(',"y":1}')), "$.y")
+    return ~F.contains(payload, F.lit("]")) | F.coalesce(after == "1", F.lit(False))
+
+
 def payload_keys(payload: Column) -> Column:
     """Keys of the outermost JSON object, NULL for anything that is not an object."""
     return F.json_object_keys(payload)
@@ -65,7 +71,7 @@ def payload_keys(payload: Column) -> Column:
 def is_json(payload: Column) -> Column:
     """True for any valid JSON document, object or not."""
     parsed = F.from_json(_in_array(payload), T.ArrayType(T.StringType()), JSON_OPTIONS)
-    return F.coalesce(F.size(parsed) == 2, F.lit(False))
+    return F.coalesce((F.size(parsed) == 2) & _closes_nothing(payload), F.lit(False))
 
 
 def is_uuid(text: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.functions.events import is_json, is_uuid, is_valid_utf8, payload_keys
-from orderpulse.schemas import PAID_STATUS, POSITION_COLUMNS, REJECTS_COLUMNS, REQUIRED_FIELDS
+from orderpulse.schemas import EVENT_CHECKS, PAID_STATUS, POSITION_COLUMNS, REJECTS_COLUMNS, REQUIRED_FIELDS
 
 
 def _any(conditions: list[Column]) -> Column:
@@ -56,7 +56,7 @@ def paid_sales_events(decoded: DataFrame) -> DataFrame:
 
 
 def check_failed_condition() -> Column:
-    return (F.col("quantity") <= 0) | (F.col("unit_price") < 0) | (F.col("line_total") < 0)
+    return _any([~F.expr(rule) for rule in EVENT_CHECKS.values()])
 
 
 def raw_reject_reason() -> Column:

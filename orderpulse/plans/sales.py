@@ -13,13 +13,15 @@ from orderpulse.operators.sales import minute_sales, orders_error, reconcile
 from orderpulse.plans.data import DataFolder
 from orderpulse.schemas import PAID_STATUS, SALES_TABLE_COLUMNS
 from orderpulse.session import new_work_dir
+from orderpulse.sinks.minutes import LateRows, MinuteOrders, MinuteSummaries, correct_late_windows
 from orderpulse.sinks.tables import SalesTable
 from orderpulse.sources.topic import stream_topic_dump
-from orderpulse.streaming.jobs import start_minute_sales
+from orderpulse.streaming.jobs import start_late_rows, start_minute_sales, start_minute_summaries
 from orderpulse.streaming.runner import AVAILABLE_NOW, await_all, replay_in_slices
 
 # Broker-time slice per micro-batch when a topic dump is replayed as a stream.
 REPLAY_SLICE_SECONDS = 1800
+LATE_SLICE_SECONDS = 600
 
 
 def paid_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +90,7 @@ def run_minute_sales(spark: SparkSession, data_dir: str, distinct: str = "approx
     query = start_minute_sales(
         stream_topic_dump(spark, folder.topic_path), table, f"{work}/checkpoint",
         distinct=distinct, trigger=AVAILABLE_NOW,
+        orders=MinuteOrders(spark, f"{work}/minute_orders") if distinct == "exact" else None,
     )
     await_all([query])
     return table.read().select(*SALES_TABLE_COLUMNS)
@@ -105,8 +108,7 @@ def minute_sales_stream_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minute_sales_changelog(spark: SparkSession, data_dir: str,
-                           slice_seconds: int = REPLAY_SLICE_SECONDS,
-                           distinct: str = "approx") -> DataFrame:
+                           slice_seconds: int = REPLAY_SLICE_SECONDS) -> DataFrame:
     """Replay the topic as a stream, one slice of broker time per micro-batch, and
     return every window version the stream emitted, with its micro-batch.
 
@@ -119,8 +121,7 @@ def minute_sales_changelog(spark: SparkSession, data_dir: str,
     checkpoint = f"{work}/checkpoint"
 
     def start(stream: DataFrame, _slice: int):
-        return start_minute_sales(stream, table, checkpoint, distinct=distinct,
-                                  trigger=AVAILABLE_NOW)
+        return start_minute_sales(stream, table, checkpoint, trigger=AVAILABLE_NOW)
 
     replay_in_slices(spark, folder.envelopes(spark), f"{work}/topic", slice_seconds, start)
     return table.changelog().select(
@@ -132,3 +133,33 @@ def minute_sales_changelog(spark: SparkSession, data_dir: str,
 def hourly_city_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid orders, items and revenue per hour and city from the stored validated events."""
     return city_sales(stored_paid_events(DataFolder(data_dir).table(spark, "loaded_order_events")))
+
+
+def late_sales_correction(spark: SparkSession, data_dir: str, slice_seconds: int = LATE_SLICE_SECONDS) -> DataFrame:
+    """Run the sales stream in slices of broker time, set aside the paid events that it drops as
+    too late, and correct the minutes that missed them in the sales table.
+
+    One row per corrected minute: what was late, what the stream had counted, and the figures now.
+    """
+    folder = DataFolder(data_dir)
+    work = new_work_dir(spark, "late-sales")
+    table, late = SalesTable(spark, f"{work}/minute_sales_agg", folder.sales_path), LateRows(spark, f"{work}/late")
+
+    def start(stream: DataFrame, _slice: int):
+        await_all([start_late_rows(stream, late, f"{work}/checkpoints/late", trigger=AVAILABLE_NOW)])
+        return start_minute_sales(stream, table, f"{work}/checkpoints/sales", trigger=AVAILABLE_NOW)
+
+    replay_in_slices(spark, folder.envelopes(spark), f"{work}/topic", slice_seconds, start)
+    return correct_late_windows(late, paid_from_topic(spark, data_dir), table, table.last_run() + 1)
+
+
+def distinct_orders_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid orders, items and revenue per hour and day, from summaries that a stream stores with each minute.
+
+    An order counts once per period, however many of its minutes it appears in.
+    """
+    work = new_work_dir(spark, "minute-summaries")
+    summaries = MinuteSummaries(spark, f"{work}/minutes")
+    await_all([start_minute_summaries(stream_topic_dump(spark, DataFolder(data_dir).topic_path), summaries,
+                                      f"{work}/checkpoint", trigger=AVAILABLE_NOW)])
+    return summaries.rollup("hour", "day")

@@ -52,6 +52,15 @@ EVENT_FIELDS = [f.name for f in EVENT_SCHEMA.fields]
 # Every event field but city must be present and non-null to be stored.
 REQUIRED_FIELDS = [f for f in EVENT_FIELDS if f != "city"]
 
+# What every stored event satisfies, besides having all required fields.
+EVENT_CHECKS = {
+    "quantity": "quantity > 0",
+    "unit_price": "unit_price >= 0",
+    "line_total": "line_total >= 0",
+}
+# Columns of the stored tables that may be null.
+NULLABLE_COLUMNS = ["city", "kafka_timestamp"]
+
 POSITION_COLUMNS = ["kafka_topic", "kafka_partition", "kafka_offset"]
 
 # A decoded message: its source position, broker time and key, then the event fields.

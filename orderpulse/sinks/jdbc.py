@@ -1,237 +1,183 @@
-"""JDBC tables: the same sinks on a relational database.
+"""The event and sales tables in a PostgreSQL database, for the same readers as the Parquet tables.
 
-Rows never pass through the Spark driver. Executors write each batch into a staging
-table of the target, then one set-based statement moves it into the target in the
-database's own transaction:
+Rows never pass through the Spark driver. Executors write a batch into a staging table; then
+one transaction moves it into the target, where the database's own constraints decide:
 
-* sales: ``MERGE`` (Derby and other SQL:2003 databases) or ``INSERT ... ON CONFLICT DO
-  UPDATE`` (PostgreSQL) on (window_start, window_end);
-* events: ``INSERT ... SELECT`` guarded by ``NOT EXISTS`` on the event id and on the
-  position, so a replayed batch inserts nothing twice; the database assigns ``id``.
+* events are inserted in arrival order with ``ON CONFLICT DO NOTHING``, so the first row wins on
+  either unique key, as if messages were stored one at a time;
+* windows of the sales table replace their older versions, unless a later batch was written.
 
-The statement is issued as the session-init statement of a one-row JDBC read of the
-staging table, so it runs inside Spark's own JDBC connection handling. Both statements
-are idempotent for a given staging table, which makes replays safe.
+The transaction also notes the run and batch. A replayed batch therefore changes nothing, and
+a fresh checkpoint finds the number of its run.
+
+The transaction is the session's first statement of a JDBC read that returns one count, so
+it runs in Spark's own connection handling and may be repeated when a task is.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderpulse.operators.dedup import insertable_rows
+from orderpulse.functions.events import event_key
 from orderpulse.schemas import (
+    EVENT_CHECKS,
+    NULLABLE_COLUMNS,
     POSITION_COLUMNS,
+    RAW_TABLE_NAME,
     RAW_TABLE_SCHEMA,
     SALES_FIGURES,
+    SALES_TABLE_NAME,
     SALES_TABLE_SCHEMA,
+    VALIDATED_TABLE_NAME,
     VALIDATED_TABLE_SCHEMA,
     WINDOW_KEY,
 )
+from orderpulse.sinks.ledger import BASE_RUN
 
-_SQL_TYPES = {
-    T.LongType: "BIGINT",
-    T.IntegerType: "INTEGER",
-    T.TimestampType: "TIMESTAMP",
-}
-# Key text columns are compared, so they are bounded VARCHAR; free text (status, city)
-# stays the dialect's large text type, which also accepts NULL from Spark's writer.
-KEY_TEXT = {"event_id": "VARCHAR(64)", "kafka_topic": "VARCHAR(255)"}
+SQL_TYPES = {T.LongType: "BIGINT", T.IntegerType: "INTEGER", T.TimestampType: "TIMESTAMPTZ", T.StringType: "TEXT"}
+ARRIVAL = ["kafka_timestamp", *POSITION_COLUMNS]
 
 
-def _sql_type(name: str, dt: T.DataType, dialect: str) -> str:
-    if isinstance(dt, T.DecimalType):
-        return f"DECIMAL({dt.precision},{dt.scale})"
-    if isinstance(dt, T.StringType):
-        return KEY_TEXT.get(name, "CLOB" if dialect == "derby" else "TEXT")
-    return _SQL_TYPES[type(dt)]
+def sql_type(column: T.StructField) -> str:
+    if isinstance(column.dataType, T.DecimalType):
+        return f"NUMERIC({column.dataType.precision}, {column.dataType.scale})"
+    return SQL_TYPES[type(column.dataType)]
 
 
-def _q(name: str) -> str:
-    return f'"{name}"'
+def create_statement(table: str, schema: T.StructType, keys: list[list[str]]) -> str:
+    """The table with every rule that its rows keep: types, required columns, checks and unique keys."""
+    parts = []
+    for column in schema.fields:
+        kind = "UUID" if column.name == "event_id" else sql_type(column)
+        if column.name == "id":
+            kind = "BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY"
+        elif column.name not in NULLABLE_COLUMNS:
+            kind += " NOT NULL"
+        parts.append(f"{column.name} {kind}")
+    parts += [f"CONSTRAINT chk_{table}_{name} CHECK ({rule})" for name, rule in EVENT_CHECKS.items() if name in schema.names]
+    parts += [f"UNIQUE ({', '.join(key)})" for key in keys]
+    return f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(parts)})"
 
 
 @dataclass(frozen=True)
 class Database:
-    """Where the tables live. ``dialect`` is ``derby`` or ``postgresql``."""
+    """Where the tables live; needs the PostgreSQL driver on the class path."""
 
     url: str
-    driver: str
-    dialect: str = "derby"
+    driver: str = "org.postgresql.Driver"
     properties: dict[str, str] = field(default_factory=dict)
 
     def options(self) -> dict[str, str]:
         return {"url": self.url, "driver": self.driver, **self.properties}
 
-    def read_table(self, spark: SparkSession, table: str, partition_column: str | None = None,
-                   partitions: int | None = None) -> DataFrame:
-        """Read a table; with ``partition_column`` (a numeric column) it is read by
-        ``partitions`` parallel range queries between the column's bounds."""
+    def query(self, spark: SparkSession, query: str, first: str | None = None) -> int | None:
+        """The single number that ``query`` returns, after the statements ``first`` were run."""
+        reader = spark.read.format("jdbc").options(**self.options()).option("query", query)
+        if first:
+            reader = reader.option("sessionInitStatement", first)
+        return reader.load().first()[0]
+
+    def run(self, spark: SparkSession, statement: str) -> None:
+        self.query(spark, "SELECT 1 AS n", statement)
+
+    def stage(self, rows: DataFrame, table: str) -> None:
+        """Replace the content of a staging table with ``rows``, written by the executors."""
+        (rows.write.format("jdbc").options(**self.options()).option("dbtable", table)
+         .option("truncate", "true").mode("overwrite").save())
+
+    def read(self, spark: SparkSession, table: str, by: str | None = None) -> DataFrame:
+        """A table; with ``by``, a whole-number column, in parallel ranges of it."""
         reader = spark.read.format("jdbc").options(**self.options()).option("dbtable", table)
-        if partition_column is None:
-            return reader.load()
-        bounds = (
-            spark.read.format("jdbc").options(**self.options())
-            .option("query", f"SELECT MIN({_q(partition_column)}) AS lo, "
-                             f"MAX({_q(partition_column)}) AS hi FROM {table}")
-            .load().first()
-        )
-        if bounds is None or bounds[0] is None:
+        if by is None or (highest := self.query(spark, f"SELECT MAX({by}) AS n FROM {table}")) is None:
             return reader.load()
-        return (
-            reader.option("partitionColumn", _q(partition_column))
-            .option("lowerBound", str(bounds[0]))
-            .option("upperBound", str(bounds[1] + 1))
-            .option("numPartitions", str(partitions or spark.sparkContext.defaultParallelism))
-            .load()
-        )
-
-    def has_table(self, spark: SparkSession, table: str) -> bool:
-        probe = (
-            spark.read.format("jdbc").options(**self.options())
-            .option("query", self._exists_query(table)).load()
-        )
-        return probe.first()[0] > 0
-
-    def _exists_query(self, table: str) -> str:
-        if self.dialect == "derby":
-            return f"SELECT COUNT(*) AS n FROM SYS.SYSTABLES WHERE TABLENAME = '{table}'"
-        return f"SELECT COUNT(*) AS n FROM information_schema.tables WHERE table_name = '{table}'"
-
-    def execute(self, spark: SparkSession, statement: str, probe: str) -> int:
-        """Run ``statement`` in the database, then return the count that the one-row
-        query ``probe`` reports."""
-        result = (
-            spark.read.format("jdbc").options(**self.options())
-            .option("query", probe)
-            .option("sessionInitStatement", statement)
-            .load()
-        )
-        return int(result.first()[0])
+        return (reader.option("partitionColumn", by).option("lowerBound", "0").option("upperBound", str(highest + 1))
+                .option("numPartitions", str(spark.sparkContext.defaultParallelism)).load())
 
-    def stage(self, rows: DataFrame, table: str) -> None:
-        """Replace the staging table's content with ``rows`` (written by executors)."""
-        keys = ", ".join(f"{c} {t}" for c, t in KEY_TEXT.items() if c in rows.columns)
-        writer = rows.write.format("jdbc").options(**self.options()).option("dbtable", table)
-        if keys:
-            writer = writer.option("createTableColumnTypes", keys)
-        writer.option("truncate", "true").mode("overwrite").save()
-
-    def create_table(self, spark: SparkSession, table: str, schema: T.StructType,
-                     keys: list[list[str]], identity: str | None = None) -> None:
-        """Create ``table`` with ``schema`` and unique ``keys`` if it does not exist."""
-        if self.has_table(spark, table):
-            return
-        columns = []
-        for f in schema.fields:
-            if f.name == identity:
-                kind = ("BIGINT GENERATED BY DEFAULT AS IDENTITY" if self.dialect == "derby"
-                        else "BIGSERIAL")
-                columns.append(f"{_q(f.name)} {kind} PRIMARY KEY")
-            else:
-                columns.append(f"{_q(f.name)} {_sql_type(f.name, f.dataType, self.dialect)}")
-        uniques = [f"UNIQUE ({', '.join(_q(c) for c in key)})" for key in keys]
-        ddl = f"CREATE TABLE {table} ({', '.join(columns + uniques)})"
-        self.execute(spark, ddl, self._exists_query(table))
-
-
-class JdbcSalesTable:
-    """The per-minute sales table in a database, upserted by window."""
-
-    def __init__(self, spark: SparkSession, db: Database, table: str = "MINUTE_SALES_AGG"):
+
+class JdbcTable:
+    """A table with its staging table and its list of written batches."""
+
+    def __init__(self, spark: SparkSession, db: Database, table: str, schema: T.StructType, staged: T.StructType, keys: list[list[str]]):
         self.spark = spark
         self.db = db
         self.table = table
-        self.staging = f"{table}_STAGE"
-        db.create_table(spark, table, SALES_TABLE_SCHEMA, [WINDOW_KEY])
+        self.schema = schema
+        self.staged = staged
+        db.run(spark, create_statement(table, schema, keys))
+        columns = ", ".join(f"{c.name} {sql_type(c)}" for c in staged.fields)
+        db.run(spark, f"CREATE UNLOGGED TABLE IF NOT EXISTS {table}_stage ({columns})")
+        db.run(spark, f"CREATE TABLE IF NOT EXISTS {table}_batches (run BIGINT, batch BIGINT, first_id BIGINT, PRIMARY KEY (run, batch))")
 
-    def read(self) -> DataFrame:
-        return self.db.read_table(self.spark, self.table)
-
-    def _merge_sql(self) -> str:
-        values = SALES_FIGURES[2:] + ["spark_batch_id", "loaded_at"]
-        columns = WINDOW_KEY + values
-        if self.db.dialect == "postgresql":
-            return (
-                f"INSERT INTO {self.table} ({', '.join(map(_q, columns))}) "
-                f"SELECT {', '.join(map(_q, columns))} FROM {self.staging} "
-                f"ON CONFLICT ({', '.join(map(_q, WINDOW_KEY))}) DO UPDATE SET "
-                + ", ".join(f"{_q(c)} = EXCLUDED.{_q(c)}" for c in values)
-            )
-        on = " AND ".join(f"t.{_q(c)} = s.{_q(c)}" for c in WINDOW_KEY)
-        return (
-            f"MERGE INTO {self.table} t USING {self.staging} s ON {on} "
-            f"WHEN MATCHED THEN UPDATE SET "
-            + ", ".join(f"{_q(c)} = s.{_q(c)}" for c in values)
-            + f" WHEN NOT MATCHED THEN INSERT ({', '.join(map(_q, columns))}) "
-            f"VALUES ({', '.join('s.' + _q(c) for c in columns)})"
-        )
+    def last_run(self) -> int:
+        found = self.db.query(self.spark, f"SELECT MAX(run) AS n FROM {self.table}_batches")
+        return BASE_RUN if found is None else int(found)
 
-    def upsert(self, figures: DataFrame, run: int, batch: int) -> None:
-        """Replace or insert the windows of ``figures`` in one statement."""
-        stamped = figures.select(
-            *SALES_FIGURES,
-            F.lit(batch).cast("long").alias("spark_batch_id"),
-            F.current_timestamp().alias("loaded_at"),
-        )
-        self.db.stage(stamped, self.staging)
-        self.db.execute(self.spark, self._merge_sql(), f"SELECT COUNT(*) AS n FROM {self.table}")
+    def commit(self, rows: DataFrame, statements: list[str], count: str) -> int:
+        """Stage ``rows``, run ``statements`` as one transaction, and return the number that ``count`` gives."""
+        self.db.stage(rows.select(*[F.col(c.name).cast(c.dataType) for c in self.staged.fields]), f"{self.table}_stage")
+        return int(self.db.query(self.spark, count, "; ".join(["BEGIN", *statements, "COMMIT"])))
 
 
-class JdbcEventTable:
-    """An event table in a database, unique by event id and by position."""
+class JdbcEventTable(JdbcTable):
+    """An event table, unique by event id and by source position."""
 
     def __init__(self, spark: SparkSession, db: Database, table: str, schema: T.StructType):
-        self.spark = spark
-        self.db = db
-        self.table = table
-        self.schema = schema
-        self.staging = f"{table}_STAGE"
-        db.create_table(spark, table, schema, [["event_id"], POSITION_COLUMNS], identity="id")
+        columns = [c for c in schema.fields if c.name != "id"]
+        if "kafka_timestamp" not in schema.names:
+            columns.append(T.StructField("kafka_timestamp", T.TimestampType()))
+        super().__init__(spark, db, table, schema, T.StructType(columns), [["event_id"], POSITION_COLUMNS])
 
     def read(self) -> DataFrame:
-        """The stored events, read in parallel ranges of ``id``."""
-        return self.db.read_table(self.spark, self.table, partition_column="id")
-
-    def _insert_sql(self, columns: list[str]) -> str:
-        cols = ", ".join(map(_q, columns))
-        position = " AND ".join(f"t.{_q(c)} = s.{_q(c)}" for c in POSITION_COLUMNS)
-        return (
-            f"INSERT INTO {self.table} ({cols}) SELECT {', '.join('s.' + _q(c) for c in columns)} "
-            f"FROM {self.staging} s "
-            f"WHERE NOT EXISTS (SELECT 1 FROM {self.table} t WHERE LOWER(t.{_q('event_id')}) = LOWER(s.{_q('event_id')})) "
-            f"AND NOT EXISTS (SELECT 1 FROM {self.table} t WHERE {position})"
-        )
-
-    def insert_if_absent(self, candidates: DataFrame, run: int, batch: int,
-                         stamps: dict) -> int:
-        """First-wins insertion: Spark picks the rows against the stored keys, the
-        database inserts them behind a guard on both keys."""
-        stored = self.read().select("event_id", *POSITION_COLUMNS)
-        needed = set(self.schema.fieldNames()) | {"kafka_timestamp"}
-        slim = candidates.select(*[c for c in candidates.columns if c in needed])
-        rows = insertable_rows(slim, stored)
-        for name, value in stamps.items():
-            rows = rows.withColumn(name, value)
-        columns = [f.name for f in self.schema.fields if f.name != "id"]
-        self.db.stage(
-            rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields if f.name != "id"]),
-            self.staging,
-        )
-        before = self.read().count()
-        after = self.db.execute(self.spark, self._insert_sql(columns),
-                                f"SELECT COUNT(*) AS n FROM {self.table}")
-        return after - before
-
-
-def jdbc_raw_table(spark: SparkSession, db: Database, table: str = "RAW_ORDER_EVENTS") -> JdbcEventTable:
+        return self.db.read(self.spark, self.table, by="id")
+
+    def insert_if_absent(self, candidates: DataFrame, run: int, batch: int, stamps: dict[str, Column],
+                         ranges: list | None = None) -> int:
+        """Add the rows that first-wins insertion accepts and return their number, also when a batch is replayed.
+
+        ``ranges`` is taken for the sake of the other event tables; the database needs none.
+        """
+        columns = [c for c in self.schema.names if c != "id"]
+        values = ["CAST(event_id AS UUID)" if c == "event_id" else c for c in columns]
+        batches = f"{self.table}_batches"
+        return self.commit(
+            candidates.withColumns({"event_id": event_key(F.col("event_id")), **stamps}),
+            [f"INSERT INTO {batches} SELECT {run}, {batch}, COALESCE(MAX(id), 0) + 1 FROM {self.table} ON CONFLICT DO NOTHING",
+             f"INSERT INTO {self.table} ({', '.join(columns)}) SELECT {', '.join(values)} FROM {self.table}_stage "
+             f"ORDER BY {', '.join(ARRIVAL)} ON CONFLICT DO NOTHING"],
+            f"SELECT COUNT(*) AS n FROM {self.table} WHERE id >= (SELECT first_id FROM {batches} WHERE run = {run} AND batch = {batch})")
+
+
+class JdbcSalesTable(JdbcTable):
+    """The per-minute sales table, kept current by window."""
+
+    def __init__(self, spark: SparkSession, db: Database, table: str = SALES_TABLE_NAME):
+        super().__init__(spark, db, table, SALES_TABLE_SCHEMA, SALES_TABLE_SCHEMA, [WINDOW_KEY])
+
+    def read(self) -> DataFrame:
+        return self.db.read(self.spark, self.table)
+
+    def upsert(self, figures: DataFrame, run: int, batch: int) -> None:
+        """Replace or insert the windows of ``figures``; nothing happens if a later batch was written."""
+        stamped = figures.select(*SALES_FIGURES, F.lit(batch).alias("spark_batch_id"), F.current_timestamp().alias("loaded_at"))
+        columns = self.schema.names
+        newer = ", ".join(f"{c} = EXCLUDED.{c}" for c in columns if c not in WINDOW_KEY)
+        batches = f"{self.table}_batches"
+        self.commit(
+            stamped,
+            [f"INSERT INTO {self.table} ({', '.join(columns)}) SELECT {', '.join(columns)} FROM {self.table}_stage "
+             f"WHERE NOT EXISTS (SELECT 1 FROM {batches} WHERE (run, batch) > ({run}, {batch})) "
+             f"ON CONFLICT ({', '.join(WINDOW_KEY)}) DO UPDATE SET {newer}",
+             f"INSERT INTO {batches} VALUES ({run}, {batch}, NULL) ON CONFLICT DO NOTHING"],
+            f"SELECT COUNT(*) AS n FROM {self.table}")
+
+
+def jdbc_raw_table(spark: SparkSession, db: Database, table: str = RAW_TABLE_NAME) -> JdbcEventTable:
     return JdbcEventTable(spark, db, table, RAW_TABLE_SCHEMA)
 
 
-def jdbc_validated_table(spark: SparkSession, db: Database,
-                         table: str = "SPARK_ORDER_EVENTS") -> JdbcEventTable:
+def jdbc_validated_table(spark: SparkSession, db: Database, table: str = VALIDATED_TABLE_NAME) -> JdbcEventTable:
     return JdbcEventTable(spark, db, table, VALIDATED_TABLE_SCHEMA)
-

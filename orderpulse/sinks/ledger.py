@@ -100,14 +100,15 @@ class RunMarker:
         self.spark = spark
         self.path = checkpoint.rstrip("/") + "_run"
 
-    def get_or_assign(self, logs: list[BatchLog]) -> int:
+    def get_or_assign(self, targets: list) -> int:
+        """The checkpoint's run, above the ``last_run()`` of all ``targets`` if it is a new one."""
         try:
             row = self.spark.read.schema("run long").json(self.path).first()
         except AnalysisException:
             row = None
         if row is not None and row["run"] is not None:
             return int(row["run"])
-        run = max(log.last_run() for log in logs) + 1
+        run = max(target.last_run() for target in targets) + 1
         self.spark.createDataFrame([(run,)], "run long").coalesce(1).write.mode(
             "overwrite"
         ).json(self.path)

@@ -83,6 +83,9 @@ class EventTable:
     def read(self) -> DataFrame:
         return with_base(self.spark, self.base_path, self.rows).drop(RUN, "batch")
 
+    def last_run(self) -> int:
+        return self.rows.last_run()
+
     def _base(self) -> DataFrame | None:
         if self.base_path is None:
             return None
@@ -181,6 +184,9 @@ class SalesTable:
         rows = with_base(self.spark, self.base_path, self.changes)
         return latest_per_key(rows, WINDOW_KEY).select(*SALES_TABLE_COLUMNS)
 
+    def last_run(self) -> int:
+        return self.changes.last_run()
+
     def changelog(self) -> DataFrame:
         """Every written version of every window, with its run and batch."""
         return self.changes.read()
@@ -246,6 +252,25 @@ class OutcomeLog:
         return self.log.read().groupBy("outcome").agg(F.sum("rows").cast("long").alias("rows"))
 
 
+class IngestMetrics:
+    """What became of the messages of each micro-batch, one row per batch; a replay rewrites its row."""
+
+    SCHEMA = T.StructType([
+        T.StructField("first_message", T.TimestampType()),
+        *[T.StructField(name, T.LongType()) for name in ("rows_read", "filtered", "rejected", "duplicate_skipped", "inserted")],
+    ])
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.log = MergedLog(spark, root, self.SCHEMA).ensure()
+
+    def write(self, counts: tuple, run: int, batch: int) -> None:
+        self.log.write(self.spark.createDataFrame([counts], self.SCHEMA), run, batch)
+
+    def read(self) -> DataFrame:
+        return self.log.read()
+
+
 class GroupOffsets:
     """Committed progress of consumer groups: the next offset to read per partition."""
 

@@ -71,13 +71,20 @@ def kafka_options(servers: str, topic: str = DEFAULT_TOPIC) -> dict[str, str]:
     return {"kafka.bootstrap.servers": servers, "subscribe": topic}
 
 
-def starting_offsets_json(committed: dict[tuple[str, int], int]) -> str:
-    """Kafka ``startingOffsets`` from committed offsets; partitions without one start at
-    the earliest offset (-2)."""
-    by_topic: dict[str, dict[str, int]] = {}
-    for (topic, partition), offset in committed.items():
-        by_topic.setdefault(topic, {})[str(partition)] = offset
-    return json.dumps(by_topic) if by_topic else "earliest"
+EARLIEST, LATEST = -2, -1
+
+
+def offsets_json(known: dict[tuple[str, int], int], partitions: dict[str, int], default: int) -> str:
+    """Offsets as Kafka readers take them, which want every partition named; ``partitions`` tells how many a topic has."""
+    return json.dumps({topic: {str(p): known.get((topic, p), default) for p in range(count)} for topic, count in partitions.items()})
+
+
+def starting_offsets_json(committed: dict[tuple[str, int], int], partitions: dict[str, int]) -> str:
+    """``startingOffsets`` from a group's committed offsets; partitions without one start at the earliest.
+
+    Without ``partitions`` all start at the earliest offset.
+    """
+    return offsets_json(committed, partitions, EARLIEST) if partitions else "earliest"
 
 
 def stream_kafka(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC,
@@ -94,18 +101,21 @@ def stream_kafka(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC,
 
 
 def read_kafka_range(spark: SparkSession, servers: str, topic: str,
-                     start: dict[int, int], end: dict[int, int]) -> DataFrame:
-    """Bounded read of a live topic between per-partition offsets (end exclusive)."""
-    def offsets(spec: dict[int, int], default: str) -> str:
+                     start: dict[int, int], end: dict[int, int], partitions: int | None = None) -> DataFrame:
+    """Bounded read of a live topic between per-partition offsets (end exclusive).
+
+    ``partitions`` is the topic's partition count, needed where ``start`` or ``end`` leaves some out.
+    """
+    def offsets(spec: dict[int, int], missing: int, default: str) -> str:
         if not spec:
             return default
-        return json.dumps({topic: {str(p): o for p, o in spec.items()}})
+        return offsets_json({(topic, p): o for p, o in spec.items()}, {topic: partitions or max(spec) + 1}, missing)
 
     return (
         spark.read.format("kafka")
         .options(**kafka_options(servers, topic))
-        .option("startingOffsets", offsets(start, "earliest"))
-        .option("endingOffsets", offsets(end, "latest"))
+        .option("startingOffsets", offsets(start, EARLIEST, "earliest"))
+        .option("endingOffsets", offsets(end, LATEST, "latest"))
         .load()
         .select(*ENVELOPE_SCHEMA.fieldNames())
     )

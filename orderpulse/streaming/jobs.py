@@ -32,11 +32,14 @@ from orderpulse.schemas import (
 )
 from orderpulse.sinks.archive import TopicArchive
 from orderpulse.sinks.ledger import RunMarker
+from orderpulse.sinks.minutes import LateRows, MinuteOrders, MinuteSummaries
 from orderpulse.sinks.orders import OrderTable
+from orderpulse.sinks.jdbc import JdbcEventTable, JdbcSalesTable
 from orderpulse.sinks.tables import (
     EventTable,
     GroupOffsets,
     HeldProgress,
+    IngestMetrics,
     OutcomeLog,
     RejectsTable,
     SalesTable,
@@ -50,6 +53,8 @@ from orderpulse.sources.topic import from_committed, spread
 # in one batch), so a few partitions serve any input volume; the count is fixed in the
 # checkpoint when the query first starts.
 SALES_STATE_PARTITIONS = 8
+# Stands among the reject reasons for messages that validated ingest drops silently.
+FILTERED = "filtered"
 
 
 @contextmanager
@@ -78,10 +83,10 @@ class InvalidMessages(ValueError):
 
 
 def _profile(classified: DataFrame) -> list:
-    """One row per topic partition of a classified batch: messages, storable rows and
-    the offset range of the storable rows. Bounded by the partition count; it tells
-    whether the batch is empty or holds rejects, and feeds the position probe, in one
-    small job."""
+    """One row per topic partition of a classified batch: messages, filtered and storable
+    rows, the offset range of the storable rows and the first broker time. Bounded by the
+    partition count; it tells whether the batch is empty or holds rejects, and feeds the
+    position probe, in one small job."""
     storable = F.col("reject_reason").isNull()
     offset = F.when(storable, F.col("kafka_offset"))
     return (
@@ -89,6 +94,8 @@ def _profile(classified: DataFrame) -> list:
         .agg(
             F.count(F.lit(1)).alias("messages"),
             F.count_if(storable).alias("rows"),
+            F.count_if(F.col("reject_reason") == FILTERED).alias("filtered"),
+            F.min("kafka_timestamp").alias("first"),
             F.min(offset).alias("lo"),
             F.max(offset).alias("hi"),
         )
@@ -101,9 +108,9 @@ def _set_aside(rejects: RejectsTable, classified: DataFrame, run: int, batch_id:
     """Write the batch's rejects, or stop on the first one with ``on_invalid="fail"``."""
     if on_invalid not in ("reject", "fail"):
         raise ValueError(f"on_invalid must be 'reject' or 'fail', not {on_invalid!r}")
-    if all(r["messages"] == r["rows"] for r in profile):
+    if all(r["messages"] == r["rows"] + r["filtered"] for r in profile):
         return
-    rows = reject_rows(classified)
+    rows = reject_rows(classified.where(F.col("reject_reason") != FILTERED))
     if on_invalid == "fail":
         first = rows.orderBy("kafka_topic", "kafka_partition", "kafka_offset").first()
         if first is not None:
@@ -124,6 +131,8 @@ def _counted(envelopes: DataFrame) -> DataFrame:
 def minute_sales_aggregates(envelopes: DataFrame, distinct: str = "approx") -> DataFrame:
     """Running per-minute totals of valid paid events, with a 2-minute watermark.
 
+    With ``distinct="exact"`` there is one row per minute and order.
+
     Only rows that pass the sales filter reach the watermark, so only they advance it.
     A row whose window ended at or before the previous batch's watermark is dropped.
     """
@@ -132,26 +141,35 @@ def minute_sales_aggregates(envelopes: DataFrame, distinct: str = "approx") -> D
         "qualifying", F.count(F.lit(1)).alias("rows")
     )
     paid = paid.withWatermark("event_time", WATERMARK_DELAY)
-    mode = "exact_state" if distinct == "exact" else distinct
-    return window_sales(paid, mode)
+    return MinuteOrders.aggregates(paid) if distinct == "exact" else window_sales(paid, distinct)
 
 
-def start_minute_sales(envelopes: DataFrame, table: SalesTable, checkpoint: str,
+def start_minute_sales(envelopes: DataFrame, table: SalesTable | JdbcSalesTable, checkpoint: str,
                        distinct: str = "approx", trigger: dict | None = None,
                        on_batch=None,
-                       state_partitions: int | None = SALES_STATE_PARTITIONS) -> StreamingQuery:
+                       state_partitions: int | None = SALES_STATE_PARTITIONS,
+                       orders: MinuteOrders | None = None) -> StreamingQuery:
     """Keep the sales table current: update-mode window totals, upserted per batch.
 
+    Distinct orders are counted approximately, or exactly with ``distinct="exact"`` and a table
+    of ``orders`` per minute.
+
     ``on_batch(batch_df, batch_id, write)`` may wrap the write, for example to observe
     or interrupt it; by default the batch is written directly. ``state_partitions``
     sets the aggregation's partitions for a new checkpoint (``None`` keeps the
     session's setting).
     """
     spark = envelopes.sparkSession
-    run = RunMarker(spark, checkpoint).get_or_assign([table.changes])
+    run = RunMarker(spark, checkpoint).get_or_assign([table])
+
+    if (distinct == "exact") != (orders is not None):
+        raise ValueError("exact counts, and only they, need a table of orders per minute")
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        upsert_window_batch(table, batch_df, run, batch_id)
+        if orders is None:
+            upsert_window_batch(table, batch_df, run, batch_id)
+        elif (figures := orders.upsert(batch_df, run, batch_id)) is not None:
+            table.upsert(figures, run, batch_id)
 
     sink = write if on_batch is None else (lambda df, bid: on_batch(df, bid, write))
     writer = (
@@ -165,39 +183,48 @@ def start_minute_sales(envelopes: DataFrame, table: SalesTable, checkpoint: str,
 
 
 def ingest_validated_batch(envelopes: DataFrame, batch_id: int, run: int,
-                           table: EventTable, rejects: RejectsTable,
-                           on_invalid: str = "reject") -> int:
+                           table: EventTable | JdbcEventTable, rejects: RejectsTable,
+                           on_invalid: str = "reject", metrics: IngestMetrics | None = None) -> int:
     """Decode and filter one batch of messages, set constraint failures aside (or stop
-    on them with ``on_invalid="fail"``) and insert the rest if absent."""
+    on them with ``on_invalid="fail"``), insert the rest if absent and note the outcomes
+    in ``metrics``."""
     decoded = decode_envelopes(spread(envelopes), keep_payload=True)
-    batch = decoded.where(ingest_filter_condition()).persist()
+    passes = ingest_filter_condition()
+    # Without metrics, filtered messages need not be kept for counting.
+    batch = (decoded if metrics else decoded.where(passes)).persist()
     try:
-        classified = batch.withColumn("reject_reason", validated_reject_reason())
+        classified = batch.withColumn("reject_reason", F.when(passes, validated_reject_reason()).otherwise(F.lit(FILTERED)))
         profile = _profile(classified)
         if not profile:
             return 0
         _set_aside(rejects, classified, run, batch_id, on_invalid, profile)
         accepted = classified.where(F.col("reject_reason").isNull())
-        return table.insert_if_absent(
+        inserted = table.insert_if_absent(
             accepted,
             run,
             batch_id,
             {"spark_batch_id": F.lit(batch_id).cast("long"), "loaded_at": F.current_timestamp()},
             ranges=profile,
         )
+        if metrics:
+            read, storable, filtered = (sum(r[c] for r in profile) for c in ("messages", "rows", "filtered"))
+            first = min((r["first"] for r in profile if r["first"]), default=None)
+            metrics.write((first, read, filtered, read - storable - filtered, storable - inserted, inserted), run, batch_id)
+        return inserted
     finally:
         batch.unpersist()
 
 
-def start_validated_ingest(envelopes: DataFrame, table: EventTable, rejects: RejectsTable,
+def start_validated_ingest(envelopes: DataFrame, table: EventTable | JdbcEventTable, rejects: RejectsTable,
                            checkpoint: str, trigger: dict | None = None,
-                           on_batch=None, on_invalid: str = "reject") -> StreamingQuery:
+                           on_batch=None, on_invalid: str = "reject",
+                           metrics: IngestMetrics | None = None) -> StreamingQuery:
     """Store each parsed, filtered event once, with position and batch id."""
     spark = envelopes.sparkSession
-    run = RunMarker(spark, checkpoint).get_or_assign([table.rows, rejects.log])
+    run = RunMarker(spark, checkpoint).get_or_assign([table, rejects.log])
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        ingest_validated_batch(batch_df, batch_id, run, table, rejects, on_invalid)
+        ingest_validated_batch(batch_df, batch_id, run, table, rejects, on_invalid, metrics)
 
     sink = write if on_batch is None else (lambda df, bid: on_batch(df, bid, write))
     writer = (
@@ -246,7 +273,7 @@ def ingest_raw_batch(envelopes: DataFrame, batch_id: int, run: int, table: Event
         batch.unpersist()
 
 
-def start_raw_ingest(envelopes: DataFrame, table: EventTable, rejects: RejectsTable,
+def start_raw_ingest(envelopes: DataFrame, table: EventTable | JdbcEventTable, rejects: RejectsTable,
                      offsets: GroupOffsets, checkpoint: str, group: str = DEFAULT_GROUP,
                      trigger: dict | None = None, ignore_committed: bool = False,
                      on_batch=None, outcomes: OutcomeLog | None = None,
@@ -257,7 +284,7 @@ def start_raw_ingest(envelopes: DataFrame, table: EventTable, rejects: RejectsTa
     invalid messages aside and commit progress after each write, or to ``progress``,
     which the caller releases when a bounded run has read everything."""
     spark = envelopes.sparkSession
-    run = RunMarker(spark, checkpoint).get_or_assign([table.rows, rejects.log, offsets.log])
+    run = RunMarker(spark, checkpoint).get_or_assign([table, rejects.log, offsets.log])
     committed = {} if ignore_committed else offsets.starting(group, checkpoint)
     read = from_committed(envelopes, committed)
 
@@ -300,12 +327,42 @@ def start_order_status(envelopes: DataFrame, events: EventTable, rejects: Reject
     """Keep one row per order current.
 
     Each batch goes through validated ingest into ``events`` first, which lets every event
-    through once; the orders of the events it added are then brought up to date.
+    through once; then orders are brought up to date with all events stored since the last
+    batch that reached them, also if a run stopped in between.
     """
-    run = RunMarker(envelopes.sparkSession, checkpoint).get_or_assign([events.rows, rejects.log, orders.changes])
+    run = RunMarker(envelopes.sparkSession, checkpoint).get_or_assign([events, rejects.log, orders.changes])
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        if ingest_validated_batch(batch_df, batch_id, run, events, rejects):
-            orders.add_events(events.rows.read_batch(run, batch_id), run, batch_id)
+        ingest_validated_batch(batch_df, batch_id, run, events, rejects)
+        orders.catch_up(events, run, batch_id)
 
     return _start_writer(envelopes, write, checkpoint, trigger, on_batch)
+
+
+def _start_paid_writer(envelopes: DataFrame, target: MinuteSummaries | LateRows, add, checkpoint: str, trigger: dict | None,
+                       on_batch) -> StreamingQuery:
+    run = RunMarker(envelopes.sparkSession, checkpoint).get_or_assign([target])
+
+    def write(batch_df: DataFrame, batch_id: int) -> None:
+        paid = decode_envelopes(spread(batch_df)).where(sales_filter_condition()).persist()
+        try:
+            add(paid, run, batch_id)
+        finally:
+            paid.unpersist()
+
+    return _start_writer(envelopes, write, checkpoint, trigger, on_batch)
+
+
+def start_minute_summaries(envelopes: DataFrame, summaries: MinuteSummaries, checkpoint: str,
+                           trigger: dict | None = None, on_batch=None) -> StreamingQuery:
+    """Store each batch's share of every minute's sales, with a summary of its orders; nothing is late."""
+    return _start_paid_writer(envelopes, summaries, summaries.add, checkpoint, trigger, on_batch)
+
+
+def start_late_rows(envelopes: DataFrame, late: LateRows, checkpoint: str,
+                    trigger: dict | None = None, on_batch=None) -> StreamingQuery:
+    """Set aside the paid events that the minute sales stream drops as too late.
+
+    Run it beside that stream, with the same input per batch: what is late depends on earlier batches.
+    """
+    return _start_paid_writer(envelopes, late, late.set_aside, checkpoint, trigger, on_batch)

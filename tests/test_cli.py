@@ -4,6 +4,8 @@ import sys
 
 from pyspark.sql import functions as F
 
+from orderpulse.sinks.tables import OutcomeLog, raw_event_table
+
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
@@ -20,11 +22,10 @@ def test_raw_ingest_from_the_command_line(spark, odd_dir, scratch):
     env = {**os.environ, "PYTHONPATH": REPO}
     done = subprocess.run(command, env=env, cwd=scratch, capture_output=True, timeout=600)
     assert done.returncode == 0, done.stderr[-2000:]
-    logged = spark.read.parquet(f"{scratch}/tables/raw_order_events/rows")
+    logged = raw_event_table(spark, f"{scratch}/tables/raw_order_events").read()
     base = spark.read.parquet(f"{odd_dir}/received_order_events.parquet")
     assert logged.count() > 0
     assert logged.join(base, F.lower(logged.event_id) == F.lower(base.event_id), "left_semi").count() == 0
     outcomes = {r["outcome"]: r["rows"] for r in
-                spark.read.parquet(f"{scratch}/tables/raw_outcomes").groupBy("outcome")
-                .agg(F.sum("rows").alias("rows")).collect()}
+                OutcomeLog(spark, f"{scratch}/tables/raw_outcomes").totals().collect()}
     assert outcomes["inserted"] == logged.count()

@@ -1,63 +1,79 @@
-from datetime import datetime
-from decimal import Decimal
+"""Database tables through a stand-in that keeps statements and staged rows instead of running them."""
 
+import json
+
+import pytest
 from pyspark.sql import functions as F
 
-from orderpulse.operators import quality
-from orderpulse.operators.decode import decode_envelopes
 from orderpulse.plans.data import DataFolder
-from orderpulse.sinks.jdbc import Database, JdbcSalesTable, jdbc_raw_table
-from orderpulse.schemas import SALES_FIGURES
-
-DERBY = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
-
-
-def _db(name):
-    return Database(f"jdbc:derby:memory:{name};create=true", DERBY)
-
-
-def test_sales_upsert_replaces_matched_windows(spark):
-    db = _db("sales")
-    table = JdbcSalesTable(spark, db)
-    schema = "window_start timestamp, window_end timestamp, orders_count bigint, items_count bigint, revenue decimal(18,2)"
-    w = [datetime(2026, 1, 1, 10, m) for m in range(4)]
-    first = spark.createDataFrame([(w[0], w[1], 2, 4, Decimal("40.00")), (w[1], w[2], 1, 2, Decimal("20.00"))], schema)
-    second = spark.createDataFrame([(w[0], w[1], 3, 6, Decimal("60.00")), (w[2], w[3], 1, 2, Decimal("20.00"))], schema)
-    table.upsert(first, 0, 0)
-    table.upsert(second, 0, 1)
-    table.upsert(second, 0, 1)
-    got = {r["window_start"]: (r["revenue"], r["spark_batch_id"]) for r in table.read().collect()}
-    assert got == {w[0]: (Decimal("60.00"), 1), w[1]: (Decimal("20.00"), 0), w[2]: (Decimal("20.00"), 1)}
-    assert table.read().select(*SALES_FIGURES).count() == 3
-
-
-def test_event_insert_if_absent_is_replay_safe(spark, odd_dir):
-    db = _db("events")
-    table = jdbc_raw_table(spark, db)
-    envelopes = DataFolder(odd_dir).envelopes(spark).where(F.col("offset") < 300)
-    valid = quality.with_raw_reject_reason(decode_envelopes(envelopes, keep_payload=True)).where(
-        F.col("reject_reason").isNull()
-    )
-    stamps = {"received_at": F.current_timestamp()}
-    inserted = table.insert_if_absent(valid, 0, 0, stamps)
-    assert inserted > 0
-    assert table.insert_if_absent(valid, 0, 0, stamps) == 0
-    stored = table.read()
-    assert stored.count() == inserted
-    assert stored.select(F.lower("event_id")).distinct().count() == inserted
-    assert stored.select("kafka_topic", "kafka_partition", "kafka_offset").distinct().count() == inserted
-    assert stored.where(F.col("city").isNull()).count() >= 0
-
-
-def test_event_table_is_read_in_parallel_ranges(spark, odd_dir):
-    db = _db("ranges")
-    table = jdbc_raw_table(spark, db)
-    envelopes = DataFolder(odd_dir).envelopes(spark).where(F.col("offset") < 200)
-    valid = quality.with_raw_reject_reason(decode_envelopes(envelopes, keep_payload=True)).where(
-        F.col("reject_reason").isNull()
-    )
-    inserted = table.insert_if_absent(valid, 0, 0, {"received_at": F.current_timestamp()})
-    stored = table.read()
-    assert stored.rdd.getNumPartitions() > 1
-    assert stored.count() == inserted
-    assert stored.select("id").distinct().count() == inserted
+from orderpulse.schemas import RAW_TABLE_SCHEMA, VALIDATED_TABLE_SCHEMA
+from orderpulse.sinks.jdbc import JdbcSalesTable, create_statement, jdbc_raw_table, jdbc_validated_table
+from orderpulse.sinks.tables import GroupOffsets, RejectsTable
+from orderpulse.sources.topic import starting_offsets_json, stream_topic_dump
+from orderpulse.streaming.jobs import start_minute_sales, start_raw_ingest, start_validated_ingest
+
+ONCE = {"availableNow": True}
+
+
+class Recorded:
+    """Answers every count with the number of rows staged last."""
+
+    def __init__(self):
+        self.statements, self.staged = [], {}
+
+    def run(self, spark, statement):
+        self.statements.append(statement)
+
+    def query(self, spark, query, first=None):
+        self.statements += [first] if first else []
+        return None if "MAX(run)" in query else len(self.staged.get("last", []))
+
+    def stage(self, rows, table):
+        self.staged[table] = self.staged["last"] = rows.collect()
+
+
+@pytest.fixture()
+def stream(spark, odd_dir):
+    return lambda: stream_topic_dump(spark, DataFolder(odd_dir).topic_path)
+
+
+def test_created_tables_carry_all_rules():
+    ddl = create_statement("t", VALIDATED_TABLE_SCHEMA, [["event_id"], ["kafka_topic", "kafka_partition", "kafka_offset"]])
+    for part in ("id BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY", "event_id UUID NOT NULL", "unit_price NUMERIC(12, 2) NOT NULL",
+                 "event_time TIMESTAMPTZ NOT NULL", "CHECK (quantity > 0)", "CHECK (unit_price >= 0)", "CHECK (line_total >= 0)",
+                 "UNIQUE (event_id)", "UNIQUE (kafka_topic, kafka_partition, kafka_offset)", "city TEXT,", "kafka_timestamp TIMESTAMPTZ,"):
+        assert part in ddl
+    assert "received_at TIMESTAMPTZ NOT NULL" in create_statement("t", RAW_TABLE_SCHEMA, [])
+
+
+def test_readers_write_to_database_tables(spark, stream, scratch):
+    raw, validated, sales = Recorded(), Recorded(), Recorded()
+    rejects = RejectsTable(spark, f"{scratch}/rejects")
+    start_raw_ingest(stream(), jdbc_raw_table(spark, raw), rejects, GroupOffsets(spark, f"{scratch}/offsets"),
+                     f"{scratch}/c1", trigger=ONCE).awaitTermination()
+    start_validated_ingest(stream(), jdbc_validated_table(spark, validated), rejects, f"{scratch}/c2", trigger=ONCE).awaitTermination()
+    start_minute_sales(stream(), JdbcSalesTable(spark, sales), f"{scratch}/c3", trigger=ONCE).awaitTermination()
+
+    inserted = raw.statements[-1].split("; ")
+    assert inserted[0] == "BEGIN" and inserted[-1] == "COMMIT"
+    assert inserted[1].startswith("INSERT INTO raw_order_events_batches SELECT 0, 0,")
+    assert "ORDER BY kafka_timestamp, kafka_topic, kafka_partition, kafka_offset ON CONFLICT DO NOTHING" in inserted[2]
+    assert all(r["event_id"] == r["event_id"].lower() and r["received_at"] for r in raw.staged["raw_order_events_stage"])
+    assert len(validated.staged["spark_order_events_stage"]) > 100
+    assert {r["spark_batch_id"] for r in validated.staged["spark_order_events_stage"]} == {0}
+    upserts = [s for s in sales.statements if "DO UPDATE" in s]
+    assert upserts and all("ON CONFLICT (window_start, window_end) DO UPDATE SET orders_count = EXCLUDED.orders_count" in s for s in upserts)
+    assert "(run, batch) > (0, 0)" in upserts[0]
+
+
+def test_a_fresh_checkpoint_takes_the_next_run_of_the_database(spark, stream, scratch):
+    db = Recorded()
+    db.query = lambda spark, query, first=None: db.statements.append(first) or (4 if "MAX(run)" in query else 0)
+    start_minute_sales(stream(), JdbcSalesTable(spark, db), f"{scratch}/c", trigger=ONCE).awaitTermination()
+    assert "(run, batch) > (5, 0)" in [s for s in db.statements if s and "DO UPDATE" in s][0]
+
+
+def test_offsets_name_every_partition():
+    found = json.loads(starting_offsets_json({("t", 1): 7, ("u", 0): 3}, {"t": 3}))
+    assert found == {"t": {"0": -2, "1": 7, "2": -2}}
+    assert starting_offsets_json({}, {}) == "earliest"

@@ -73,6 +73,8 @@ def test_backfills_that_store_nothing_keep_each_others_rejects(spark, scratch):
     ("[1] junk", "unparseable"),
     ("12 abc", "unparseable"),
     ('{"a":1} xx', "unparseable"),
+    (event() + ",null] x", "unparseable"),
+    (event(tags=["a]", "]"]), None),
     ("[1]", "not_object"),
     ("12", "not_object"),
     ('{"a":1}', "missing_field"),
@@ -83,6 +85,10 @@ def test_backfills_that_store_nothing_keep_each_others_rejects(spark, scratch):
     (event(event_time=1772431200), None),
     (event(event_time="2026-03-02T06:00:00.123+03:00"), None),
     (event(event_time="2026-03-02T06:00:00"), None),
+    (event(event_time="2026-03-02T06:00:00+0300"), None),
+    (event(event_time="2026-03-02T06:00:00+03"), None),
+    (event(event_time="2026-03-02T06:00Z"), None),
+    (event(event_time="2026-03-02T06:00:00.123456789Z"), None),
 ])
 def test_payloads_are_read_strictly(spark, payload, reason):
     row = with_raw_reject_reason(decode_envelopes(envelopes(spark, [payload]), keep_payload=True)).first()

@@ -5,11 +5,11 @@ from orderpulse.sources.topic import kafka_options, starting_offsets_json, watch
 
 def test_starting_offsets_from_committed_progress():
     committed = {("order-events", 0): 316, ("order-events", 7): 351, ("other", 1): 5}
-    assert json.loads(starting_offsets_json(committed)) == {
-        "order-events": {"0": 316, "7": 351},
-        "other": {"1": 5},
+    assert json.loads(starting_offsets_json(committed, {"order-events": 8, "other": 2})) == {
+        "order-events": {"0": 316, **{str(p): -2 for p in range(1, 7)}, "7": 351},
+        "other": {"0": -2, "1": 5},
     }
-    assert starting_offsets_json({}) == "earliest"
+    assert starting_offsets_json({}, {}) == "earliest"
     assert kafka_options("broker:9092") == {"kafka.bootstrap.servers": "broker:9092",
                                             "subscribe": "order-events"}
 

@@ -11,6 +11,7 @@ from orderpulse.operators.decode import decode_envelopes
 from orderpulse.operators.lateness import watermark_drops
 from orderpulse.plans import ingest, sales
 from orderpulse.schemas import ENVELOPE_SCHEMA, SALES_TABLE_COLUMNS, VALIDATED_TABLE_COLUMNS
+from orderpulse.sinks.minutes import MinuteOrders
 from orderpulse.sinks.tables import SalesTable
 from orderpulse.sources.topic import stream_topic_dump
 from orderpulse.streaming.jobs import start_minute_sales
@@ -53,7 +54,7 @@ def test_late_rows_follow_the_previous_batch_watermark(spark, scratch):
     spark.conf.set("spark.sql.shuffle.partitions", "5")
     query = start_minute_sales(
         stream_topic_dump(spark, f"{scratch}/topic/*/*.parquet", max_files_per_trigger=1),
-        table, f"{scratch}/checkpoint", distinct="exact", trigger=AVAILABLE_NOW,
+        table, f"{scratch}/checkpoint", distinct="exact", trigger=AVAILABLE_NOW, orders=MinuteOrders(spark, f"{scratch}/orders"),
         state_partitions=3,
     )
     assert spark.conf.get("spark.sql.shuffle.partitions") == "5"
