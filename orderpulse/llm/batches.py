@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from orderpulse.llm.words import slices
+from orderpulse.llm.words import SLICE_BYTES, slices
 from orderpulse.session import new_work_dir
 
 #: Gets a slice of rows, returns the values of the added columns in their order.
@@ -18,7 +18,7 @@ SliceFunction = Callable[[pa.RecordBatch], list]
 
 
 def add_columns(df: DataFrame, function: SliceFunction, added: str, drop: tuple[str, ...] = (),
-                text: str = "text") -> DataFrame:
+                text: str = "text", size: int = SLICE_BYTES) -> DataFrame:
     """``df`` without ``drop``, with the columns that ``function`` computes for each slice of rows.
 
     ``added`` is their schema as DDL; an added column replaces an input column of its name.
@@ -30,7 +30,7 @@ def add_columns(df: DataFrame, function: SliceFunction, added: str, drop: tuple[
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, size):
                 values = function(part)
                 columns = [part.column(part.schema.get_field_index(f.name)).cast(arrow.field(i).type)
                            for i, f in enumerate(kept)]

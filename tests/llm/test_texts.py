@@ -156,6 +156,17 @@ def test_sentencepiece_ids(docs, empty, texts):
     assert pieces.encode_texts(empty, model).count() == 0
 
 
+def test_sentencepiece_ids_of_long_texts_without_spaces():
+    """Made-up texts of one word each: their cost must not grow with the square of their length."""
+    pick = random.Random(4)
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    library, vocabulary = SentencePieceProcessor(model_proto=model), pieces.Pieces(model)
+    for letters in ("漢字かな交じり文", "abcdeéß", "漢a字b ".replace(" ", "") + "🙂"):
+        text = "".join(pick.choice(letters) for _ in range(200 if letters[0] == "a" else 20_000))
+        assert vocabulary.encode([text])[0].tolist() == library.encode(text)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
