@@ -1,11 +1,17 @@
-"""Near-duplicate vectors by cosine, found through cells that bound where a partner can be.
-
-Every vector lives in the cell of its nearest centre. A partner is so close that it can live
-only in cells whose border is within reach, and a vector visits all of these; of two cells,
-the vectors of one visit the other, so that each pair meets once and none is missed. A
-visitor is verified against all residents of a cell by exact cosines. Cells are worked
-through in blocks, and a block returns counts and a spanning set of links, never all its
-pairs.
+"""Near-duplicate vectors by cosine, found through an inverted multi-index.
+
+Two codebooks, one per half of the vectors, span a product grid of cells. Every vector lives
+in its nearest cell and visits further cells in order of distance, which a walk over both
+halves' sorted distances gives. How many it visits is learnt from made-up partners: for each
+vector of a sample one at exactly the least cosine in a random direction, as the hardest link
+to find would be. This needs no links in the sample and so works at any density of them. A
+visitor is verified against all residents of a cell by exact cosines.
+
+With a recall of 1, vectors visit every cell that can hold a partner, so that no link is
+missed; on vectors without clusters these are most cells.
+
+Cells are worked through in blocks, and a block returns counts and a spanning set of
+links, never all its pairs.
 """
 
 from __future__ import annotations
@@ -18,30 +24,73 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.llm.batches import written
+from orderpulse.llm.batches import lists, written
 from orderpulse.llm.groups import components, stars
 from orderpulse.llm.vectors import codebook, distances, matrix, sample, unit, usable
 
 MIN_COSINE = 0.95
-#: Cells, and blocks of a table's size, at least; more where a block would hold over so many numbers.
-CELLS = 8
-BLOCK_NUMBERS = 1 << 21
-#: Rows of a block at least, and cosines computed at once.
-LEAST_BLOCK = 1024
+#: Share of all links that visits must find.
+RECALL = 0.999
+#: Centres per half: so many that a usual cell has about ``RESIDENTS`` vectors, within these bounds.
+LEAST_CENTRES, MOST_CENTRES = 8, 256
+RESIDENTS = 64
+#: Residents or visitors of a cell compared in one block, and cosines computed at once.
+BLOCK = 2048
 COSINES = 1 << 22
 
+Books = tuple[np.ndarray, np.ndarray]
+
+
+def halves(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return rows[:, :rows.shape[1] // 2], rows[:, rows.shape[1] // 2:]
+
 
-def cells_in_reach(rows: np.ndarray, centres: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each unit vector's own cell, and for every cell whether a vector at a cosine of ``least`` or more can live there.
+def nearest_cells(rows: np.ndarray, books: Books, count: int) -> np.ndarray:
+    """The ``count`` nearest cells of each row, nearest first, by walking both halves' sorted distances together.
 
-    Whoever lives in another cell is beyond the plane halfway between the two centres, so the
-    distance to that plane must not exceed that of two vectors at the least cosine.
+    The cell at places p and q of the two orders has (p + 1)(q + 1) - 1 cells before it, so
+    only places with a product up to ``count`` can be among the first.
     """
-    far = distances(rows, centres)
-    own = far.argmin(1)
-    apart = np.sqrt(distances(centres, centres))[own]
-    border = np.where(apart > 1e-6, (far - far.min(1)[:, None]) / (2 * np.maximum(apart, 1e-6)), 0)
-    return own, border <= np.sqrt(max(0.0, 2 - 2 * least)) + 1e-6
+    far = [distances(part, book) for part, book in zip(halves(rows), books)]
+    order = [np.argsort(d, 1, kind="stable") for d in far]
+    far = [np.take_along_axis(d, o, 1) for d, o in zip(far, order)]
+    p, q = np.nonzero(np.outer(np.arange(len(books[0])) + 1, np.arange(len(books[1])) + 1) <= count)
+    cells = order[0][:, p] * len(books[1]) + order[1][:, q]
+    best = np.argsort(far[0][:, p] + far[1][:, q], 1, kind="stable")[:, :count]
+    return np.take_along_axis(cells, best, 1)
+
+
+def cells_in_reach(rows: np.ndarray, books: Books, least: float) -> np.ndarray:
+    """For every cell, whether a unit vector at a cosine of ``least`` or more can live there.
+
+    Whoever has another centre in a half is there beyond the plane halfway between the two
+    centres; the distances to the planes of both halves add up to the least possible one.
+    """
+    short = []
+    for part, book in zip(halves(rows), books):
+        far = distances(part, book)
+        apart = np.sqrt(distances(book, book))[far.argmin(1)]
+        short.append(np.where(apart > 1e-6, (far - far.min(1)[:, None]) / (2 * np.maximum(apart, 1e-6)), 0) ** 2)
+    return (short[0][:, :, None] + short[1][:, None, :]).reshape(len(rows), -1) <= 2 - 2 * least + 1e-6
+
+
+def cells_to_visit(rows: np.ndarray, books: Books, least: float, recall: float, seed: int = 3) -> int:
+    """The fewest cells by which, of made-up pairs at the cosine ``least``, one partner finds the other, up to ``recall``."""
+    aside = np.random.default_rng(seed).normal(size=rows.shape)
+    aside -= (aside * rows).sum(1)[:, None] * rows
+    partners = least * rows + np.sqrt(1 - least ** 2) * aside / np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    every = len(books[0]) * len(books[1])
+    count = min(64, every)
+    while True:
+        ranks = []
+        for start in range(0, len(rows), 1024):
+            both = [nearest_cells(x[start:start + 1024], books, count) for x in (rows, partners)]
+            places = [np.where((hit := x == y[:, :1]).any(1), hit.argmax(1), count) for x, y in (both, both[::-1])]
+            ranks.append(np.minimum(*places))
+        needed = int(np.quantile(np.concatenate([np.zeros(1, int), *ranks]), recall, method="higher")) + 1
+        if needed <= count or count == every:
+            return min(needed, every)
+        count = min(4 * count, every)
 
 
 def linked(guests: np.ndarray, hosts: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -60,34 +109,44 @@ def linked(guests: np.ndarray, hosts: np.ndarray, least: float) -> Iterator[tupl
         yield x[sure] + start, y[sure]
 
 
-def near_duplicate_vectors(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, least: float = MIN_COSINE, recall: float = RECALL) -> DataFrame:
     """Per row ``n_links`` (others at a cosine of ``least`` or more), ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest ``vec_id`` that links lead to, and ``kept`` marks the row
-    that bears it. Null, zero and non-finite vectors, and those of an unusual length, link with
-    nothing. Equal vectors are compared once, for all their copies. Rows without ``vec_id`` are
-    left out; rows that repeat one count as others. Further columns are dropped.
+    that bears it. ``recall`` is the share of links that must be found even if all were as weak as
+    ``least`` allows; 1 finds every link, at a cost that may grow with the square of the table.
+
+    Null, zero and non-finite vectors, and those of an unusual length, link with nothing. Equal
+    vectors are compared once, for all their copies. Rows without ``vec_id`` are left out; rows that
+    repeat one count as others. Further columns are dropped.
     """
     rows = vectors.select("vec_id", "embedding").where("vec_id IS NOT NULL")
     distinct = written(usable(rows).groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors")
-    known, count = unit(sample(distinct)), distinct.count()
-    size = max(1, min(max(LEAST_BLOCK, -(-count // CELLS)), BLOCK_NUMBERS // known.shape[1]))
-    centres = codebook(known, max(CELLS, -(-count // size)))
+    known = unit(sample(distinct))
+    centres = int(np.clip(np.sqrt(distinct.count() / RESIDENTS), LEAST_CENTRES, MOST_CENTRES))
+    books = tuple(codebook(part, centres) for part in halves(known))
+    count = cells_to_visit(known, books, least, recall) if recall < 1 else 0
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, LEAST_BLOCK):
-                part = batch.slice(start, LEAST_BLOCK)
-                own, near = cells_in_reach(unit(matrix(part.column("embedding"))), centres, least)
-                cells = [np.flatnonzero(row[:home + 1]).tolist() for home, row in zip(own, near)]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(own, pa.int32()), pa.array(cells, pa.list_(pa.int32()))],
+            for start in range(0, batch.num_rows, 1024):
+                part = batch.slice(start, 1024)
+                every = unit(matrix(part.column("embedding")))
+                if count:
+                    cells = nearest_cells(every, books, count)
+                    sizes = np.full(len(cells), cells.shape[1])
+                    home = cells[:, 0]
+                else:
+                    near, home = cells_in_reach(every, books, least), nearest_cells(every, books, 1)[:, 0]
+                    sizes, cells = near.sum(1), np.nonzero(near)[1]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(home, pa.int32()), lists(cells.ravel().astype(np.int32), sizes)],
                                                  ["embedding", "vec_id", "copies", "home", "cells"])
 
     placed = written(distinct.mapInArrow(visit, "embedding array<float>, vec_id bigint, copies bigint, home int, cells array<int>"), "placed")
     load = (placed.select("home", F.explode("cells").alias("cell")).groupBy("cell")
-            .agg(F.count("*").alias("visitors"), F.sum(F.expr("int(home = cell)")).alias("residents")).collect())  # one row per cell
+            .agg(F.count("*").alias("visitors"), F.sum(F.expr("int(home = cell)")).alias("residents")).collect())  # at most the grid
     blocks = placed.sparkSession.createDataFrame(
-        [(r["cell"], -(-r["residents"] // size), -(-r["visitors"] // size)) for r in load if r["residents"]],
+        [(r["cell"], -(-r["residents"] // BLOCK), -(-r["visitors"] // BLOCK)) for r in load if r["residents"]],
         "cell int, resident_blocks int, visitor_blocks int")
 
     def dealt(side: DataFrame, own: str, other: str, resident: bool) -> DataFrame:
@@ -96,7 +155,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = MIN_COSINE) -> Dat
         return (side.join(F.broadcast(blocks), "cell").withColumn("own", block)
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
                 .select("cell", F.col("own" if resident else "other").alias("r"), F.col("other" if resident else "own").alias("v"),
-                        F.lit(resident).alias("resident"), "embedding", "vec_id", "copies", "home"))
+                        F.lit(resident).alias("resident"), "embedding", "vec_id", "copies", "home",
+                        (F.col("cells") if resident else F.array().cast("array<int>")).alias("cells")))
 
     residents = dealt(placed.withColumn("cell", F.col("home")), "resident_blocks", "visitor_blocks", True)
     visitors = dealt(placed.withColumn("cell", F.explode("cells")), "visitor_blocks", "resident_blocks", False)
@@ -104,13 +164,16 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = MIN_COSINE) -> Dat
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         stays = group["resident"].to_numpy()
         every = unit(np.stack(group["embedding"]).astype(np.float64))
-        ids, copies = group["vec_id"].to_numpy(), group["copies"].to_numpy()
-        away = group["home"].to_numpy() != group["cell"].to_numpy()
+        ids, copies, home, cells = (group[c].to_numpy() for c in ("vec_id", "copies", "home", "cells"))
         guests, hosts = np.flatnonzero(~stays), np.flatnonzero(stays)
         links, label = np.zeros(len(ids)), np.arange(len(ids))
+        # Cells that a resident visits, to tell whether it meets a visitor again at that one's home.
+        sizes = np.array([len(c) for c in cells[hosts]], np.int64)
+        met = np.unique(np.repeat(hosts, sizes) << 32 | np.concatenate([*cells[hosts], np.zeros(0, np.int64)]).astype(np.int64))
         for x, y in linked(every[guests], every[hosts], least):
             x, y = guests[x], hosts[y]
-            once = away[x] | (ids[x] < ids[y])  # residents of one cell visit each other
+            again = np.isin(y << 32 | home[x].astype(np.int64), met)
+            once = (ids[x] != ids[y]) & (~again | (ids[x] < ids[y]))
             x, y = x[once], y[once]
             links += np.bincount(x, copies[y], len(ids)) + np.bincount(y, copies[x], len(ids))
             a, b = label[x], label[y]

@@ -36,13 +36,14 @@ def test_near_duplicate_vectors(vectors, rows):
     for _ in ids:
         label = np.array([label[row].min() for row in linked])
     want = {i: (0, i) for i in rows} | {int(i): (int(n) - 1, int(ids[g])) for i, n, g in zip(ids, linked.sum(1), label)}
-    got = vectordups.near_duplicate_vectors(vectors).collect()
+    got = vectordups.near_duplicate_vectors(vectors, recall=1).collect()
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == want
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in got)
     assert vectordups.near_duplicate_vectors(vectors.where("false")).count() == 0
 
 
-def test_few_links_in_a_large_table(spark):
+@pytest.mark.parametrize("recall", [1, vectordups.RECALL])
+def test_few_links_in_a_large_table(spark, recall):
     """Rare pairs at barely the least cosine are found, however far apart their places are."""
     random = np.random.default_rng(8)
     unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
@@ -51,9 +52,11 @@ def test_few_links_in_a_large_table(spark):
     aside = unit(aside - (aside * some[:200]).sum(1)[:, None] * some[:200])
     found = np.concatenate([some, 0.951 * some[:200] + np.sqrt(1 - 0.951 ** 2) * aside]).astype(np.float32)
     table = spark.createDataFrame(list(enumerate(found.tolist())), "vec_id long, embedding array<float>")
-    got = vectordups.near_duplicate_vectors(table).where("n_links > 0").collect()
-    want = {i: (1, i % 30_000) for i in [*range(200), *range(30_000, 30_200)]}
-    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == want
+    got = vectordups.near_duplicate_vectors(table, recall=recall).where("n_links > 0").collect()
+    want = {(i, 1, i % 30_000) for i in [*range(200), *range(30_000, 30_200)]}
+    links = {(r["vec_id"], r["n_links"], r["component_id"]) for r in got}
+    assert links <= want and len(links) >= 0.99 * len(want)
+    assert recall < 1 or links == want
 
 
 def test_nearest_vectors(vectors, rows):
