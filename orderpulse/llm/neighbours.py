@@ -3,9 +3,13 @@
 The graph starts from neighbours within small blocks of similar vectors. Each descent round
 joins every vector's neighbours, and the vectors whose neighbour it is, and compares them
 with one another: neighbours of neighbours are likely neighbours. Descent ends when hardly
-any edge of the graph changes. Queries are vectors of the table, so their search starts at
-their own place in the graph and greedily opens the best vectors seen, until all of these
-have been opened.
+any edge of the graph changes.
+
+For the search, similar vectors lie together in regions of bounded size, each with its part of
+the graph. Queries are vectors of the table, so their search starts at their own place. A task
+greedily opens the best vectors seen within its region until all of these have been opened;
+edges that lead from them into other regions are followed in the next round. The search ends
+when hardly any query has an edge left from its best vectors to one not seen.
 """
 
 from __future__ import annotations
@@ -25,17 +29,21 @@ NEIGHBOURS = 20
 #: Neighbours of a vector kept in the graph, and members compared around it.
 DEGREE = 24
 AROUND = 32
-#: Descent ends with a round that changes at most this share of the edges.
-SETTLED = 0.001
-#: The first graph: centres at least, those each vector belongs to, and vectors compared in one block.
-CENTRES = 128
+#: Descent ends with a round that changes at most this share of the edges, and the search with one
+#: after which at most this share of the queries could go on.
+SETTLED = 0.01
+#: Centres of one level of cells at most; more cells come from a second level.
+CENTRES = 256
+#: The first graph: cells each vector belongs to, and vectors compared in one block.
 CELLS = 4
 BLOCK = 2048
-#: Best vectors that a search keeps, and how many of them it opens at most in each round.
+#: Best vectors that a search keeps, and those of them from which it goes on into other regions.
 BEAM = 160
-OPENED = 64
-#: Vectors whose scores one task computes together.
-SCORED = 512
+LEADING = 112
+#: Vectors of a region at most, about.
+REGION = 8192
+#: Regions that a query goes on to in one round; others wait, and mostly turn out not to matter.
+VISITED = 8
 
 
 def best(rows: DataFrame, owner: str, score: str, count: int) -> DataFrame:
@@ -44,26 +52,51 @@ def best(rows: DataFrame, owner: str, score: str, count: int) -> DataFrame:
     return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
 
 
-def first_graph(points: DataFrame) -> DataFrame:
-    """(node, vec_id, near): neighbours within blocks of vectors that share a nearest centre.
+Levels = tuple[np.ndarray, np.ndarray]
 
-    ``point`` holds unit-length coordinates, so that the nearest have the largest products.
-    There are so many centres that the vectors of a usual one fill half a block.
+
+def levels(points: DataFrame, count: int) -> Levels:
+    """Codebooks for about ``count`` cells: centres, and centres of what is left after the first.
+
+    Both are fitted on one sample, and a vector is compared with at most ``CENTRES`` of each.
     """
-    count = max(CENTRES, -(-points.count() * CELLS * 2 // BLOCK))
-    known = sample(points.select("vec_id", F.col("point").alias("embedding")), max(SAMPLE_VECTORS, 4 * count))
-    centres = codebook(known, count)
+    known = sample(points.select("vec_id", F.col("point").alias("embedding")))
+    first = codebook(known, min(CENTRES, count))
+    rest = known - first[nearest_centres(known, first, 1)[:, 0]] if len(known) else known
+    return first, codebook(rest, min(CENTRES, -(-count // CENTRES)))
+
 
+def cells_of(rows: np.ndarray, books: Levels, count: int) -> np.ndarray:
+    """The cells of each row's ``count`` nearest centres."""
+    first, second = books
+    near = nearest_centres(rows, first, count)
+    if len(second) == 1:
+        return near
+    inner = [nearest_centres(rows - first[near[:, i]], second, 1)[:, 0] for i in range(near.shape[1])]
+    return near * len(second) + np.stack(inner, 1)
+
+
+def in_cells(points: DataFrame, books: Levels, count: int) -> DataFrame:
+    """``points`` with the list ``cells``."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                near = nearest_centres(matrix(batch.column("point")), centres, CELLS)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near.tolist(), pa.list_(pa.int32()))],
+                cells = cells_of(matrix(batch.column("point")), books, count)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells.tolist(), pa.list_(pa.int32()))],
                                                  ["vec_id", "point", "cells"])
 
-    placed = written(points.select("vec_id", "point").mapInArrow(place, "vec_id bigint, point array<float>, cells array<int>")
-                     .select("vec_id", "point", F.explode("cells").alias("cell")), "placed")
-    blocks = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))  # at most one row per centre
+    return points.select("vec_id", "point").mapInArrow(place, "vec_id bigint, point array<float>, cells array<int>")
+
+
+def first_graph(points: DataFrame) -> DataFrame:
+    """(node, vec_id, near): neighbours within blocks of vectors that share a near centre.
+
+    ``point`` holds unit-length coordinates, so that the nearest have the largest products.
+    There are so many cells that the vectors of a usual one fill half a block.
+    """
+    books = levels(points, max(1, -(-points.count() * CELLS * 2 // BLOCK)))
+    placed = written(in_cells(points, books, CELLS).select("vec_id", "point", F.explode("cells").alias("cell")), "placed")
+    blocks = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))  # at most one row per cell
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         ids, rows = group["vec_id"].to_numpy(), np.stack(group["point"])
@@ -115,39 +148,114 @@ def descend(graph: DataFrame, points: DataFrame) -> DataFrame:
     return written(best(found.union(graph).groupBy("node", "vec_id").agg(F.max("near").alias("near")), "node", "near", DEGREE), "graph")
 
 
+class Region:
+    """Vectors of one region with their edges, searched greedily."""
+
+    def __init__(self, held: pd.DataFrame):
+        held = held.sort_values("vec_id")
+        self.ids = held["vec_id"].to_numpy()
+        self.rows = np.stack(held["embedding"]).astype(np.float64)
+        sizes = held["to"].map(len).to_numpy()
+        self.bounds = np.concatenate([[0], np.cumsum(sizes)])
+        self.to, self.region = (np.concatenate([*held[c], np.zeros(0, np.int64)]).astype(np.int64) for c in ("to", "regions"))
+        at = np.minimum(np.searchsorted(self.ids, self.to), len(self.ids) - 1)
+        self.inside = np.where(self.ids[at] == self.to, at, -1)
+
+    def edges(self, nodes: np.ndarray) -> np.ndarray:
+        sizes = self.bounds[nodes + 1] - self.bounds[nodes]
+        return np.arange(sizes.sum()) + np.repeat(self.bounds[nodes] - np.cumsum(sizes) + sizes, sizes)
+
+    def search(self, query: np.ndarray, starts: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """The best vectors found from ``starts`` on, with their scores, as far as these reach ``least``."""
+        seen, opened = np.zeros(len(self.ids), bool), np.zeros(len(self.ids), bool)
+        top, score, fresh = np.zeros(0, np.int64), np.zeros(0), np.searchsorted(self.ids, starts)
+        while len(fresh):
+            seen[fresh] = True
+            # Row by row, a pair's score never depends on what else is scored.
+            worth = (self.rows[fresh] * query).sum(1)
+            top, score = np.concatenate([top, fresh[worth >= least]]), np.concatenate([score, worth[worth >= least]])
+            best = np.lexsort((top, -score))[:BEAM]
+            top, score = top[best], score[best]
+            closed = top[~opened[top]]
+            opened[closed] = True
+            fresh = np.unique(self.inside[self.edges(closed)])
+            fresh = fresh[(fresh >= 0) & ~seen[fresh]]
+        return top, score
+
+
+def in_regions(vectors: DataFrame, graph: DataFrame) -> DataFrame:
+    """(region, vec_id, embedding, to, regions): vectors by region, with the ends of their edges in both directions."""
+    count = -(-vectors.count() // (REGION // 2)) or 1
+    points = vectors.select("vec_id", F.col("embedding").alias("point"))
+    homes = written(in_cells(points, levels(points, count), 1).select("vec_id", F.col("cells")[0].alias("cell")), "homes")
+    # Cells that hold too much are dealt over several regions; edges between these keep the search going.
+    sizes = homes.groupBy("cell").agg(F.ceil(F.count("*") / REGION).cast("int").alias("parts"))  # at most one row per cell
+    part = F.pmod(F.xxhash64("vec_id"), "parts")
+    homes = written(homes.join(F.broadcast(sizes), "cell").select("vec_id", F.xxhash64("cell", part).alias("region")), "homes")
+    both = graph.select("node", "vec_id").union(graph.select("vec_id", "node")).distinct()
+    edges = both.join(homes, "vec_id").groupBy("node").agg(F.collect_list(F.struct("vec_id", "region")).alias("ends"))
+    return (vectors.select("vec_id", "embedding").join(homes, "vec_id").join(edges, F.col("vec_id") == F.col("node"), "left")
+            .select("region", "vec_id", "embedding", F.coalesce("ends.vec_id", F.array()).alias("to"), F.coalesce("ends.region", F.array()).alias("regions")))
+
+
 def search(queries: DataFrame, graph: DataFrame, vectors: DataFrame) -> DataFrame:
-    """(query_id, vec_id, score): the best vectors found from each query's own place in ``graph``."""
+    """(query_id, vec_id, score): the best vectors found from each query's own place in ``graph``.
+
+    A row of ``asks`` sends a query into one region, with the vectors to start from. What was asked
+    before is never asked again, so the search ends.
+    """
+    places = written(in_regions(vectors, graph), "regions")
     asked = queries.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(-(-vectors.count() // SCORED) or 1)).alias("block")
-    dealt = vectors.select("vec_id", "embedding", block)
 
-    def score(wanted: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        held = held.sort_values("vec_id")
-        ids, found = held["vec_id"].to_numpy(), []
-        rows = np.stack(held["embedding"]).astype(np.float64) if len(held) else np.zeros((0, 1))
-        # Row by row, a pair's score never depends on what else is scored; only so does the search surely end.
-        for query_id, query, asks in zip(wanted["query_id"], wanted["query"], wanted["asks"]):
-            at = np.searchsorted(ids, asks)
-            found.append(pd.DataFrame({"query_id": query_id, "vec_id": asks, "score": (rows[at] * np.asarray(query, np.float64)).sum(1), "opened": False}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": [], "opened": []})
-
-    def scored(pairs: DataFrame) -> DataFrame:
-        """Each query's vector goes once to every block that it asks of, not once per pair."""
-        wanted = pairs.groupBy("query_id", block).agg(F.collect_list("vec_id").alias("asks")).join(asked, "query_id")
-        return wanted.groupBy("block").cogroup(dealt.groupBy("block")).applyInPandas(
-            score, "query_id bigint, vec_id bigint, score double, opened boolean")
-
-    steps = written(graph.select("node", "vec_id").union(graph.select("vec_id", "node")).distinct().toDF("from", "to"), "steps")
-    beam = written(scored(asked.select("query_id", F.col("query_id").alias("vec_id"))), "beam")
-    while not beam.where("NOT opened").isEmpty():
-        closed = best(beam.where("NOT opened"), "query_id", "score", OPENED).select("query_id", "vec_id")
-        seen = beam.select("query_id", "vec_id")
-        fresh = (closed.join(steps, closed["vec_id"] == steps["from"]).select("query_id", F.col("to").alias("vec_id"))
-                 .distinct().join(seen, ["query_id", "vec_id"], "left_anti"))
-        known = beam.join(closed.withColumn("now", F.lit(True)), ["query_id", "vec_id"], "left").select(
-            "query_id", "vec_id", "score", (F.col("opened") | F.coalesce("now", F.lit(False))).alias("opened"))
-        beam = written(best(known.union(scored(fresh)), "query_id", "score", BEAM), "beam")
-    return beam.drop("opened")
+    def look(wanted: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        region = Region(held) if len(wanted) else None
+        for query_id, query, starts, least in zip(wanted["query_id"], wanted["query"], wanted["starts"], wanted["least"]):
+            top, score = region.search(np.asarray(query, np.float64), np.asarray(starts), least)
+            out.append((query_id, 0, region.ids[top], score, True))
+            top, score = top[:LEADING], score[:LEADING]
+            edges = region.edges(top)
+            via = np.repeat(score, region.bounds[top + 1] - region.bounds[top])
+            away = region.inside[edges] < 0
+            edges, via = edges[away], via[away]
+            order = np.lexsort((-via, region.to[edges], region.region[edges]))
+            edges, via = edges[order], via[order]
+            first = np.flatnonzero(np.diff(region.to[edges], prepend=-1) != 0)  # each end once, from its best vector
+            edges, via = edges[first], via[first]
+            for part in np.split(np.arange(len(edges)), np.flatnonzero(np.diff(region.region[edges])) + 1):
+                if len(part):
+                    out.append((query_id, region.region[edges[part[0]]], region.to[edges[part]], via[part], False))
+        return pd.DataFrame(out, columns=["query_id", "region", "ids", "scores", "found"])
+
+    beam = queries.sparkSession.createDataFrame([], "query_id bigint, vec_id bigint, score double")
+    asks = written(asked.join(places.select("vec_id", "region"), F.col("query_id") == F.col("vec_id")).select(
+        "query_id", "region", F.array("query_id").alias("starts"), F.lit(float("-inf")).alias("least")), "asks")
+    known, waiting = asks.select("query_id", "region", "starts"), None
+    left = asks.count()
+    enough = SETTLED * left
+    while left > enough:
+        seen = written(asks.join(asked, "query_id").groupBy("region").cogroup(places.groupBy("region")).applyInPandas(
+            look, "query_id bigint, region bigint, ids array<bigint>, scores array<double>, found boolean"), "seen")
+        fresh = seen.where("found").select("query_id", F.inline(F.arrays_zip("ids", "scores")))
+        beam = written(best(beam.union(fresh).distinct(), "query_id", "score", BEAM), "beam")
+        # Only edges from vectors that are still among the very best lead on, and only to others.
+        ranked = F.sort_array(F.collect_list("score"), asc=False)
+        bar = beam.groupBy("query_id").agg(ranked.alias("scores"), F.collect_list("vec_id").alias("held")).select(
+            "query_id", "held", *[F.coalesce(F.get("scores", F.lit(n - 1)), F.lit(float("-inf"))).alias(c) for c, n in (("least", BEAM), ("lead", LEADING))])
+        open_ends = F.expr("filter(ends, e -> e.scores >= lead AND NOT array_contains(held, e.ids))")
+        new_ends = seen.where("NOT found").select("query_id", "region", F.arrays_zip("ids", "scores").alias("ends"))
+        ends = ((new_ends if waiting is None else new_ends.union(waiting)).groupBy("query_id", "region").agg(F.flatten(F.collect_list("ends")).alias("ends"))
+                .join(bar, "query_id").select("query_id", "region", "least", open_ends.alias("ends")))
+        before = known.groupBy("query_id", "region").agg(F.flatten(F.collect_list("starts")).alias("old"))
+        new = F.expr("filter(ends, e -> NOT array_contains(coalesce(old, array()), e.ids))").alias("ends")
+        order = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY array_max(ends.scores) DESC, region)")
+        open_asks = written(ends.join(before, ["query_id", "region"], "left").select("query_id", "region", "least", new).where(F.size("ends") > 0)
+                            .withColumn("turn", order), "ends")
+        waiting = open_asks.where(F.col("turn") > VISITED).select("query_id", "region", "ends")
+        asks = open_asks.where(F.col("turn") <= VISITED).select("query_id", "region", F.array_distinct("ends.ids").alias("starts"), "least")
+        known = known.union(asks.select("query_id", "region", "starts"))
+        left = asks.select("query_id").distinct().count()
+    return beam
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
