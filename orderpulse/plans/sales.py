@@ -17,11 +17,13 @@ from orderpulse.sinks.minutes import LateRows, MinuteOrders, MinuteSummaries, co
 from orderpulse.sinks.tables import SalesTable
 from orderpulse.sources.topic import stream_topic_dump
 from orderpulse.streaming.jobs import start_late_rows, start_minute_sales, start_minute_summaries
-from orderpulse.streaming.runner import AVAILABLE_NOW, await_all, replay_in_slices
+from orderpulse.streaming.runner import AVAILABLE_NOW, await_all, replay_in_slices, slices_as_batches
 
 # Broker-time slice per micro-batch when a topic dump is replayed as a stream.
 REPLAY_SLICE_SECONDS = 1800
 LATE_SLICE_SECONDS = 600
+# With this setting off, a stream judges lateness by all earlier batches, the one just before included.
+ONE_BATCH_BEHIND = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 def paid_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,11 +147,15 @@ def late_sales_correction(spark: SparkSession, data_dir: str, slice_seconds: int
     work = new_work_dir(spark, "late-sales")
     table, late = SalesTable(spark, f"{work}/minute_sales_agg", folder.sales_path), LateRows(spark, f"{work}/late")
 
-    def start(stream: DataFrame, _slice: int):
-        await_all([start_late_rows(stream, late, f"{work}/checkpoints/late", trigger=AVAILABLE_NOW)])
-        return start_minute_sales(stream, table, f"{work}/checkpoints/sales", trigger=AVAILABLE_NOW)
-
-    replay_in_slices(spark, folder.envelopes(spark), f"{work}/topic", slice_seconds, start)
+    stream = slices_as_batches(spark, folder.envelopes(spark), f"{work}/topic", slice_seconds)
+    before = spark.conf.get(ONE_BATCH_BEHIND)
+    spark.conf.set(ONE_BATCH_BEHIND, "false")
+    try:
+        queries = [start_minute_sales(stream, table, f"{work}/checkpoints/sales", trigger=AVAILABLE_NOW),
+                   start_late_rows(stream, late, f"{work}/checkpoints/late", trigger=AVAILABLE_NOW)]
+        await_all(queries)
+    finally:
+        spark.conf.set(ONE_BATCH_BEHIND, before)
     return correct_late_windows(late, paid_from_topic(spark, data_dir), table, table.last_run() + 1)
 
 

@@ -56,3 +56,21 @@ def replay_in_slices(spark: SparkSession, envelopes: DataFrame, folder: str,
         if query is not None:
             query.awaitTermination()
     return len(slices)
+
+
+def slices_as_batches(spark: SparkSession, envelopes: DataFrame, folder: str, width_seconds: int) -> DataFrame:
+    """A topic dump as a stream that takes one slice of broker time per micro-batch, in one run.
+
+    Slices are written under ``folder`` one after the other, each as equally many files; a file
+    stream takes files in the order in which they were written.
+    """
+    width_us = width_seconds * 1_000_000
+    start = F.unix_micros("timestamp") - F.pmod(F.unix_micros("timestamp"), F.lit(width_us))
+    slices = envelopes.groupBy(start.alias("start")).count().orderBy("start").collect()  # bounded by the time span
+    # Even the smallest slice has a million rows per further file, so that none stays empty.
+    files = 1 + min([r["count"] for r in slices], default=0) // 1_000_000
+    for i, row in enumerate(slices):
+        first, after = F.timestamp_micros(F.lit(row["start"])), F.timestamp_micros(F.lit(row["start"] + width_us))
+        rows = envelopes.where((F.col("timestamp") >= first) & (F.col("timestamp") < after))
+        (rows.repartition(files) if files > 1 else rows.coalesce(1)).write.parquet(f"{folder}/slice={i:06d}")
+    return stream_topic_dump(spark, f"{folder}/*/*.parquet", max_files_per_trigger=files)

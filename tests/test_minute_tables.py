@@ -43,6 +43,25 @@ def test_late_rows_are_what_the_sales_stream_missed(spark, odd_dir, scratch, exa
     assert sorted(table.read().collect()) == sorted(corrected)
 
 
+def test_a_run_in_slices_agrees_with_its_stream(spark, odd_dir, exact, monkeypatch):
+    """What the sales stream counted by itself, before the correction, is what the late rows leave."""
+    streamed = {}
+
+    def correct(late, paid, table, run):
+        streamed.update({r["window_start"]: r for r in table.changes.read().groupBy("window_start").agg(
+            F.max_by(F.struct("items_count", "revenue"), F.struct("run", "batch")).alias("last")).select("window_start", "last.*").collect()})
+        return correct_late_windows(late, paid, table, run)
+
+    monkeypatch.setattr(sales, "correct_late_windows", correct)
+    rows = sales.late_sales_correction(spark, odd_dir, slice_seconds=1800).collect()
+    assert rows
+    for r in rows:
+        counted = streamed.get(r["window_start"])
+        assert (r["streamed_items"], r["streamed_revenue"]) == ((counted["items_count"], counted["revenue"]) if counted else (0, 0))
+        assert [r[c] for c in SALES_FIGURES] == [exact[r["window_start"]][c] for c in SALES_FIGURES]
+    assert {w for w, r in streamed.items() if r["items_count"] != exact[w]["items_count"]} <= {r["window_start"] for r in rows}
+
+
 def test_rollup_counts_an_order_once_per_period(spark, odd_dir):
     paid = sales.paid_from_topic(spark, odd_dir).where("event_time IS NOT NULL")
     for period in ("hour", "day"):
