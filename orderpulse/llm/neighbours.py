@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.llm.batches import written
-from orderpulse.llm.vectors import SAMPLE_VECTORS, codebook, matrix, nearest_centres, sample, usable
+from orderpulse.llm.vectors import codebook, matrix, nearest_centres, sample, usable
 
 NEIGHBOURS = 20
 #: Neighbours of a vector kept in the graph, and members compared around it.
