@@ -3,6 +3,7 @@
 import json
 
 import pytest
+
 from orderpulse.plans.data import DataFolder
 from orderpulse.schemas import RAW_TABLE_SCHEMA, VALIDATED_TABLE_SCHEMA
 from orderpulse.sinks.jdbc import JdbcSalesTable, create_statement, jdbc_raw_table, jdbc_validated_table
