@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.operators import quality
+from orderpulse.operators import baskets, quality
 from orderpulse.operators.audits import latest_windows as newest
 from orderpulse.operators.decode import decode_payloads
 from orderpulse.operators.sales import hourly_city_sales as city_sales
@@ -13,10 +13,11 @@ from orderpulse.operators.sales import minute_sales, orders_error, reconcile
 from orderpulse.plans.data import DataFolder
 from orderpulse.schemas import PAID_STATUS, SALES_TABLE_COLUMNS
 from orderpulse.session import new_work_dir
+from orderpulse.sinks.board import ProductBoard
 from orderpulse.sinks.minutes import LateRows, MinuteOrders, MinuteSummaries, correct_late_windows
-from orderpulse.sinks.tables import SalesTable
+from orderpulse.sinks.tables import RejectsTable, SalesTable, validated_event_table
 from orderpulse.sources.topic import stream_topic_dump
-from orderpulse.streaming.jobs import start_late_rows, start_minute_sales, start_minute_summaries
+from orderpulse.streaming.jobs import start_late_rows, start_minute_sales, start_minute_summaries, start_trending_products
 from orderpulse.streaming.runner import AVAILABLE_NOW, await_all, replay_in_slices, slices_as_batches
 
 # Broker-time slice per micro-batch when a topic dump is replayed as a stream.
@@ -169,3 +170,23 @@ def distinct_orders_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     await_all([start_minute_summaries(stream_topic_dump(spark, DataFolder(data_dir).topic_path), summaries,
                                       f"{work}/checkpoint", trigger=AVAILABLE_NOW)])
     return summaries.rollup("hour", "day")
+
+
+def trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-selling products of each 15 minutes, renewed every 5, after the stream runs over the topic."""
+    work = new_work_dir(spark, "trending-products")
+    board = ProductBoard(spark, f"{work}/board")
+    await_all([start_trending_products(
+        stream_topic_dump(spark, DataFolder(data_dir).topic_path), validated_event_table(spark, f"{work}/events"),
+        RejectsTable(spark, f"{work}/rejects"), board, f"{work}/checkpoint", trigger=AVAILABLE_NOW)])
+    return board.read()
+
+
+def payment_to_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each stored payment waited for the next shipment of its order."""
+    return baskets.payment_to_shipment(DataFolder(data_dir).table(spark, "loaded_order_events"))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that at least two stored orders hold."""
+    return baskets.products_bought_together(DataFolder(data_dir).table(spark, "loaded_order_events"))

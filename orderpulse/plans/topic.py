@@ -11,9 +11,10 @@ from orderpulse.operators.audits import consumer_lag as lag_of
 from orderpulse.operators.audits import line_total_mismatches
 from orderpulse.operators.audits import partition_load as load_of
 from orderpulse.operators.decode import decode_envelopes
+from orderpulse.operators.profile import payload_field_profile as field_profile
 from orderpulse.plans.data import DataFolder
 from orderpulse.schemas import DECODED_COLUMNS, EVENT_FIELDS, POSITION_COLUMNS, REJECTS_COLUMNS
-from orderpulse.sources.topic import offset_range
+from orderpulse.sources.topic import offset_range, spread
 
 # Width of the broker-time slices that model the sales stream's micro-batches: the
 # live stream's trigger interval.
@@ -156,3 +157,8 @@ def position_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = quality.valid_ingest_events(decoded(spark, data_dir))
     storable = valid.where(quality.validated_reject_reason().isNull())
     return dedup.position_conflicts(storable, DataFolder(data_dir).table(spark, "loaded_order_events"))
+
+
+def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and JSON types that producers really send, with their first and last broker time."""
+    return field_profile(spread(DataFolder(data_dir).envelopes(spark)))

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 DEFAULT_TOPIC = "order-events"
 DEFAULT_GROUP = "order-events-postgres-consumer"
 PAID_STATUS = "paid"
+SHIPPED_STATUS = "shipped"
 WINDOW_WIDTH = "1 minute"
 WATERMARK_DELAY = "2 minutes"
 WATERMARK_DELAY_SECONDS = 120

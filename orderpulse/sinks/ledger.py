@@ -129,6 +129,12 @@ def with_base(spark: SparkSession, base_path: str | None, log: BatchLog) -> Data
     return base.unionByName(logged)
 
 
+def written_after(rows: DataFrame, reached: BatchLog, run: int, batch: int) -> DataFrame:
+    """Those of ``rows`` that were written after the last batch in ``reached``, not counting (``run``, ``batch``) there."""
+    last = reached.read_excluding(run, batch).agg(F.max(F.struct(RUN, BATCH))).first()[0] or (BASE_RUN, BASE_RUN)
+    return rows.where((F.col(RUN) > last[0]) | ((F.col(RUN) == last[0]) & (F.col(BATCH) > last[1])))
+
+
 def latest_versions(rows: DataFrame, key: list[str]) -> DataFrame:
     """The last written row per key in (run, batch) order, with its run and batch."""
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderpulse.schemas import PAID_STATUS, POSITION_COLUMNS, VALIDATED_TABLE_SCHEMA
-from orderpulse.sinks.ledger import BASE_RUN, BATCH, RUN, latest_per_key, latest_versions
+from orderpulse.sinks.ledger import latest_per_key, latest_versions, written_after
 from orderpulse.sinks.merged import MergedLog
 from orderpulse.sinks.tables import EventTable
 
@@ -62,10 +62,7 @@ class OrderTable:
 
     def catch_up(self, events: EventTable, run: int, batch: int) -> None:
         """Add every event stored after the last batch that reached this table, as batch (run, batch)."""
-        place = F.struct(RUN, BATCH)
-        last = self.changes.read_excluding(run, batch).agg(F.max(place)).first()[0] or (BASE_RUN, BASE_RUN)
-        after = (F.col(RUN) > last[0]) | ((F.col(RUN) == last[0]) & (F.col(BATCH) > last[1]))
-        new = events.rows.read().where(after)
+        new = written_after(events.rows.read(), self.changes, run, batch)
         if not new.isEmpty():
             self.add_events(new, run, batch)
 

@@ -31,6 +31,7 @@ from orderpulse.schemas import (
     WATERMARK_DELAY,
 )
 from orderpulse.sinks.archive import TopicArchive
+from orderpulse.sinks.board import ProductBoard
 from orderpulse.sinks.ledger import RunMarker
 from orderpulse.sinks.minutes import LateRows, MinuteOrders, MinuteSummaries
 from orderpulse.sinks.orders import OrderTable
@@ -339,6 +340,18 @@ def start_order_status(envelopes: DataFrame, events: EventTable, rejects: Reject
     return _start_writer(envelopes, write, checkpoint, trigger, on_batch)
 
 
+def start_trending_products(envelopes: DataFrame, events: EventTable, rejects: RejectsTable, board: ProductBoard,
+                            checkpoint: str, trigger: dict | None = None, on_batch=None) -> StreamingQuery:
+    """Keep the board of best-selling products current, counting each event once like :func:`start_order_status`."""
+    run = RunMarker(envelopes.sparkSession, checkpoint).get_or_assign([events, rejects.log, board])
+
+    def write(batch_df: DataFrame, batch_id: int) -> None:
+        ingest_validated_batch(batch_df, batch_id, run, events, rejects)
+        board.catch_up(events, run, batch_id)
+
+    return _start_writer(envelopes, write, checkpoint, trigger, on_batch)
+
+
 def _start_paid_writer(envelopes: DataFrame, target: MinuteSummaries | LateRows, add, checkpoint: str, trigger: dict | None,
                        on_batch) -> StreamingQuery:
     run = RunMarker(envelopes.sparkSession, checkpoint).get_or_assign([target])

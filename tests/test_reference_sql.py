@@ -31,6 +31,9 @@ JOBS = {
     "topic_archive": ingest.archive_topic,
     "position_conflicts": topic.position_conflicts,
     "hourly_city_sales": sales.hourly_city_sales,
+    "payment_to_shipment": sales.payment_to_shipment,
+    "products_bought_together": sales.products_bought_together,
+    "trending_products": sales.trending_products,
     "minute_sales_batch": sales.minute_sales_batch,
     "mart_reconciliation": sales.mart_reconciliation,
     "latest_windows": sales.latest_windows,
