@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from orderpulse.operators.decode import decode_envelopes
 from orderpulse.operators.repair import repair_events
-from orderpulse.plans import ingest
+from orderpulse.plans import ingest, sales
 from orderpulse.sinks.archive import TopicArchive
+from orderpulse.sinks.board import ProductBoard
 from orderpulse.sinks.orders import OrderTable
 from orderpulse.sinks.tables import RejectsTable, validated_event_table
 from orderpulse.sources.topic import stream_topic_dump
-from orderpulse.streaming.jobs import start_order_status, start_topic_archive
+from orderpulse.streaming.jobs import start_order_status, start_topic_archive, start_trending_products
 from orderpulse.streaming.runner import AVAILABLE_NOW
 from test_raw_restart import envelopes, event
 
@@ -59,7 +60,7 @@ def _stop_after_write(batch_df, batch_id, write):
     raise RuntimeError("stopped before the batch was committed")
 
 
-@pytest.mark.parametrize("job", ["archive", "orders"])
+@pytest.mark.parametrize("job", ["archive", "orders", "trending"])
 def test_batches_replays_and_new_runs_change_nothing(spark, odd_dir, scratch, job):
     topic = spark.read.parquet(f"{odd_dir}/order_envelopes.parquet")
     if job == "archive":
@@ -69,6 +70,14 @@ def test_batches_replays_and_new_runs_change_nothing(spark, odd_dir, scratch, jo
         def start(checkpoint, on_batch=None):
             return start_topic_archive(stream_topic_dump(spark, f"{scratch}/dump/*.parquet"), archive,
                                        f"{scratch}/{checkpoint}", AVAILABLE_NOW, on_batch)
+    elif job == "trending":
+        events, board = validated_event_table(spark, f"{scratch}/events"), ProductBoard(spark, f"{scratch}/board")
+        rejects = RejectsTable(spark, f"{scratch}/rejects")
+        expected, result = sales.trending_products(spark, odd_dir), board.read
+
+        def start(checkpoint, on_batch=None):
+            return start_trending_products(stream_topic_dump(spark, f"{scratch}/dump/*.parquet"), events, rejects, board,
+                                           f"{scratch}/{checkpoint}", AVAILABLE_NOW, on_batch)
     else:
         events, orders = validated_event_table(spark, f"{scratch}/events"), OrderTable(spark, f"{scratch}/orders")
         rejects = RejectsTable(spark, f"{scratch}/rejects")
