@@ -1,8 +1,8 @@
 """Spreads documents over shards of near-equal bytes, balancing words and rows as well.
 
 Equal texts stay together. Their groups are gathered by hash into a fixed number of
-bundles, so what is placed one by one has a bounded size whatever the collection's; a group
-too heavy for that is cut into bundles of its own. Bundles are placed by vector bin packing:
+bundles, so what is placed one by one has a bounded size whatever the collection's; a heavy
+group is a bundle of its own, or several if it exceeds a whole shard. Bundles are placed by vector bin packing:
 heaviest first, each into the shard whose remaining room points most its way.
 """
 
@@ -16,7 +16,8 @@ from orderpulse.llm.batches import written
 
 SHARDS = 40
 BUNDLES = 8192
-#: A group with over this part of a shard's bytes, words or rows is cut up.
+#: A group with over this part of a shard's bytes, words or rows is placed on its own. Groups of more than
+#: a whole shard are cut into pieces of this size.
 HEAVY = 1 / 16
 
 MEASURES = ("size", "words", "one")
@@ -52,7 +53,7 @@ def level(sizes: np.ndarray, found: np.ndarray, shards: int) -> None:
 def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Each document's ``size`` (UTF-8 bytes and 16 for the row), ``text_crc32``, ``shard`` and ``slot``.
 
-    Sizes of shards are near equal; slots number a shard's rows from 0 without gaps. A null
+    Sizes of shards are near equal, and equal texts share a shard unless they exceed one; slots number a shard's rows from 0 without gaps. A null
     text counts as empty. Repeated rows are placed like any others. Further columns, and
     ``text``, are dropped.
     """
@@ -65,10 +66,10 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     total = rows.agg(*sums).first()
     if not total["one"]:
         return _numbered(rows.withColumn("bundle", F.lit(0)), [(0, 0, 0)])
-    limits = [max(1.0, total[c] / shards * HEAVY) for c in MEASURES]
-    parts = F.ceil(F.greatest(*[F.col(c) / F.lit(m) for c, m in zip(MEASURES, limits)])).cast("int")
+    share = F.greatest(*[F.col(c) / F.lit(max(1.0, total[c] / shards)) for c in MEASURES])
+    parts = F.when(share > 1, F.ceil(share / HEAVY)).otherwise(1).cast("int")
     heavy = [(g["texts"], g["parts"]) for g in
-             rows.groupBy("texts").agg(*sums).withColumn("parts", parts).where("parts > 1").select("texts", "parts").collect()]
+             rows.groupBy("texts").agg(*sums).where(share > HEAVY).select("texts", parts.alias("parts")).collect()]
     first = BUNDLES + np.concatenate([[0], np.cumsum([n for _, n in heavy])]).astype(int)
     cut = rows.sparkSession.createDataFrame([(g, n, int(f)) for (g, n), f in zip(heavy, first)], "texts bigint, parts int, first int")
     bundled = (rows.join(F.broadcast(cut), "texts", "left")
