@@ -8,6 +8,7 @@ these are dealt anew into fewer parts and packed again, as long as that saves se
 
 from __future__ import annotations
 
+import itertools
 import zlib
 
 import numpy as np
@@ -23,7 +24,6 @@ CAPACITY = 2048
 END_ID = 0
 #: Pieces packed together by one task.
 PART_PIECES = 8192
-ROUNDS = 4
 
 
 def lower_bound(lengths: np.ndarray, capacity: int) -> int:
@@ -79,7 +79,7 @@ def _packed(pieces: DataFrame, capacity: int, round_: int, count: int) -> DataFr
         used = np.bincount(sequence, lengths)
         part = int(group["part"].iloc[0])
         return group.assign(
-            sequence_id=(round_ * (1 << 56)) + part * (1 << 24) + sequence, offset=offset,
+            sequence_id=(round_ * (1 << 48)) + part * (1 << 24) + sequence, offset=offset,
             open=(used[sequence] < capacity) & (len(used) > lower_bound(lengths, capacity))).drop(columns="part")
 
     dealt = pieces.drop("sequence_id", "offset", "open").withColumn("part", F.floor(F.rand(round_) * parts).cast("bigint"))
@@ -96,7 +96,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             .withColumn("sequence_id", -1 - F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("bigint")))
     rest = pieces.where(F.col("length") < capacity)
     done, current = [full], _packed(rest, capacity, 0, rest.count())
-    for round_ in range(1, ROUNDS):
+    for round_ in itertools.count(1):
         released = current.where("open")
         before = released.agg(F.count("*").alias("pieces"), F.countDistinct("sequence_id").alias("sequences")).first()
         if before["pieces"] == 0:
