@@ -44,16 +44,19 @@ class WordIds(dict):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_str(spec)
-        self.library.encode_special_tokens = True
         self.model = self.library.model
         parsed = json.loads(spec)
+        added = parsed.get("added_tokens") or []
+        #: Texts that contain one of these have ids that do not come from their words.
+        self.added = [t["content"] for t in added]
         before = parsed["pre_tokenizer"] or {}
         steps = [s["type"] for s in (parsed["normalizer"] or {}).get("normalizers", [])]
         self.keeps_space = (parsed["normalizer"] is None and before.get("type") == "ByteLevel"
                             and before.get("use_regex") and not before.get("add_prefix_space"))
         self.drops_space = (steps == ["NFC", "Replace", "Lowercase"]
                             and [s["type"] for s in before.get("pretokenizers", [])] == ["Split", "ByteLevel"]
-                            and before["pretokenizers"][0]["behavior"] == "Removed")
+                            and before["pretokenizers"][0]["behavior"] == "Removed"
+                            and not any(t["normalized"] for t in added))
 
     def __missing__(self, word: str) -> bytes:
         stem = word[1:] if self.keeps_space and word[:1] == " " else word
@@ -76,7 +79,7 @@ class WordIds(dict):
         """The ids of the whole text."""
         if len(self) > KEPT_WORDS:
             self.clear()
-        if not (self.keeps_space or self.drops_space) or OTHER_SPACE.search(text):
+        if not (self.keeps_space or self.drops_space) or OTHER_SPACE.search(text) or any(t in text for t in self.added):
             return self.encode_whole(text)
         return b"".join(map(self.__getitem__, WITH_SPACES.findall(text) if self.keeps_space else text.split()))
 
