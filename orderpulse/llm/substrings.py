@@ -30,6 +30,9 @@ from orderpulse.llm.batches import add_columns, emit_rows, lists
 
 WINDOW = 20
 
+#: Columns that travel with the texts for a while; no input column may have these names.
+SINGLE, OWNED = "__single_hashes", "__owned_hashes"
+
 #: A second word multiplier; with 32 more bits, distinct windows do not meet by chance at any size.
 CHECK_BASE = 0x27D4EB2F165667C5
 
@@ -89,7 +92,7 @@ def _survivors(part: pa.RecordBatch, window: int) -> tuple[W.Words, np.ndarray,
     words = W.split(part.column("text"))
     hashed, _, smallest, fits = _halves(words, window)
     at = np.flatnonzero(fits)
-    at = at[~_isin(words, at, smallest[at], part.column("single"))]
+    at = at[~_isin(words, at, smallest[at], part.column(SINGLE))]
     return words, at, W.mix(W.windows(hashed, window))[at], W.mix(W.windows(hashed, window, CHECK_BASE))[at]
 
 
@@ -114,7 +117,7 @@ def _cut(window: int, with_text: bool):
         first = np.zeros(len(at), bool)
         first[order[fresh]] = True
         known = part.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
-        gone = at[~(first & _isin(words, at, hashed, part.column("owned"))) & known[words.owner()[at]]]
+        gone = at[~(first & _isin(words, at, hashed, part.column(OWNED))) & known[words.owner()[at]]]
         change = np.zeros(len(words.first) + 1, np.int64)
         np.add.at(change, gone, 1)
         np.subtract.at(change, gone + window, 1)
@@ -153,14 +156,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, with_text: bool = True
     seeds = (add_columns(narrow, _stand_ins(window), "found array<bigint>, more array<tinyint>", drop=("text",))
              .where("doc_id IS NOT NULL").select("doc_id", F.inline(F.arrays_zip("found", "more"))))
     once = seeds.groupBy("found").agg(F.count("*").alias("n"), F.max("more").alias("more"), F.min("doc_id").alias("doc_id"))
-    single = (once.where("n = 1 AND more = 0").groupBy("doc_id").agg(F.collect_list("found").alias("single")))
+    single = (once.where("n = 1 AND more = 0").groupBy("doc_id").agg(F.collect_list("found").alias(SINGLE)))
     candidates = narrow.join(single, "doc_id", "left")
     firsts = (emit_rows(candidates, _full_windows(window), "hash bigint, check int, doc_id bigint")
               .groupBy("hash", "check").agg(F.min("doc_id").alias("doc_id")))
-    owned = firsts.groupBy("doc_id").agg(F.collect_list("hash").alias("owned"))
+    owned = firsts.groupBy("doc_id").agg(F.collect_list("hash").alias(OWNED))
     judged = docs.join(single, "doc_id", "left").join(owned, "doc_id", "left")
     added = "n_words bigint, n_removed bigint, kept_sha256 string" + ", text string" * with_text
-    out = add_columns(judged, _cut(window, with_text), added, drop=("single", "owned") + (() if with_text else ("text",)))
+    out = add_columns(judged, _cut(window, with_text), added, drop=(SINGLE, OWNED) + (() if with_text else ("text",)))
     return out.select(*[c for c in docs.columns if c in out.columns], *[c for c in out.columns if c not in docs.columns])
 
 

@@ -89,7 +89,6 @@ def test_simhash_groups(docs, empty, texts):
 def test_packing(docs, empty, texts):
     path = tokenizer_file("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     places, stored = {}, {i: {} for i in texts}
     for r in packing.pack_documents(docs, read_spec(path), capacity=256).collect():
         places.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
@@ -126,10 +125,24 @@ def test_shards(docs, empty, texts):
     assert shards.assign_shards(empty).count() == 0
 
 
+def test_equal_texts_share_a_shard_unless_they_exceed_one(spark):
+    sizes = [1] * 300 + [20, 40, 60, 200]
+    made = [f"{i} " + "x" * (i % 50) for i, n in enumerate(sizes) for _ in range(n)]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    rows = shards.assign_shards(docs, shards=6).collect()
+    homes = {}
+    for r in rows:
+        homes.setdefault(made[r["doc_id"]], set()).add(r["shard"])
+    assert [len(homes[t]) for t in dict.fromkeys(made[:-200])] == [1] * 303
+    assert len(homes[made[-1]]) > 1
+    for measure in (lambda r: 1, lambda r: r["size"]):
+        load = [sum(measure(r) for r in rows if r["shard"] == s) for s in range(6)]
+        assert max(load) - min(load) <= 0.1 * max(load)
+
+
 def test_id_files_round_trip(spark, docs, empty, texts, scratch):
     path = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     idfiles.write_id_files(docs, f"{scratch}/ids", read_spec(path))
     rows, before = {r["doc_id"]: r for r in idfiles.read_id_files(spark, f"{scratch}/ids").collect()}, 0
     for i, text in sorted(texts.items()):
