@@ -14,11 +14,13 @@ from orderpulse.operators.decode import decode_envelopes
 from orderpulse.operators.profile import payload_field_profile as field_profile
 from orderpulse.plans.data import DataFolder
 from orderpulse.schemas import DECODED_COLUMNS, EVENT_FIELDS, POSITION_COLUMNS, REJECTS_COLUMNS
+from orderpulse.session import new_work_dir
 from orderpulse.sources.topic import offset_range, spread
 
 # Width of the broker-time slices that model the sales stream's micro-batches: the
 # live stream's trigger interval.
 SALES_TRIGGER_SECONDS = 10
+LATENESS_COLUMNS = [*POSITION_COLUMNS, "kafka_timestamp", "event_id", "order_id", "quantity", "line_total", "status", "event_time"]
 
 
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +29,8 @@ def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decoded_per_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One decoded row per position (copies collapsed before decoding)."""
-    envelopes = dedup.distinct_positions(DataFolder(data_dir).envelopes(spark))
-    return decode_envelopes(envelopes)
+    """One decoded row per position. Copies decode alike, so payloads need not be shuffled to find them."""
+    return decoded(spark, data_dir).distinct()
 
 
 def classified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +117,15 @@ def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_dropped_events(spark: SparkSession, data_dir: str,
                              trigger_seconds: int = SALES_TRIGGER_SECONDS) -> DataFrame:
     """Paid events the live sales stream drops as too late, with micro-batches modelled
-    as ``trigger_seconds`` slices of broker time."""
+    as ``trigger_seconds`` slices of broker time.
+
+    The topic is decoded once into a narrow table, which is read for the watermarks and for the late rows.
+    """
+    path = f"{new_work_dir(spark, 'lateness')}/decoded"
+    events = decode_envelopes(spread(DataFolder(data_dir).envelopes(spark))).select(*LATENESS_COLUMNS)
+    events.write.parquet(path)
     return lateness.watermark_drops(
-        decoded(spark, data_dir), quality.sales_filter_condition(), trigger_seconds
+        spark.read.schema(events.schema).parquet(path), quality.sales_filter_condition(), trigger_seconds
     )
 
 
