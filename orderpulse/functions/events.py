@@ -42,7 +42,7 @@ def message_key(key: Column) -> Column:
     return F.nullif(utf8_text(key), F.lit(""))
 
 
-def parse_event(payload: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
+def parse_event(payload: Column, schema: T.StructType | T.MapType = EVENT_SCHEMA) -> Column:
     """Parse a payload into the event struct, as an array of that one struct.
 
     A field is NULL when absent, JSON null or of the wrong JSON type; a payload that is

@@ -4,30 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from orderpulse.functions.events import JSON_OPTIONS, is_json, is_valid_utf8, payload_keys, utf8_text
+from orderpulse.functions.events import is_valid_utf8, parse_event, utf8_text
 from orderpulse.schemas import EVENT_FIELDS
 
 #: A JSON string with its quotes. It never backtracks, so long strings need no deep stack.
 STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 
 
-def field_types(payload: Column) -> Column:
-    """Distinct (field, json_type) of a JSON object's top level, sorted.
+def marked_fields(payload: Column) -> Column:
+    """Fields of a JSON object as a map from name to text, in an array of one; NULL for anything else.
 
     Every string is given a leading ``s`` before parsing, which tells the text ``"2"`` from the
-    number 2 once values are read as text.
+    number 2 once values are read as text. A repeated field stays repeated.
     """
     marked = F.regexp_replace(payload, F.lit(STRING), F.lit('"s$1"'))
-    fields = F.map_entries(F.from_json(marked, "map<string,string>", JSON_OPTIONS))
+    return parse_event(marked, T.MapType(T.StringType(), T.StringType()))
 
+
+def field_types(fields: Column) -> Column:
+    """Distinct (field, json_type) of such a map, sorted."""
     def kind(value: Column) -> Column:
         first = F.substring(value, 1, 1)
         return (F.when(value.isNull(), "null").when(first == "s", "string").when(first == "{", "object")
                 .when(first == "[", "array").when(first.isin("t", "f"), "boolean")
                 .when(value.rlike(r"^-?[0-9]+\z"), "integer").otherwise("decimal"))
 
-    named = F.transform(fields, lambda f: F.struct(F.substr(f["key"], F.lit(2)).alias("field"), kind(f["value"]).alias("json_type")))
+    named = F.transform(F.map_entries(fields), lambda f: F.struct(F.substr(f["key"], F.lit(2)).alias("field"), kind(f["value"]).alias("json_type")))
     return F.array_sort(F.array_distinct(named))
 
 
@@ -37,9 +41,10 @@ def payload_field_profile(envelopes: DataFrame) -> DataFrame:
     Only messages that are JSON objects count, once per position. Few layouts (sets of fields and
     types) make up a topic, so messages are counted per layout before fields are told apart.
     """
-    text = utf8_text(F.col("value"))
-    objects = envelopes.where((F.length("value") > 0) & is_valid_utf8(F.col("value")) & is_json(text) & payload_keys(text).isNotNull())
-    messages = objects.select("topic", "partition", "offset", "timestamp", field_types(text).alias("layout")).distinct()
+    position = ["topic", "partition", "offset", "timestamp"]
+    readable = envelopes.where((F.length("value") > 0) & is_valid_utf8(F.col("value")))
+    parsed = readable.select(*position, F.explode(marked_fields(utf8_text(F.col("value")))).alias("fields"))
+    messages = parsed.where("fields IS NOT NULL").select(*position, field_types(F.col("fields")).alias("layout")).distinct()
     layouts = messages.groupBy("layout").agg(F.count("*").alias("messages"), F.min("timestamp").alias("first_seen"),
                                              F.max("timestamp").alias("last_seen"))
     return (layouts.select(F.inline("layout"), "messages", "first_seen", "last_seen")

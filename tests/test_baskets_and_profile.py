@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderpulse.operators.baskets import payment_to_shipment, products_bought_together
-from orderpulse.operators.profile import field_types, payload_field_profile
+from orderpulse.operators.profile import field_types, marked_fields, payload_field_profile
 from orderpulse.plans import sales, topic
 from orderpulse.sinks.board import ProductBoard
 from orderpulse.sinks.tables import validated_event_table
@@ -71,8 +71,8 @@ def test_field_types_of_odd_objects(spark):
              '{"q":"a\\"b\\\\","\\"":-0,"e":1E5,"big":123456789012345678901234567890}',
              ' { "o" : {"a":{"b":"c"}} , "l":["]",{"x":1}], "n":null, "t":false, "城":"é" } ',
              json.dumps({"long": 'x\\"' * 200_000})]
-    frame = spark.createDataFrame([(t,) for t in texts], "t string").select(field_types(F.col("t")).alias("f"))
-    assert [{tuple(f) for f in r["f"]} for r in frame.collect()] == [json_fields(t) for t in texts]
+    frame = spark.createDataFrame([(t,) for t in texts], "t string").select(F.explode(marked_fields(F.col("t"))).alias("m"))
+    assert [{tuple(f) for f in r["f"]} for r in frame.select(field_types(F.col("m")).alias("f")).collect()] == [json_fields(t) for t in texts]
 
 
 def test_profile_counts_positions_once(spark):
