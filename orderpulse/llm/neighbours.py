@@ -5,11 +5,11 @@ joins every vector's neighbours, and the vectors whose neighbour it is, and comp
 with one another: neighbours of neighbours are likely neighbours. Descent ends when hardly
 any edge of the graph changes.
 
-For the search, similar vectors lie together in regions of bounded size, each with its part of
-the graph. Queries are vectors of the table, so their search starts at their own place. A task
-greedily opens the best vectors seen within its region until all of these have been opened;
-edges that lead from them into other regions are followed in the next round. The search ends
-when hardly any query has an edge left from its best vectors to one not seen.
+For the search, similar vectors lie together in regions of bounded size. Queries are vectors of
+the table, so their search starts in their own region. There a query is compared with all vectors;
+the edges that lead from its best ones into other regions tell where to go on, first to the regions
+that most edges lead to. A query's search ends when a round brings nothing nearer, and the whole
+search when hardly any query goes on.
 """
 
 from __future__ import annotations
@@ -27,23 +27,25 @@ from orderpulse.llm.vectors import codebook, matrix, nearest_centres, sample, us
 
 NEIGHBOURS = 20
 #: Neighbours of a vector kept in the graph, and members compared around it.
-DEGREE = 24
-AROUND = 32
+DEGREE = 12
+AROUND = 20
 #: Descent ends with a round that changes at most this share of the edges, and the search with one
-#: after which at most this share of the queries could go on.
+#: after which at most this share of the queries goes on.
 SETTLED = 0.01
 #: Centres of one level of cells at most; more cells come from a second level.
 CENTRES = 256
 #: The first graph: cells each vector belongs to, and vectors compared in one block.
 CELLS = 4
 BLOCK = 2048
-#: Best vectors that a search keeps, and those of them from which it goes on into other regions.
-BEAM = 160
-LEADING = 112
+#: Best vectors of a query from which its search goes on into other regions.
+LEADING = 64
 #: Vectors of a region at most, about.
 REGION = 8192
-#: Regions that a query goes on to in one round; others wait, and mostly turn out not to matter.
+#: Regions that a query goes on to in one round.
 VISITED = 8
+#: Queries compared with a region at once, and queries that one task answers for a region, about.
+TOGETHER = 512
+CROWD = 8192
 
 
 def best(rows: DataFrame, owner: str, score: str, count: int) -> DataFrame:
@@ -149,42 +151,32 @@ def descend(graph: DataFrame, points: DataFrame) -> DataFrame:
 
 
 class Region:
-    """Vectors of one region with their edges, searched greedily."""
+    """Vectors of one region with the regions that their edges lead to."""
 
     def __init__(self, held: pd.DataFrame):
         held = held.sort_values("vec_id")
         self.ids = held["vec_id"].to_numpy()
         self.rows = np.stack(held["embedding"]).astype(np.float64)
-        sizes = held["to"].map(len).to_numpy()
+        sizes = held["regions"].map(len).to_numpy()
         self.bounds = np.concatenate([[0], np.cumsum(sizes)])
-        self.to, self.region = (np.concatenate([*held[c], np.zeros(0, np.int64)]).astype(np.int64) for c in ("to", "regions"))
-        at = np.minimum(np.searchsorted(self.ids, self.to), len(self.ids) - 1)
-        self.inside = np.where(self.ids[at] == self.to, at, -1)
+        self.away = np.concatenate([*held["regions"], np.zeros(0, np.int64)]).astype(np.int64)
 
     def edges(self, nodes: np.ndarray) -> np.ndarray:
         sizes = self.bounds[nodes + 1] - self.bounds[nodes]
         return np.arange(sizes.sum()) + np.repeat(self.bounds[nodes] - np.cumsum(sizes) + sizes, sizes)
 
-    def search(self, query: np.ndarray, starts: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """The best vectors found from ``starts`` on, with their scores, as far as these reach ``least``."""
-        seen, opened = np.zeros(len(self.ids), bool), np.zeros(len(self.ids), bool)
-        top, score, fresh = np.zeros(0, np.int64), np.zeros(0), np.searchsorted(self.ids, starts)
-        while len(fresh):
-            seen[fresh] = True
-            # Row by row, a pair's score never depends on what else is scored.
-            worth = (self.rows[fresh] * query).sum(1)
-            top, score = np.concatenate([top, fresh[worth >= least]]), np.concatenate([score, worth[worth >= least]])
-            best = np.lexsort((top, -score))[:BEAM]
-            top, score = top[best], score[best]
-            closed = top[~opened[top]]
-            opened[closed] = True
-            fresh = np.unique(self.inside[self.edges(closed)])
-            fresh = fresh[(fresh >= 0) & ~seen[fresh]]
-        return top, score
+    def best(self, queries: np.ndarray) -> np.ndarray:
+        """The places of the ``LEADING`` best vectors for each query, in any order."""
+        worth = queries @ self.rows.T
+        return np.argpartition(-worth, min(LEADING, len(self.ids)) - 1, 1)[:, :LEADING]
+
+    def score(self, query: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Row by row, so that a pair's score never depends on what else is scored."""
+        return (self.rows[at] * query).sum(1)
 
 
 def in_regions(vectors: DataFrame, graph: DataFrame) -> DataFrame:
-    """(region, vec_id, embedding, to, regions): vectors by region, with the ends of their edges in both directions."""
+    """(region, vec_id, embedding, regions): vectors by region, with the other regions that their edges lead to, once per edge."""
     count = -(-vectors.count() // (REGION // 2)) or 1
     points = vectors.select("vec_id", F.col("embedding").alias("point"))
     homes = written(in_cells(points, levels(points, count), 1).select("vec_id", F.col("cells")[0].alias("cell")), "homes")
@@ -193,69 +185,64 @@ def in_regions(vectors: DataFrame, graph: DataFrame) -> DataFrame:
     part = F.pmod(F.xxhash64("vec_id"), "parts")
     homes = written(homes.join(F.broadcast(sizes), "cell").select("vec_id", F.xxhash64("cell", part).alias("region")), "homes")
     both = graph.select("node", "vec_id").union(graph.select("vec_id", "node")).distinct()
-    edges = both.join(homes, "vec_id").groupBy("node").agg(F.collect_list(F.struct("vec_id", "region")).alias("ends"))
+    edges = both.join(homes, "vec_id").groupBy("node").agg(F.collect_list("region").alias("ends"))
     return (vectors.select("vec_id", "embedding").join(homes, "vec_id").join(edges, F.col("vec_id") == F.col("node"), "left")
-            .select("region", "vec_id", "embedding", F.coalesce("ends.vec_id", F.array()).alias("to"), F.coalesce("ends.region", F.array()).alias("regions")))
+            .select("region", "vec_id", "embedding", F.coalesce(F.array_remove("ends", F.col("region")), F.array()).alias("regions")))
 
 
-def search(queries: DataFrame, graph: DataFrame, vectors: DataFrame) -> DataFrame:
-    """(query_id, vec_id, score): the best vectors found from each query's own place in ``graph``.
+def search(queries: DataFrame, graph: DataFrame, vectors: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
+    """(query_id, vec_id, score): the best vectors found from each query's own place in ``graph``, more than ``count`` of them.
 
-    A row of ``asks`` sends a query into one region, with the vectors to start from. What was asked
-    before is never asked again, so the search ends.
+    A row of ``asks`` sends a query into one region, whose vectors are all compared with it. No region is
+    asked twice, so the search ends.
     """
     places = written(in_regions(vectors, graph), "regions")
     asked = queries.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
 
     def look(wanted: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        region = Region(held) if len(wanted) else None
-        for query_id, query, starts, least in zip(wanted["query_id"], wanted["query"], wanted["starts"], wanted["least"]):
-            top, score = region.search(np.asarray(query, np.float64), np.asarray(starts), least)
-            out.append((query_id, 0, region.ids[top], score, True))
-            top, score = top[:LEADING], score[:LEADING]
-            edges = region.edges(top)
-            via = np.repeat(score, region.bounds[top + 1] - region.bounds[top])
-            away = region.inside[edges] < 0
-            edges, via = edges[away], via[away]
-            order = np.lexsort((-via, region.to[edges], region.region[edges]))
-            edges, via = edges[order], via[order]
-            first = np.flatnonzero(np.diff(region.to[edges], prepend=-1) != 0)  # each end once, from its best vector
-            edges, via = edges[first], via[first]
-            for part in np.split(np.arange(len(edges)), np.flatnonzero(np.diff(region.region[edges])) + 1):
-                if len(part):
-                    out.append((query_id, region.region[edges[part[0]]], region.to[edges[part]], via[part], False))
-        return pd.DataFrame(out, columns=["query_id", "region", "ids", "scores", "found"])
-
-    beam = queries.sparkSession.createDataFrame([], "query_id bigint, vec_id bigint, score double")
-    asks = written(asked.join(places.select("vec_id", "region"), F.col("query_id") == F.col("vec_id")).select(
-        "query_id", "region", F.array("query_id").alias("starts"), F.lit(float("-inf")).alias("least")), "asks")
-    known, waiting = asks.select("query_id", "region", "starts"), None
+        out, region = [], Region(held) if len(wanted) else None
+        for start in range(0, len(wanted), TOGETHER):
+            part = wanted.iloc[start:start + TOGETHER]
+            rows = np.stack(part["query"]).astype(np.float64)
+            for query_id, query, least, at in zip(part["query_id"], rows, part["least"], region.best(rows)):
+                score = region.score(query, at)
+                at, score = at[score >= least], score[score >= least]
+                ends, votes = np.unique(region.away[region.edges(at)], return_counts=True)
+                out.append((query_id, region.ids[at], score, ends, votes))
+        return pd.DataFrame(out, columns=["query_id", "ids", "scores", "regions", "votes"])
+
+    kept = max(LEADING, count + 1)
+    asks = written(asked.join(places.select("vec_id", "region"), F.col("query_id") == F.col("vec_id"))
+                   .select("query_id", "region", F.lit(float("-inf")).alias("least")), "asks")
+    known, beam, votes, turn = asks.select("query_id", "region"), None, None, 0
     left = asks.count()
     enough = SETTLED * left
     while left > enough:
-        seen = written(asks.join(asked, "query_id").groupBy("region").cogroup(places.groupBy("region")).applyInPandas(
-            look, "query_id bigint, region bigint, ids array<bigint>, scores array<double>, found boolean"), "seen")
-        fresh = seen.where("found").select("query_id", F.inline(F.arrays_zip("ids", "scores")))
-        beam = written(best(beam.union(fresh).distinct(), "query_id", "score", BEAM), "beam")
-        # Only edges from vectors that are still among the very best lead on, and only to others.
-        ranked = F.sort_array(F.collect_list("score"), asc=False)
-        bar = beam.groupBy("query_id").agg(ranked.alias("scores"), F.collect_list("vec_id").alias("held")).select(
-            "query_id", "held", *[F.coalesce(F.get("scores", F.lit(n - 1)), F.lit(float("-inf"))).alias(c) for c, n in (("least", BEAM), ("lead", LEADING))])
-        open_ends = F.expr("filter(ends, e -> e.scores >= lead AND NOT array_contains(held, e.ids))")
-        new_ends = seen.where("NOT found").select("query_id", "region", F.arrays_zip("ids", "scores").alias("ends"))
-        ends = ((new_ends if waiting is None else new_ends.union(waiting)).groupBy("query_id", "region").agg(F.flatten(F.collect_list("ends")).alias("ends"))
-                .join(bar, "query_id").select("query_id", "region", "least", open_ends.alias("ends")))
-        before = known.groupBy("query_id", "region").agg(F.flatten(F.collect_list("starts")).alias("old"))
-        new = F.expr("filter(ends, e -> NOT array_contains(coalesce(old, array()), e.ids))").alias("ends")
-        order = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY array_max(ends.scores) DESC, region)")
-        open_asks = written(ends.join(before, ["query_id", "region"], "left").select("query_id", "region", "least", new).where(F.size("ends") > 0)
-                            .withColumn("turn", order), "ends")
-        waiting = open_asks.where(F.col("turn") > VISITED).select("query_id", "region", "ends")
-        asks = open_asks.where(F.col("turn") <= VISITED).select("query_id", "region", F.array_distinct("ends.ids").alias("starts"), "least")
-        known = known.union(asks.select("query_id", "region", "starts"))
+        # A region that very many queries ask answers them in several groups.
+        crowds = F.broadcast(asks.groupBy("region").agg(F.ceil(F.count("*") / CROWD).cast("int").alias("crowds")))  # at most one row per region
+        crowd = F.expr("cast(pmod(xxhash64(query_id), crowds) AS int) AS crowd")
+        dealt = asks.join(asked, "query_id").join(crowds, "region").select("region", crowd, "query_id", "query", "least")
+        visited = places.join(crowds, "region").select("region", F.expr("explode(sequence(0, crowds - 1)) AS crowd"), "vec_id", "embedding", "regions")
+        seen = written(dealt.groupBy("region", "crowd").cogroup(visited.groupBy("region", "crowd")).applyInPandas(
+            look, "query_id bigint, ids array<bigint>, scores array<double>, regions array<bigint>, votes array<bigint>"), "seen")
+        fresh = seen.select("query_id", F.inline(F.arrays_zip(F.col("ids").alias("vec_id"), F.col("scores").alias("score")))).withColumn("turn", F.lit(turn))
+        place = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
+        beam = written((fresh if beam is None else beam.drop("place").union(fresh)).withColumn("place", place).where(F.col("place") <= kept), "beam")
+        # Only queries that this round brought nearer vectors go on, first to where most edges of their best vectors lead.
+        going = beam.groupBy("query_id").agg(
+            F.coalesce(F.min(F.when(F.col("place") == LEADING, F.col("score"))), F.lit(float("-inf"))).alias("least"),
+            F.bool_or((F.col("turn") == turn) & (F.col("place") <= count + 1)).alias("gained")).where("gained").drop("gained")
+        ends = seen.select("query_id", F.inline(F.arrays_zip(F.col("regions").alias("region"), F.col("votes").alias("votes"))))
+        votes = ends if votes is None else votes.union(ends)
+        order = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY votes DESC, region)")
+        asks = written(votes.groupBy("query_id", "region").agg(F.sum("votes").alias("votes")).join(known, ["query_id", "region"], "left_anti")
+                       .join(going, "query_id").withColumn("order", order).where(F.col("order") <= VISITED).select("query_id", "region", "least"), "asks")
+        known = known.union(asks.select("query_id", "region"))
         left = asks.select("query_id").distinct().count()
-    return beam
+        turn += 1
+    if beam is None:
+        return queries.sparkSession.createDataFrame([], "query_id bigint, vec_id bigint, score double")
+    return beam.select("query_id", "vec_id", "score")
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
@@ -285,7 +272,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) ->
     heads = firsts.where("copy = 1").select("embedding", F.col("vec_id").alias("head"))
     asking = rows.join(queries.select("vec_id").distinct(), "vec_id").join(heads, "embedding").select(F.col("vec_id").alias("query_id"), "head")
     asked = asking.select(F.col("head").alias("vec_id")).distinct().join(distinct, "vec_id")
-    found = search(asked, graph, distinct).withColumnRenamed("query_id", "head").withColumnRenamed("vec_id", "node")
+    found = search(asked, graph, distinct, count).withColumnRenamed("query_id", "head").withColumnRenamed("vec_id", "node")
     members = firsts.join(heads, "embedding").select(F.col("head").alias("node"), "vec_id")
     answers = asking.join(found, "head").join(members, "node").where("vec_id <> query_id").select("query_id", "vec_id", "score")
     place = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")

@@ -1,6 +1,7 @@
 """Vector operators against brute force, on made-up vectors with copies, nulls and odd values."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from orderpulse.llm import neighbours, vectordups
@@ -83,3 +84,14 @@ def test_search_follows_a_long_way(spark):
     graph = spark.createDataFrame([(i, i + 1) for i in range(6)], "node long, vec_id long")
     found = neighbours.search(vectors.where("vec_id = 0"), graph, vectors).collect()
     assert {r["vec_id"]: r["score"] for r in found} == {i: 2.0 + i for i in range(7)}
+
+
+def test_neighbours_in_a_table_of_several_regions(spark):
+    """Vectors without any grouping, whose neighbours lie in all regions."""
+    rows = np.random.default_rng(3).normal(size=(12_000, 64)).astype(np.float32)
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(rows)), "embedding": rows.tolist()}), "vec_id long, embedding array<float>")
+    got = neighbours.nearest(table, table.where("vec_id % 100 = 0")).toPandas().groupby("query_id")["vec_id"].agg(set)
+    exact = rows.astype(np.float64) @ rows[::100].T.astype(np.float64)
+    exact[np.arange(0, len(rows), 100), np.arange(len(got))] = -np.inf
+    found = [len(got[100 * i] & set(np.argsort(-column)[:20].tolist())) / 20 for i, column in enumerate(exact.T)]
+    assert np.mean(found) >= 0.99
