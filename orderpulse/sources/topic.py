@@ -37,6 +37,15 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target)
 
 
+def rebalanced(batch: DataFrame) -> DataFrame:
+    """Deal a batch's messages evenly over tasks of the session's advisory size.
+
+    A large backlog gets more tasks, not larger ones, and a large row group or a hot topic
+    partition is split. The batch is read once, so what is observed of it counts once.
+    """
+    return batch.hint("rebalance")
+
+
 def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
     """Bounded read of a Parquet dump of the topic (file, directory or glob)."""
     return spread(spark.read.schema(ENVELOPE_SCHEMA).parquet(path))

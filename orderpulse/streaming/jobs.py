@@ -46,7 +46,7 @@ from orderpulse.sinks.tables import (
     SalesTable,
     upsert_window_batch,
 )
-from orderpulse.sources.topic import from_committed, spread
+from orderpulse.sources.topic import from_committed, rebalanced
 
 
 # State partitions of the sales aggregation. Its state holds one row per open window
@@ -54,24 +54,38 @@ from orderpulse.sources.topic import from_committed, spread
 # in one batch), so a few partitions serve any input volume; the count is fixed in the
 # checkpoint when the query first starts.
 SALES_STATE_PARTITIONS = 8
+# Shuffled messages per task of an ingest batch. Decoded and kept in memory they take several
+# times as much, so this is well below Spark's usual size.
+TASK_BYTES = "8m"
 # Stands among the reject reasons for messages that validated ingest drops silently.
 FILTERED = "filtered"
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Start a query with ``partitions`` shuffle partitions, leaving the session's
-    setting as it was afterwards."""
-    if partitions is None:
+def _setting(spark: SparkSession, key: str, value: str | None) -> Iterator[None]:
+    """Run or start something with one session setting changed (``None`` keeps it), leaving
+    it as it was afterwards."""
+    if value is None:
         yield
         return
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+@contextmanager
+def _even_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within this, adaptive execution gives a task so many shuffled bytes, however large the
+    batch is, also where the batch is kept in memory."""
+    with (_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", TASK_BYTES),
+          _setting(spark, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")):
+        yield
 
 
 def _trigger(writer, trigger: dict | None, default_interval: str):
@@ -179,7 +193,8 @@ def start_minute_sales(envelopes: DataFrame, table: SalesTable | JdbcSalesTable,
         .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
     )
-    with _shuffle_partitions(spark, state_partitions):
+    partitions = None if state_partitions is None else str(state_partitions)
+    with _setting(spark, "spark.sql.shuffle.partitions", partitions):
         return _trigger(writer, trigger, SALES_TRIGGER).start()
 
 
@@ -189,7 +204,13 @@ def ingest_validated_batch(envelopes: DataFrame, batch_id: int, run: int,
     """Decode and filter one batch of messages, set constraint failures aside (or stop
     on them with ``on_invalid="fail"``), insert the rest if absent and note the outcomes
     in ``metrics``."""
-    decoded = decode_envelopes(spread(envelopes), keep_payload=True)
+    with _even_tasks(envelopes.sparkSession):
+        return _ingest_validated(envelopes, batch_id, run, table, rejects, on_invalid, metrics)
+
+
+def _ingest_validated(envelopes: DataFrame, batch_id: int, run: int, table: EventTable | JdbcEventTable,
+                      rejects: RejectsTable, on_invalid: str, metrics: IngestMetrics | None) -> int:
+    decoded = decode_envelopes(rebalanced(envelopes), keep_payload=True)
     passes = ingest_filter_condition()
     # Without metrics, filtered messages need not be kept for counting.
     batch = (decoded if metrics else decoded.where(passes)).persist()
@@ -245,7 +266,13 @@ def ingest_raw_batch(envelopes: DataFrame, batch_id: int, run: int, table: Event
     The commit comes after the table write, so a failed write leaves the offsets where
     they were and the messages are read again.
     """
-    batch = decode_envelopes(spread(envelopes), keep_payload=True).persist()
+    with _even_tasks(envelopes.sparkSession):
+        return _ingest_raw(envelopes, batch_id, run, table, rejects, offsets, group, outcomes, on_invalid)
+
+
+def _ingest_raw(envelopes: DataFrame, batch_id: int, run: int, table: EventTable, rejects: RejectsTable,
+                offsets: GroupOffsets | HeldProgress, group: str, outcomes: OutcomeLog | None, on_invalid: str) -> int:
+    batch = decode_envelopes(rebalanced(envelopes), keep_payload=True).persist()
     try:
         classified = with_raw_reject_reason(batch)
         profile = _profile(classified)
@@ -357,11 +384,12 @@ def _start_paid_writer(envelopes: DataFrame, target: MinuteSummaries | LateRows,
     run = RunMarker(envelopes.sparkSession, checkpoint).get_or_assign([target])
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        paid = decode_envelopes(spread(batch_df)).where(sales_filter_condition()).persist()
-        try:
-            add(paid, run, batch_id)
-        finally:
-            paid.unpersist()
+        with _even_tasks(batch_df.sparkSession):
+            paid = decode_envelopes(rebalanced(batch_df)).where(sales_filter_condition()).persist()
+            try:
+                add(paid, run, batch_id)
+            finally:
+                paid.unpersist()
 
     return _start_writer(envelopes, write, checkpoint, trigger, on_batch)
 

@@ -1,6 +1,8 @@
 import json
 
-from orderpulse.sources.topic import kafka_options, starting_offsets_json, watch_path
+from pyspark.sql import functions as F
+
+from orderpulse.sources.topic import kafka_options, rebalanced, starting_offsets_json, watch_path
 
 
 def test_starting_offsets_from_committed_progress():
@@ -18,3 +20,10 @@ def test_watch_path_keeps_folders_and_globs():
     assert watch_path("/data/topic/") == "/data/topic/"
     assert watch_path("/data/topic/*/*.parquet") == "/data/topic/*/*.parquet"
     assert watch_path("/data/order_envelopes.parquet") == "/data/order_envelopes.parque[t]"
+
+
+def test_one_large_partition_of_a_batch_is_dealt_over_tasks(spark):
+    value = F.expr("concat(uuid(), uuid(), uuid(), uuid(), uuid(), uuid(), uuid(), uuid(), uuid(), uuid())")
+    batch = spark.range(0, 20_000, 1, 1).union(spark.range(0, 8, 1, 8)).withColumn("value", value)
+    sizes = [r["rows"] for r in rebalanced(batch).groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("value")).collect()]
+    assert sum(sizes) == 20_008 and max(sizes) < 10_000
