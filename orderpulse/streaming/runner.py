@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from orderpulse.sources.topic import stream_topic_dump
 
 AVAILABLE_NOW = {"availableNow": True}
+# Messages per file when a topic dump is written in slices.
+ROWS_PER_FILE = 250_000
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
@@ -67,10 +69,11 @@ def slices_as_batches(spark: SparkSession, envelopes: DataFrame, folder: str, wi
     width_us = width_seconds * 1_000_000
     start = F.unix_micros("timestamp") - F.pmod(F.unix_micros("timestamp"), F.lit(width_us))
     slices = envelopes.groupBy(start.alias("start")).count().orderBy("start").collect()  # bounded by the time span
-    # Even the smallest slice has a million rows per further file, so that none stays empty.
-    files = 1 + min([r["count"] for r in slices], default=0) // 1_000_000
+    counts = [r["count"] for r in slices]
+    # As many files as the largest slice needs, but a thousand messages or more for each of the smallest, so that none stays empty.
+    files = min(-(-max(counts, default=1) // ROWS_PER_FILE), 1 + min(counts, default=0) // 1000)
     for i, row in enumerate(slices):
         first, after = F.timestamp_micros(F.lit(row["start"])), F.timestamp_micros(F.lit(row["start"] + width_us))
         rows = envelopes.where((F.col("timestamp") >= first) & (F.col("timestamp") < after))
-        (rows.repartition(files) if files > 1 else rows.coalesce(1)).write.parquet(f"{folder}/slice={i:06d}")
+        rows.repartition(files).write.parquet(f"{folder}/slice={i:06d}")
     return stream_topic_dump(spark, f"{folder}/*/*.parquet", max_files_per_trigger=files)
