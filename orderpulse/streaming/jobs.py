@@ -57,6 +57,9 @@ SALES_STATE_PARTITIONS = 8
 # Shuffled messages per task of an ingest batch. Decoded and kept in memory they take several
 # times as much, so this is well below Spark's usual size.
 TASK_BYTES = "8m"
+# Shuffles of an ingest batch start with so many pieces. Adaptive execution joins small ones, but
+# splits a large one only between the tasks that wrote it, and a large row group is written by one.
+SHUFFLE_PIECES = 256
 # Stands among the reject reasons for messages that validated ingest drops silently.
 FILTERED = "filtered"
 
@@ -83,7 +86,9 @@ def _setting(spark: SparkSession, key: str, value: str | None) -> Iterator[None]
 def _even_tasks(spark: SparkSession) -> Iterator[None]:
     """Within this, adaptive execution gives a task so many shuffled bytes, however large the
     batch is, also where the batch is kept in memory."""
+    pieces = max(SHUFFLE_PIECES, int(spark.conf.get("spark.sql.shuffle.partitions")))
     with (_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", TASK_BYTES),
+          _setting(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(pieces)),
           _setting(spark, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")):
         yield
 

@@ -3,7 +3,7 @@ import json
 from pyspark.sql import functions as F
 
 from orderpulse.sources.topic import kafka_options, rebalanced, starting_offsets_json, watch_path
-from orderpulse.streaming import runner
+from orderpulse.streaming import jobs, runner
 
 
 def test_starting_offsets_from_committed_progress():
@@ -30,6 +30,17 @@ def test_one_large_partition_of_a_batch_is_dealt_over_tasks(spark):
     assert sum(sizes) == 20_008 and max(sizes) < 10_000
 
 
+def test_a_batch_from_one_row_group_gets_tasks_by_its_size(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "TASK_BYTES", "100k")
+    value = F.expr("concat(uuid(), uuid(), uuid(), uuid(), uuid(), uuid(), uuid(), uuid(), uuid(), uuid())")
+    batch = spark.range(0, 60_000, 1, 1).withColumn("value", value)
+    with jobs._even_tasks(spark):
+        kept = rebalanced(batch).persist()
+        sizes = [r["rows"] for r in kept.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows")).collect()]
+        kept.unpersist()
+    assert sum(sizes) == 60_000 and max(sizes) < 5000
+
+
 def test_files_of_a_slice_follow_the_largest_slice(spark, scratch, monkeypatch):
     monkeypatch.setattr(runner, "ROWS_PER_FILE", 2000)
     second = F.when(F.col("id") < 1500, 0).otherwise(60)
