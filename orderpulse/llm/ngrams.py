@@ -1,6 +1,5 @@
-"""A smoothed word-pair language model whose pair counts lie in a log-frequency Bloom filter.
+"""A smoothed word-pair language model whose frequent pairs lie in a log-frequency Bloom filter.
 
-Counts of all words of the training texts stay a table, which grows with the collection.
 Frequent words and pairs, at least one in ``FREQUENT`` training tokens, go to every
 worker. There can never be more than that many of either, whatever the collection's size:
 
@@ -12,9 +11,12 @@ worker. There can never be more than that many of either, whatever the collectio
 The probability of a word w after h gives the counted pairs their share, and what is left to w
 at large: P(w | h) = (pairs(h, w) + (c(h) + 1 - pairs of h) P(w)) / (c(h) + 1), with
 P(w) = (c(w) + 1) / (N + V + 1) and every pair's count lowered by ``DISCOUNT``, which makes
-room for pairs not seen. It adds up to 1 over all words. A rare word is in no counted
-pair, so its own part of the product can be added afterwards: only rare words are looked up
-in the table of all counts by a join, and by their definition no key of it is frequent.
+room for pairs not seen. It adds up to 1 over all words.
+
+All other words and pairs stay a table, which grows with the collection, with exact counts. A
+text is first scored as if it had none of them. As a logarithm, what each of them changes is a
+number of its own, whatever stands around it: every token follows one and is followed by one.
+These numbers are looked up by a join, and by their definition no key of it is frequent.
 """
 
 from __future__ import annotations
@@ -54,25 +56,37 @@ def tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return line, sizes + 1
 
 
-def counted(docs: DataFrame, values: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """(value, n): how often each of the 64-bit ``values`` of the texts occurs."""
+def follows(line: np.ndarray) -> np.ndarray:
+    """What stands before each token; the first one follows an end, which is the last token of a slice."""
+    return np.concatenate([line[-1:], line[:-1]])
+
+
+def pair_values(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for two words in a row."""
+    return W.mix(before * np.uint64(W.WORD_BASE) + after)
+
+
+def counted(docs: DataFrame, values: Callable[[pa.RecordBatch], list[np.ndarray]], names: list[str]) -> DataFrame:
+    """(``names``, n): how often each word, or each two words in a row, occurs in the texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [np.zeros(0, np.uint64)], 0
+        held, size = [], 0
         for batch in batches:
             for part in W.slices(batch):
                 held.append(values(part))
-                size += len(held[-1])
+                size += len(held[-1][0])
                 if size > COUNTED:
                     yield totals(held)
                     held, size = [], 0
         if held:
             yield totals(held)
 
-    def totals(held: list[np.ndarray]) -> pa.RecordBatch:
-        found, times = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times, pa.int64())], ["value", "n"])
+    def totals(held: list[list[np.ndarray]]) -> pa.RecordBatch:
+        columns = [np.concatenate(c) for c in zip(*held)]
+        _, first, times = np.unique(columns[0] if len(columns) == 1 else pair_values(*columns), return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([*[pa.array(c[first].view(np.int64)) for c in columns], pa.array(times, pa.int64())], [*names, "n"])
 
-    return docs.select("text").mapInArrow(run, "value bigint, n bigint").groupBy("value").agg(F.sum("n").alias("n"))
+    schema = ", ".join(f"{name} bigint" for name in [*names, "n"])
+    return docs.select("text").mapInArrow(run, schema).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
 class FrequencyFilter:
@@ -120,9 +134,11 @@ class Frequent:
     counts: np.ndarray
     tokens: int
     distinct: int
+    #: Per word, the discounted counts of all pairs that start with it.
+    started: np.ndarray
+    #: Whether there are words or pairs that are not frequent.
+    others: bool
     pairs: FrequencyFilter | None = None
-    #: Per word, the discounted counts of all frequent pairs that start with it.
-    started: np.ndarray | None = None
 
     def find(self, line: np.ndarray) -> np.ndarray:
         """The place of each word among the frequent ones, -1 for others."""
@@ -136,48 +152,81 @@ class Frequent:
         return np.log10((counts + 1) / (self.tokens + self.distinct + 1))
 
 
-def pair_keys(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each token after the token before it as one number, and whether both are frequent; the first follows an end."""
-    before = np.concatenate([at[-1:], at[:-1]])  # the last token of a slice is an end
-    return before.astype(np.uint64) << np.uint64(32) | (at.astype(np.uint64) & np.uint64(0xFFFFFFFF)), (before >= 0) & (at >= 0)
+def pair_keys(before: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The places of two frequent words as one number."""
+    return before.astype(np.uint64) << np.uint64(32) | (at.astype(np.uint64) & np.uint64(0xFFFFFFFF))
 
 
 @dataclass
 class Model:
-    """A fitted model: (value, n) for every training word, and the part that all workers hold."""
+    """A fitted model: (value, n, started) for every training word, the part that all workers hold, and
+    (value, known, base, score): what each other word or pair adds to the scores of a text."""
 
     counts: DataFrame
     frequent: Frequent
+    others: DataFrame
 
 
 def fit(docs: DataFrame) -> Model:
-    """Counts the words and the frequent pairs of ``docs``; null texts count as empty."""
+    """Counts all words and pairs of ``docs``; null texts count as empty."""
     spark = docs.sparkSession
-    counts = written(counted(docs, lambda part: tokens(part)[0]), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    words = written(counted(docs, lambda part: [tokens(part)[0]], ["value"]), "word-counts")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     unit = max(1.0, total / FREQUENT)
 
-    def collected(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """At most FREQUENT rows, as the counts add up to the tokens."""
-        found = table.where(F.col("n") >= unit).toArrow()
-        values, n = found.column("value").to_numpy().view(np.uint64), found.column("n").to_numpy()
-        order = np.argsort(values)
-        return values[order], n[order]
+    def pairs_of(part: pa.RecordBatch) -> list[np.ndarray]:
+        line = tokens(part)[0]
+        return [follows(line), line]
+
+    pairs = written(counted(docs, pairs_of, ["before", "after"]), "pair-counts")
+    rest = pairs.where(F.col("n") < unit)
+    started = rest.groupBy(F.col("before").alias("value")).agg(F.sum(F.col("n") - DISCOUNT).alias("started"))
+    counts = written(words.join(started, "value", "left").select("value", "n", F.coalesce("started", F.lit(0.0)).alias("started")), "words")
+
+    def collected(table: DataFrame) -> list[np.ndarray]:
+        """The columns of at most FREQUENT rows, as the counts add up to the tokens."""
+        return [c.to_numpy() for c in table.where(F.col("n") >= unit).toArrow().columns]
+
+    values, n, begun = collected(counts)
+    order = np.argsort(values.view(np.uint64))
+    frequent = Frequent(values.view(np.uint64)[order], n[order], total, distinct, begun[order], unit > 1)
+    before, after, n = collected(pairs)
+    before, after = (frequent.find(c.view(np.uint64)) for c in (before, after))
+    frequent.pairs = FrequencyFilter(pair_keys(before, after), n, unit)
+    held = frequent.pairs.scale[frequent.pairs.steps_of(n) - 1] - DISCOUNT
+    frequent.started = frequent.started + np.bincount(before, held, len(frequent.words))
+    return Model(counts, frequent, written(_others(spark, counts.where(F.col("n") < unit), rest, frequent), "other-scores"))
 
-    frequent = Frequent(*collected(counts), total, distinct)
-    shared = spark.sparkContext.broadcast(frequent)
 
-    def pairs(part: pa.RecordBatch) -> np.ndarray:
-        if not part.num_rows:
-            return np.zeros(0, np.uint64)
-        keys, both = pair_keys(shared.value.find(tokens(part)[0]))
-        return keys[both]
+def _others(spark: SparkSession, words: DataFrame, pairs: DataFrame, frequent: Frequent) -> DataFrame:
+    """What each of ``words`` and ``pairs``, none of them frequent, adds to the scores of a text."""
+    shared = spark.sparkContext.broadcast(frequent)
+    whole = frequent.tokens + frequent.distinct + 1
 
-    keys, n = collected(counted(docs, pairs))
-    frequent.pairs = FrequencyFilter(keys, n, unit)
-    held = frequent.pairs.scale[frequent.pairs.steps_of(n) - 1] - DISCOUNT
-    frequent.started = np.bincount((keys >> np.uint64(32)).astype(np.int64), held, len(frequent.words))
-    return Model(counts, frequent)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The part of a pair's probability that its words leave to it, as far as they are frequent."""
+        known = shared.value
+        for batch in batches:
+            before, after = (batch.column(name).to_numpy().view(np.uint64) for name in ("before", "after"))
+            at, to = known.find(before), known.find(after)
+            counts, started = np.append(known.counts, 0), np.append(known.started, 0)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(pair_values(before, after).view(np.int64)), batch.column("n"),
+                 pa.array(batch.column("before").to_numpy(), mask=at >= 0), pa.array(batch.column("after").to_numpy(), mask=to >= 0),
+                 pa.array((counts[at] + 1 - started[at]) * (counts[to] + 1) / whole)], ["value", "n", "before", "after", "left"])
+
+    placed = pairs.mapInArrow(run, "value bigint, n bigint, before bigint, after bigint, left double")
+    first = words.select(F.col("value").alias("before"), (F.col("n") + 1 - F.col("started")).alias("left_before"))
+    second = words.select(F.col("value").alias("after"), (F.col("n") + 1).alias("left_after"))
+    # Each join gets only the pairs that need it, so frequent words never meet in one task.
+    opened = placed.where("before IS NOT NULL").join(first, "before").withColumn("left", F.col("left") * F.col("left_before")).select(*placed.columns)
+    closed = (placed.where("before IS NULL AND after IS NOT NULL").unionByName(opened.where("after IS NOT NULL"))
+              .join(second, "after").withColumn("left", F.col("left") * F.col("left_after")).select(*placed.columns))
+    settled = placed.where("before IS NULL AND after IS NULL").unionByName(opened.where("after IS NULL")).unionByName(closed)
+    nothing = F.lit(0.0)
+    return words.select("value", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"),
+                        F.log10(F.col("n") + 1 - F.col("started")).alias("score")).unionByName(
+        settled.select("value", F.lit(0).alias("known"), nothing.alias("base"), F.log10(1 + (F.col("n") - DISCOUNT) / F.col("left")).alias("score")))
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
@@ -195,43 +244,42 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
         line, sizes = tokens(part)
         at = frequent.find(line)
         starts = np.cumsum(sizes) - sizes
-        keys, both = pair_keys(at)
-        before = np.concatenate([at[-1:], at[:-1]])
+        before = follows(at)
         # An entry of zero, last in both tables, serves words that are not frequent.
         counts, started = np.append(frequent.counts, 0), np.append(frequent.started, 0)
         after = counts[before] + 1.0
         left = after - started[before]
-        known = at >= 0
-        share = np.where(known, frequent.log_share(counts[at]), 0)
+        known, both = at >= 0, (before >= 0) & (at >= 0)
+        share = frequent.log_share(counts[at])
         paired = np.zeros(len(line))
-        paired[both] = np.maximum(0, frequent.pairs.counts(keys[both]) - DISCOUNT)
-        # A rare word's own share is added later; what its surroundings leave to it is a factor.
+        paired[both] = np.maximum(0, frequent.pairs.counts(pair_keys(before[both], at[both])) - DISCOUNT)
         scored = np.log10((paired + left * 10 ** share) / after)
         owner = np.repeat(np.arange(len(sizes)), sizes)
-        rare = np.flatnonzero(~known)
-        order = rare[np.lexsort((line[rare], owner[rare]))]
+        single = (paired == 0) & frequent.others
+        other = np.concatenate([line[~known], pair_values(follows(line)[single], line[single])])
+        owner = np.concatenate([owner[~known], owner[single]])
+        order = np.lexsort((other, owner))
+        other, owner = other[order], owner[order]
         fresh = np.ones(len(order), bool)
-        fresh[1:] = (line[order][1:] != line[order][:-1]) | (owner[order][1:] != owner[order][:-1])
+        fresh[1:] = (other[1:] != other[:-1]) | (owner[1:] != owner[:-1])
         first = np.flatnonzero(fresh)
-        per_text = np.bincount(owner[order][first], minlength=len(sizes))
+        per_text = np.bincount(owner[first], minlength=len(sizes))
         times = np.diff(np.append(first, len(order)))
         return [sizes, np.add.reduceat(known.astype(np.int64), starts), np.add.reduceat(share, starts), np.add.reduceat(scored, starts),
-                lists(line[order][first].view(np.int64), per_text), lists(times, per_text)]
+                lists(other[first].view(np.int64), per_text), lists(times.astype(np.int32), per_text)]
 
-    added = "n_tokens bigint, n_known bigint, base_score double, score double, rare_words array<bigint>, rare_times array<bigint>"
+    added = "n_tokens bigint, n_known bigint, base_score double, score double, others array<bigint>, times array<int>"
     kept = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "base_score", "score")]
     packed = docs.select(F.struct(*kept).alias("row"), "text") if kept else docs.select(F.struct(F.lit(None).alias("none")).alias("row"), "text")
     rows = written(add_columns(packed, run, added, drop=("text",)).withColumn("place", F.monotonically_increasing_id()), "scored")
 
-    rare = rows.select("place", F.inline(F.arrays_zip("rare_words", "rare_times")))
-    whole = model.frequent.tokens + model.frequent.distinct + 1
-    sums = (rare.join(model.counts, rare["rare_words"] == model.counts["value"], "left").groupBy("place")
-            .agg(F.sum(F.col("rare_times") * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(whole))).alias("share"),
-                 F.sum(F.when(F.col("n") > 0, F.col("rare_times"))).alias("seen")))
-    more = F.coalesce("share", F.lit(0.0))
+    found = rows.select("place", F.inline(F.arrays_zip(F.col("others").alias("value"), F.col("times").alias("times"))))
+    sums = found.join(model.others, "value").groupBy("place").agg(
+        *[F.sum(F.col("times") * F.col(c)).alias(f"more_{c}") for c in ("known", "base", "score")])
+    more = {c: F.coalesce(f"more_{c}", F.lit(0)) for c in ("known", "base", "score")}
     return rows.join(sums, "place", "left").select(
-        *[F.col("row")[c].alias(c) for c in kept], "n_tokens", (F.col("n_known") + F.coalesce("seen", F.lit(0))).alias("n_known"),
-        (F.col("base_score") + more).alias("base_score"), (F.col("score") + more).alias("score"))
+        *[F.col("row")[c].alias(c) for c in kept], "n_tokens", (F.col("n_known") + more["known"]).alias("n_known"),
+        (F.col("base_score") + more["base"]).alias("base_score"), (F.col("score") + more["score"]).alias("score"))
 
 
 def text_likelihood(spark: SparkSession, data_dir: str, parts: int = 7, held_out: int = 2) -> DataFrame:

@@ -65,6 +65,28 @@ def test_rare_words_are_scored_like_frequent_ones(docs, monkeypatch):
     assert scores() == before
 
 
+def test_rare_pairs_count_in_the_score(docs, texts, monkeypatch):
+    """Scores by a plain version of the model, with a high bar for what every worker holds."""
+    monkeypatch.setattr(ngrams, "FREQUENT", 100)
+    split = lambda text: [*WORD.findall((text or "").translate(ASCII_LOWER)), None]
+    used = docs.where("doc_id <> 3")
+    lines = {i: split(t) for i, t in texts.items() if i != 3}
+    words = Counter(w for line in lines.values() for w in line)
+    pairs = Counter(p for line in lines.values() for p in zip([None, *line], line))
+    unit = sum(words.values()) / 100
+    steps = [unit * ngrams.STEP ** i for i in range(40)]
+    held = {p: (n if n < unit else max(s for s in steps if s <= n)) - ngrams.DISCOUNT for p, n in pairs.items()}
+    started = Counter()
+    for (h, _), n in held.items():
+        started[h] += n
+    whole = sum(words.values()) + len(words) + 1
+    chance = lambda h, w: (held[h, w] + (words[h] + 1 - started[h]) * (words[w] + 1) / whole) / (words[h] + 1)
+    assert min(pairs.values()) < unit < max(pairs.values())
+    for r in ngrams.score_texts(used, ngrams.fit(used)).collect():
+        line = lines[r["doc_id"]]
+        assert r["score"] == pytest.approx(sum(math.log10(chance(*p)) for p in zip([None, *line], line)), rel=0.01)
+
+
 def test_probabilities_add_up_to_one(spark, docs):
     """Over all words that can follow 'ab', and any unseen word."""
     model = ngrams.fit(docs)
