@@ -3,12 +3,13 @@
 Each labeller votes good, poor or not at all on a whole text. How far a labeller can be
 trusted is not given: expectation-maximisation finds, from how the votes of all documents
 agree, each labeller's accuracy and each vote pattern's probability of being good. Those
-probabilities train a linear scorer over hashed word forms, which then judges every text,
-including those on which no labeller voted.
+probabilities train a linear scorer over hashed word forms on all documents, which then judges
+every text, including those on which no labeller voted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.llm import words as W
-from orderpulse.llm.batches import add_columns, arrays, lists
+from orderpulse.llm.batches import add_columns
+from orderpulse.llm.training import averaged, chunks
 
 FEATURE_BITS = 16
-#: Documents that the scorer is fitted on, about and at most twice, and the longest of them in bytes; votes are counted over all documents.
-SAMPLE_DOCUMENTS = 6000
-SAMPLE_BYTES = 100_000
+#: A task fits the scorer in so many steps of one document at least, going over few documents repeatedly, but no more than so often.
+STEPS = 20_000
+PASSES = 15
 KEEP_FROM = 0.5
 
 #: Labellers by name: the share they look at, poor at or above the first limit, good at or below the second.
@@ -125,29 +127,33 @@ def mean_weight(weights: np.ndarray, found: np.ndarray, bounds: np.ndarray) -> n
     return (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(np.diff(bounds), 1)
 
 
-def train_linear(texts: list[np.ndarray], target: np.ndarray, passes: int = 15) -> np.ndarray:
-    """Weights per bucket and, last, the bias of a logistic model of the texts' mean feature weight."""
-    weights = np.zeros((1 << FEATURE_BITS) + 1)
+def train_linear(weights: np.ndarray, groups: Iterator[tuple[list[np.ndarray], np.ndarray]]) -> int:
+    """Fit weights per bucket and, last, the bias of a logistic model of the texts' mean feature weight.
+
+    Returns how many texts there were.
+    """
     steps = np.full_like(weights, 1e-6)
     random = np.random.default_rng(1)
-    uses = [np.unique(t, return_counts=True) for t in texts]
-    for _ in range(passes):
-        for i in random.permutation(len(texts)):
-            at, count = uses[i]
-            value = count / max(1, len(texts[i]))
-            error = 1 / (1 + np.exp(-np.clip(weights[at] @ value + weights[-1], -30, 30))) - target[i]
-            at, value = np.append(at, len(weights) - 1), np.append(value, 1.0)
-            steps[at] += (error * value) ** 2
-            weights[at] -= 0.3 * error * value / np.sqrt(steps[at])
-    return weights
-
-
-def score_quality(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS, drop_text: bool = False) -> DataFrame:
+    passes = learned = 0
+    for texts, target in groups:
+        passes = passes or min(PASSES, -(-STEPS // len(texts)))
+        uses = [np.unique(t, return_counts=True) for t in texts]
+        uses = [(np.append(at, len(weights) - 1), np.append(count / max(1, len(t)), 1.0)) for (at, count), t in zip(uses, texts)]
+        for _ in range(passes):
+            for i in random.permutation(len(texts)):
+                at, value = uses[i]
+                error = 1 / (1 + np.exp(-np.clip(weights[at] @ value, -30, 30))) - target[i]
+                steps[at] += (error * value) ** 2
+                weights[at] -= 0.3 * error * value / np.sqrt(steps[at])
+        learned += len(texts)
+    return learned
+
+
+def score_quality(docs: DataFrame, drop_text: bool = False) -> DataFrame:
     """Adds ``votes_good`` (the label model's probability), ``quality`` (the scorer's) and ``keep``.
 
-    All documents' votes are counted; about ``sample`` of them,
-    chosen at random, train the scorer. A null or empty text gets the scorer's bias, the quality of a text
-    without features. Other columns are kept.
+    All documents' votes are counted, and all but null texts train the scorer. A null or empty text gets the
+    scorer's bias, the quality of a text without features. Other columns are kept.
     """
     names = [f"vote_{n}" for n in LABELLERS]
     voted = add_columns(docs.select("text"), lambda part: list(votes(part.column("text")).T.astype(np.int8)),
@@ -156,15 +162,16 @@ def score_quality(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS, drop_text: bo
     patterns = np.array([r[:-1] for r in seen], int).reshape(-1, len(names))
     model = estimate(patterns, np.array([r[-1] for r in seen], float))
 
-    def learn_from(part: pa.RecordBatch) -> list:
-        found, bounds = features(part.column("text"))
-        return [lists(found.ravel(), 3 * np.diff(bounds)), model.posterior(votes(part.column("text")))]
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, float]]:
+        for batch in batches:
+            for part in W.slices(batch):
+                found, bounds = features(part.column("text"))
+                good = model.posterior(votes(part.column("text")))
+                yield from ((found[a:b].ravel(), g) for a, b, g in zip(bounds[:-1], bounds[1:], good))
 
-    share = min(1.0, sample / max(1, sum(r[-1] for r in seen)))
-    chosen = docs.select("text").where((F.octet_length("text") <= SAMPLE_BYTES) & (F.rand(1) < share))
-    rows = add_columns(chosen, learn_from, "features array<int>, good double", drop=("text",)).limit(2 * sample).toArrow()
-    texts, target = arrays(rows.column("features")), rows.column("good").to_numpy()
-    weights = docs.sparkSession.sparkContext.broadcast(train_linear(texts, target))
+    linear = averaged(docs.select("text").where("text IS NOT NULL"), np.zeros(((1 << FEATURE_BITS) + 1, 1)),
+                      lambda lines, batches: train_linear(lines[:, 0], chunks(judged(batches))))
+    weights = docs.sparkSession.sparkContext.broadcast(linear[:, 0])
 
     def run(part: pa.RecordBatch) -> list:
         column, linear = part.column("text"), weights.value

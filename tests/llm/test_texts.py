@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from orderpulse.llm import idfiles, packing, pieces, quality, shards, simhash, substrings, toxicity
+from orderpulse.llm import idfiles, packing, pieces, quality, shards, simhash, substrings, toxicity, training
 from orderpulse.llm.tokens import read_spec, tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -206,3 +206,34 @@ def test_quality_without_labels(docs, empty, labelled):
     assert np.mean([r["keep"] for r in rows if not r["label"]]) < 0.1
     assert quality.score_quality(docs).where("keep IS NOT NULL").count() == docs.count()
     assert quality.score_quality(empty).count() == 0
+
+
+def test_long_documents_train_both_scorers(spark):
+    """Made-up texts, all longer than 100,000 bytes, half of them with a word that marks them as toxic and full of symbols."""
+    texts = [f"{i} " + "calm river under the old bridge " * 3200 + ("vile $$ || %% >> ## " * 6000 if i % 2 else "") for i in range(24)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(24)], "doc_id long, toxic int")
+    scored = {r["doc_id"]: r["toxicity"] for r in toxicity.score_toxicity(docs, toxicity.fit(docs, labels), drop_text=True).collect()}
+    assert min(scored[i] for i in range(1, 24, 2)) > max(scored[i] for i in range(0, 24, 2))
+    judged = {r["doc_id"]: r["quality"] for r in quality.score_quality(docs, drop_text=True).collect()}
+    assert min(judged[i] for i in range(0, 24, 2)) > max(judged[i] for i in range(1, 24, 2))
+
+
+def test_weights_are_averaged_over_all_rows(spark):
+    def learn(lines, batches):
+        values = [v for b in batches for v in b.column("id").to_pylist()]
+        lines[0] += sum(values) / max(1, len(values))
+        if 0 in values:
+            lines[1] = 5
+        return len(values)
+
+    found = training.averaged(spark.range(0, 20_001, 1, 7), np.zeros((3, 2)), learn)
+    assert np.allclose(found, [[10_000, 10_000], [5, 5], [0, 0]])
+
+
+def test_margins_close_together_are_told_apart():
+    model = toxicity.Convolution.of(toxicity.untrained(np.zeros(1 << toxicity.BUCKET_BITS)))
+    margin, toxic = np.array([-2.1, -2.0, -1.8, -1.7]), np.array([0, 0, 1, 1])
+    toxicity.calibrate(model, margin, toxic, np.array(["en"] * 4), np.array([500, 400, 50, 50]))
+    scores = toxicity.sigmoid(model.scale[0] * margin + model.scale[1])
+    assert (scores >= model.thresholds["en"]).tolist() == [False, False, True, True]
