@@ -286,7 +286,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> Convolution:
 
     known = labels.where(F.col("toxic").isNotNull() & ~held_out()).select("doc_id", (F.col("toxic") > 0).cast("int").alias("toxic"))
     texts = docs.where(F.col("text").isNotNull() & ~held_out()).select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
-    rows = written(add_columns(texts, run, "words binary", drop=("text",)).join(known, "doc_id"), "labelled-texts")
+    # Dealt by id, so that every task trains on a mixture of texts, whatever the order and the size of the files.
+    rows = written(add_columns(texts, run, "words binary", drop=("text",)).join(known.hint("merge"), "doc_id"), "labelled-texts")
     calibrates = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 4
     learned = rows.where(~calibrates).select("words", "toxic")
     start = untrained(_associated(learned))
