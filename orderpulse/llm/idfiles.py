@@ -21,6 +21,8 @@ from orderpulse.llm.tokens import read_spec, tokenizer_file, word_ids
 from orderpulse.session import new_work_dir
 
 END_ID = 2
+#: Ids that a task counts together.
+COUNTED = 1 << 20
 
 #: Lengths in bytes of the four ids that each control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -59,20 +61,31 @@ def _tokenized(docs: DataFrame, spec: str, end_id: int) -> DataFrame:
     return add_columns(docs.select("doc_id", "text"), run, "ids binary", drop=("text",)).withColumn("wide", F.lit(not narrow))
 
 
-def _ids(row_ids: bytes, wide: bool) -> np.ndarray:
+def _ids(row_ids: bytes | pa.Buffer, wide: bool) -> np.ndarray:
     return np.frombuffer(row_ids, "<u4" if wide else "<u2")
 
 
 def _uses(tokenized: DataFrame) -> DataFrame:
     """(id, uses) over all documents."""
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        """The ids of several documents at a time, as counting takes long for each group."""
+        held, size = [np.zeros(0, np.uint32)], 0
+        for batch in batches:
+            for ids, wide in zip(batch.column("ids"), batch.column("wide").to_pylist()):
+                held.append(_ids(ids.as_buffer(), wide))
+                size += len(held[-1])
+                if size > COUNTED:
+                    yield np.concatenate(held)
+                    held, size = held[:1], 0
+        yield np.concatenate(held)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids, wide in zip(batch.column("ids").to_pylist(), batch.column("wide").to_pylist()):
-                more = np.bincount(_ids(ids, wide))
-                if len(more) > len(uses):
-                    uses, more = more, uses
-                uses[:len(more)] += more
+        for ids in groups(batches):
+            more = np.bincount(ids)
+            if len(more) > len(uses):
+                uses, more = more, uses
+            uses[:len(more)] += more
         seen = np.flatnonzero(uses)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(uses[seen])], ["id", "uses"])
 

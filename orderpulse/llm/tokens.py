@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from functools import lru_cache
+from itertools import islice
 from unicodedata import is_normalized
 
 from tokenizers import Tokenizer
@@ -18,7 +20,10 @@ OTHER_SPACE = re.compile(f"[^\\S{BLANK}]")
 #: Byte-level vocabularies write each byte as a character: visible ones of Latin-1 as they are, the rest from U+0100 on.
 BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(
     b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
-#: Words remembered at most by a Python worker; beyond it, it starts anew.
+SPACE_CHARACTER = chr(BYTE_CHARACTERS[32])
+#: Marks that vocabularies cut off together after a word's letters; an apostrophe can belong to the word.
+MARKS = "".join(c for c in string.punctuation if c != "'")
+#: Words remembered at most by a Python worker; beyond it, only those met first stay, among them the common ones.
 KEPT_WORDS = 300_000
 
 
@@ -45,6 +50,8 @@ class WordIds(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_str(spec)
         self.model = self.library.model
+        #: Each id as bytes.
+        self.written = [i.to_bytes(4, "little") for i in range(1 + max(self.library.get_vocab(with_added_tokens=True).values(), default=0))]
         parsed = json.loads(spec)
         added = parsed.get("added_tokens") or []
         #: Texts that contain one of these have ids that do not come from their words.
@@ -59,26 +66,45 @@ class WordIds(dict):
                             and not any(t["normalized"] for t in added))
 
     def __missing__(self, word: str) -> bytes:
-        stem = word[1:] if self.keeps_space and word[:1] == " " else word
-        if len(stem) > 1 and stem[-1] in ",." and stem[:-1].lower().isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
-        elif not stem.isalpha() or "Σ" in stem or not is_normalized("NFC", stem):
-            ids = self.encode_whole(word)
-        elif self.drops_space and stem != stem.lower():
-            ids = self[stem.lower()]
-        else:
-            pieces = self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_CHARACTERS))
-            ids = b"".join([p.id.to_bytes(4, "little") for p in pieces])
-        self[word] = ids
+        ids = self[word] = self.found(word)
         return ids
 
+    def known(self, word: str) -> bytes:
+        """The ids of a word that is a part or another form of one in a text, and not remembered for itself."""
+        ids = self.get(word)
+        return self.found(word) if ids is None else ids
+
+    def found(self, word: str) -> bytes:
+        stem = word[1:] if self.keeps_space and word[:1] == " " else word
+        if stem.isascii() and stem.isalpha():
+            # Letters of ASCII stand for themselves, in any vocabulary and normal form.
+            if self.drops_space and not stem.islower():
+                return self.known(stem.lower())
+            return self.pieces(stem if stem is word else SPACE_CHARACTER + stem)
+        letters = stem.rstrip(MARKS)
+        if len(letters) < len(stem) and letters.lower().isalpha():
+            cut = len(word) - len(stem) + len(letters)
+            return self.known(word[:cut]) + self[word[cut:]]
+        if not stem.isalpha() or "Σ" in stem or not is_normalized("NFC", stem):
+            return self.encode_whole(word)
+        if self.drops_space and stem != stem.lower():
+            return self.known(stem.lower())
+        return self.pieces(word.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+
+    def pieces(self, spelled: str) -> bytes:
+        """The ids of one word in the vocabulary's characters."""
+        written = self.written
+        return b"".join([written[p.id] for p in self.model.tokenize(spelled)])
+
     def encode_whole(self, text: str) -> bytes:
         return b"".join([i.to_bytes(4, "little") for i in self.library.encode(text, add_special_tokens=False).ids])
 
     def encode(self, text: str) -> bytes:
         """The ids of the whole text."""
         if len(self) > KEPT_WORDS:
+            first = dict(islice(self.items(), KEPT_WORDS // 4))
             self.clear()
+            self.update(first)
         if not (self.keeps_space or self.drops_space) or OTHER_SPACE.search(text) or any(t in text for t in self.added):
             return self.encode_whole(text)
         return b"".join(map(self.__getitem__, WITH_SPACES.findall(text) if self.keeps_space else text.split()))

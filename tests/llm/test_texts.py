@@ -8,12 +8,14 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from orderpulse.llm import idfiles, packing, pieces, quality, shards, simhash, substrings, toxicity, training
-from orderpulse.llm.tokens import read_spec, tokenizer_file
+from orderpulse.llm import idfiles, packing, pieces, quality, shards, simhash, substrings, tokens, toxicity, training
+from orderpulse.llm.batches import written
+from orderpulse.llm.tokens import WordIds, read_spec, tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -153,6 +155,20 @@ def test_id_files_round_trip(spark, docs, empty, texts, scratch):
     assert idfiles.read_id_files(spark, f"{scratch}/none").count() == 0
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_with_marks_are_put_together_from_their_parts(name, monkeypatch):
+    """Made-up words, each of them new, with marks behind them."""
+    monkeypatch.setattr(tokens, "KEPT_WORDS", 40)
+    ids, whole = WordIds(read_spec(tokenizer_file(name))), []
+    encode_whole = ids.encode_whole
+    monkeypatch.setattr(ids, "encode_whole", lambda text: whole.append(text) or encode_whole(text))
+    letters = ["".join(chr(97 + i // 26 ** k % 26) for k in range(3)) for i in range(0, 9000, 100)]
+    text = " ".join(word.title() + ",###" for word in letters)
+    for made in (text, text.replace(",###", "."), "don't, it's. 's a' a,'s É.$ ß,"):
+        assert ids.encode(made) == encode_whole(made)
+    assert len(whole) < 20
+
+
 def test_variable_length_numbers():
     numbers = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
     for count in range(len(numbers) + 1):
@@ -198,6 +214,22 @@ def test_toxicity_on_held_out_documents(spark, docs, empty, labelled):
     assert toxicity.score_toxicity(empty, toxicity.fit(empty, labels)).count() == 0
 
 
+def test_every_task_trains_on_a_mixture_of_texts(spark, monkeypatch):
+    """However the collection is ordered; here each partition holds 100 neighbouring ids."""
+    dealt = {}
+
+    def watched(df, name):
+        for task, doc_id in df.select(F.spark_partition_id(), "doc_id").collect():
+            dealt.setdefault(task, []).append(doc_id)
+        return written(df, name)
+
+    monkeypatch.setattr(toxicity, "written", watched)
+    corpus = spark.range(0, 400, 1, 4).selectExpr("id AS doc_id", "concat('word', id) AS text", "'en' AS lang")
+    toxicity.fit(corpus, spark.range(400).selectExpr("id AS doc_id", "CAST(id % 2 AS int) AS toxic"))
+    assert sum(map(len, dealt.values())) > 250
+    assert all(max(ids) - min(ids) > 200 for ids in dealt.values())
+
+
 def test_quality_without_labels(docs, empty, labelled):
     corpus, labels = labelled
     known = labels.withColumnRenamed("quality", "label").select("doc_id", "label")
